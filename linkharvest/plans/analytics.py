@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkharvest.functions.urls import sql_primary_key, sql_qualifies
 from linkharvest.operators import approx, graph, mentions, quality
+from linkharvest.plans.complementary import EXTRACT_HARVEST_KEYS_SQL, TWEET_LINKS_SQL
 from linkharvest.plans.complementary import harvest_frontier
 from linkharvest.plans.primary import frontier_incremental
 from linkharvest.sources.tables import (
@@ -123,3 +125,61 @@ def related_components(spark: SparkSession, base: str) -> DataFrame:
 
 def related_video_rank(spark: SparkSession, base: str) -> DataFrame:
     return graph.pagerank(spark, related_edges(spark, base))
+
+
+# Check SQL for DuckDB over views named after the tables.
+
+_PK = sql_primary_key("validated_url")
+_STREAM = f"""(SELECT tweet_id, {_PK} AS video_id, created_at FROM validated_url
+              WHERE {sql_qualifies('validated_url')} AND {_PK} IS NOT NULL AND {_PK} <> '')"""
+_SEARCH = f"""(SELECT k.tweet_id, k.video_id, l.created_at, l.user_id
+              FROM ({EXTRACT_HARVEST_KEYS_SQL}) k JOIN ({TWEET_LINKS_SQL}) l
+                ON k.source_table = l.source_table AND k.tweet_id = l.tweet_id AND k.position = l.position
+              WHERE k.video_id IS NOT NULL AND k.video_id <> '')"""
+
+VIDEO_MENTION_COUNTS_SQL = f"""
+SELECT video_id,
+  CAST(count(DISTINCT CASE WHEN s = 1 THEN tweet_id END) AS BIGINT) AS stream_tweets,
+  CAST(count(DISTINCT CASE WHEN s = 0 THEN tweet_id END) AS BIGINT) AS search_tweets,
+  min(created_at) AS first_seen, max(created_at) AS last_seen
+FROM (SELECT tweet_id, video_id, created_at, 1 AS s FROM {_STREAM} a
+      UNION ALL SELECT tweet_id, video_id, created_at, 0 FROM {_SEARCH} b) m GROUP BY video_id
+"""
+
+DAILY_MENTIONS_SQL = f"""
+SELECT CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day, source,
+  CAST(count(DISTINCT tweet_id) AS BIGINT) AS n_tweets, CAST(count(DISTINCT video_id) AS BIGINT) AS n_keys
+FROM (SELECT tweet_id, video_id, created_at, 'stream' AS source FROM {_STREAM} a
+      UNION ALL SELECT tweet_id, video_id, created_at, 'search' FROM {_SEARCH} b) m GROUP BY 1, 2
+"""
+
+USER_VIDEO_SHARES_SQL = f"""
+SELECT user_id, CAST(count(DISTINCT tweet_id) AS BIGINT) AS n_tweets, CAST(count(DISTINCT video_id) AS BIGINT)
+  AS n_videos, min(created_at) AS first_share, max(created_at) AS last_share FROM {_SEARCH} s GROUP BY user_id
+"""
+
+RELATED_EDGES_SQL = """
+SELECT relatedToVideoId AS from_video, id.videoId AS to_video, CAST(min(rank) AS INT) AS best_rank,
+       CAST(count(DISTINCT retrieved_at) AS BIGINT) AS n_crawls, min(retrieved_at) AS first_retrieved_at
+FROM youtube_related_video WHERE id.videoId IS NOT NULL GROUP BY 1, 2
+"""
+
+LATE_LINK_ROWS_SQL = """
+SELECT DISTINCT tweet_id, url, validated_url, created_at, collected_at,
+       CAST(floor((epoch_us(collected_at) - epoch_us(created_at)) / 1000000) AS BIGINT) AS lateness_seconds
+FROM validated_url WHERE epoch_us(collected_at) - epoch_us(created_at) > 3600000000
+"""
+
+DEDUPE_VALIDATED_LINKS_SQL = "SELECT DISTINCT tweet_id, url, validated_url, created_at, collected_at FROM validated_url"
+
+MENTION_LATENCY_SQL = f"""
+WITH m AS (SELECT {_PK} AS video_id, min(created_at) AS first_mention FROM validated_url
+           WHERE {sql_qualifies('validated_url')} AND {_PK} IS NOT NULL GROUP BY 1),
+c AS (SELECT id AS video_id, retrieved_at, snippet.publishedAt AS p,
+             row_number() OVER (PARTITION BY id ORDER BY retrieved_at, etag DESC NULLS LAST) AS rn
+      FROM collected_video WHERE id IS NOT NULL AND snippet IS NOT NULL AND retrieved_at IS NOT NULL)
+SELECT m.video_id, first_mention, c.retrieved_at AS first_collected,
+  CAST(floor((epoch_us(c.retrieved_at) - epoch_us(first_mention)) / 1000000) AS BIGINT) AS latency_seconds,
+  p AS published_at, (epoch_us(first_mention) - epoch_us(p)) / 86400000000.0 AS age_days
+FROM m JOIN c ON m.video_id = c.video_id AND c.rn = 1
+"""
