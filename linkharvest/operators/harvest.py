@@ -55,22 +55,26 @@ def raw_links(tweets: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def tweet_links(tweets: dict[str, DataFrame]) -> DataFrame:
-    """One row per (source_table, tweet_id, position), from the latest scrape.
+def latest_links(raw: DataFrame) -> DataFrame:
+    """One row per (source_table, tweet_id, position) from raw link rows, latest scrape first.
 
     Rescraped tweets are resolved by a max over (creation_date, link, ...), a
     combinable aggregate, so repeats collapse map-side before the shuffle.
     """
     latest = F.max(F.struct("creation_date", "link", "user_id", "created_at")).alias("m")
     return (
-        raw_links(tweets)
-        .groupBy("source_table", "tweet_id", "position")
+        raw.groupBy("source_table", "tweet_id", "position")
         .agg(latest)
         .select("source_table", "tweet_id", F.col("position").cast("int").alias("position"),
                 "m.link", "m.user_id", "m.created_at")
     )
 
 
+def tweet_links(tweets: dict[str, DataFrame]) -> DataFrame:
+    """One row per (source_table, tweet_id, position), from the latest scrape."""
+    return latest_links(raw_links(tweets))
+
+
 def extract_keys(links: DataFrame, link_col: str = "link") -> DataFrame:
     """Applies rules H and S to every link; a link may give a row for each rule.
 
@@ -101,8 +105,14 @@ def candidates(tweets: dict[str, DataFrame]) -> DataFrame:
 
 def frontier(tweets: dict[str, DataFrame], *stored: DataFrame | None) -> DataFrame:
     """Candidates that no stored table holds; NULL keys dropped, '' kept."""
+    return frontier_from_links(tweet_links(tweets), *stored)
+
+
+def frontier_from_links(links: DataFrame, *stored: DataFrame | None) -> DataFrame:
+    """The complementary frontier from resolved tweet links."""
+    cand = extract_keys(links).groupBy(KEY).agg(F.count(F.lit(1)).alias("n_links"))
     known = primary.known_ids(*stored)
-    return primary.exclude_known(candidates(tweets), known, pin_col="n_links").select(KEY)
+    return primary.exclude_known(cand, known, pin_col="n_links").select(KEY)
 
 
 def known_keys(primary_store: DataFrame | None, complementary_store: DataFrame | None) -> DataFrame:

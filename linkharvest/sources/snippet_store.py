@@ -121,7 +121,7 @@ def append_batch(spark: SparkSession, records: DataFrame, root: str, run_date: s
     task) is the default; ``files`` raises it for large backfills.
     """
     run_id = run_id or new_run_id()
-    staged = f"{root.rstrip('/')}/_staging/{run_id}"
+    staged = f"{root.rstrip('/')}/_staging/{run_id}/batch"
     rows = records.select(*[F.col(f.name).cast(f.dataType) for f in RECORD_SCHEMA.fields])
     n_rows = rows.count()
     published = []
@@ -164,6 +164,14 @@ def published_rows(spark: SparkSession, root: str, run_date: str, files: list[st
     )
 
 
+def published_rows_from_paths(spark: SparkSession, paths: list[str], run_date: str) -> DataFrame:
+    return (
+        spark.read.schema(RECORD_SCHEMA).option("timestampFormat", READ_TIMESTAMP_FORMAT)
+        .option("timeZone", "UTC").json(paths)
+        .select(*flatten_record(), F.lit(run_date).alias("creation_date"))
+    )
+
+
 def table_ddl(name: str, root: str) -> str:
     cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in STORED_SCHEMA.fields)
     return (f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING json "
