@@ -183,3 +183,17 @@ SELECT m.video_id, first_mention, c.retrieved_at AS first_collected,
   p AS published_at, (epoch_us(first_mention) - epoch_us(p)) / 86400000000.0 AS age_days
 FROM m JOIN c ON m.video_id = c.video_id AND c.rn = 1
 """
+
+
+def predict_unavailable(spark: SparkSession, base: str) -> DataFrame:
+    from linkharvest.operators import models
+
+    t = Tables(spark, base)
+    return models.predict_unavailable(t[LINK_TABLE], t.optional(RELATED_TABLE), t[PRIMARY_STORE])
+
+
+def classify_video_category(spark: SparkSession, base: str) -> DataFrame:
+    from linkharvest.operators import models
+    from linkharvest.plans.stored import current_view
+
+    return models.classify_category(current_view(spark, base))
