@@ -31,6 +31,12 @@ def stream_keys(links: DataFrame, link_col: str = "validated_url") -> DataFrame:
     return links.where(urls.qualifies_primary(link_col)).select(urls.primary_key(link_col).alias(KEY))
 
 
+def primary_key_rows(links: DataFrame, link_col: str = "validated_url") -> DataFrame:
+    """One row per distinct (tweet_id, link) whose link qualifies under rule P, with its key."""
+    d = links.where(urls.qualifies_primary(link_col)).select("tweet_id", link_col).distinct()
+    return d.select("tweet_id", link_col, urls.primary_key(link_col).alias(KEY))
+
+
 def related_keys(related: DataFrame) -> DataFrame:
     """Keys of related-video results, taken as they are (NULL when id or videoId is)."""
     return related.select(F.col("id.videoId").alias(KEY))

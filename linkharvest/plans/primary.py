@@ -20,6 +20,12 @@ def _inputs(spark: SparkSession, base: str):
     return t[LINK_TABLE], t.optional(RELATED_TABLE), t.optional(PRIMARY_STORE)
 
 
+def extract_primary_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Rule P over every distinct (tweet, link) of the link stream."""
+    links, _, _ = _inputs(spark, base)
+    return frontier.primary_key_rows(links)
+
+
 def frontier_first_run(spark: SparkSession, base: str) -> DataFrame:
     links, related, _ = _inputs(spark, base)
     return frontier.first_run(links, related)
@@ -45,6 +51,10 @@ def frontier_by_source(spark: SparkSession, base: str) -> DataFrame:
 _K = sql_primary_key("validated_url")
 _Q = sql_qualifies("validated_url")
 
+EXTRACT_PRIMARY_KEYS_SQL = f"""
+SELECT DISTINCT tweet_id, validated_url, {_K} AS video_id FROM validated_url WHERE {_Q}
+"""
+
 FRONTIER_FIRST_RUN_SQL = f"""
 WITH tagged AS (
   SELECT DISTINCT {_K} AS video_id, 1 AS s, 0 AS r FROM validated_url WHERE {_Q}

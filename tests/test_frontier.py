@@ -4,6 +4,7 @@ from linkharvest.plans import primary
 from tests.compare import assert_same_bag, duck
 
 CASES = [
+    (primary.extract_primary_keys, primary.EXTRACT_PRIMARY_KEYS_SQL),
     (primary.frontier_first_run, primary.FRONTIER_FIRST_RUN_SQL),
     (primary.frontier_incremental, primary.FRONTIER_INCREMENTAL_SQL),
     (primary.frontier_null_aware, primary.FRONTIER_NULL_AWARE_SQL),
