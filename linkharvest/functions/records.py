@@ -10,7 +10,7 @@ ignoring case, so a lower-case ``defaultlanguage`` still fills
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -178,6 +178,49 @@ def snippet_from_json(text: Column) -> Column:
     return F.when(m.isNotNull(), F.struct(*fields)).cast(SNIPPET_SCHEMA)
 
 
+def with_snippet(df: DataFrame, text_col: str, out_col: str = "snippet") -> DataFrame:
+    """Adds ``out_col``, the typed snippet parsed from the JSON text in ``text_col``.
+
+    Same result as ``snippet_from_json``, but staged so that every JSON object is
+    parsed once and every field is looked up once: each stage is a projection
+    that references the previous stage's parsed maps several times, which keeps
+    the optimizer from inlining (and so repeating) the parse.
+    """
+    tmp = []
+
+    def add(frame, cols):
+        tmp.extend(cols)
+        return frame.select("*", *[c.alias(n) for n, c in cols.items()])
+
+    d = add(df, {"_sm": json_object(F.col(text_col))})
+    d = add(d, {f"_r_{field}": ci_get(F.col("_sm"), field) for field, _, _ in SNIPPET_FIELDS})
+    d = add(d, {"_lm": json_object(F.col("_r_localized")), "_tm": json_object(F.col("_r_thumbnails"))})
+    d = add(d, {f"_t_{s}": json_object(ci_get(F.col("_tm"), s)) for s in THUMB_SIZES})
+    d = add(d, {f"_t_{s}_{x}": ci_get(F.col(f"_t_{s}"), x) for s in THUMB_SIZES for x in ("url", "width", "height")}
+            | {"_l_title": ci_get(F.col("_lm"), "title"), "_l_description": ci_get(F.col("_lm"), "description")})
+    fields = []
+    for field, _, kind in SNIPPET_FIELDS:
+        raw = F.col(f"_r_{field}")
+        if kind == "timestamp":
+            v = parse_published(raw)
+        elif kind == "tags":
+            v = F.from_json(raw, T.ArrayType(T.StringType()))
+        elif kind == "localized":
+            v = F.when(F.col("_lm").isNotNull(), F.struct(F.col("_l_title").alias("title"),
+                                                          F.col("_l_description").alias("description")))
+        elif kind == "thumbnails":
+            sizes = [F.when(F.col(f"_t_{s}").isNotNull(), F.struct(
+                F.col(f"_t_{s}_url").alias("url"),
+                F.col(f"_t_{s}_width").try_cast("int").alias("width"),
+                F.col(f"_t_{s}_height").try_cast("int").alias("height"))).alias(s) for s in THUMB_SIZES]
+            v = F.when(F.col("_tm").isNotNull(), F.struct(*sizes))
+        else:
+            v = raw
+        fields.append(v.alias(field))
+    snippet = F.when(F.col("_sm").isNotNull(), F.struct(*fields)).cast(SNIPPET_SCHEMA)
+    return d.withColumn(out_col, snippet).drop(*tmp)
+
+
 def is_complete_json(text: Column) -> Column:
     """True when ``text`` is one complete JSON value (nothing cut off, nothing trailing)."""
     t = F.trim(text)

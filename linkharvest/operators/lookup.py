@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkharvest.functions.records import is_complete_json, json_object
+from linkharvest.functions.records import json_object
 
 KEY = "video_id"
 
@@ -72,7 +72,8 @@ def classify_200(body) -> F.Column:
     members = json_object(body)
     items = F.try_element_at(members, F.lit("items"))
     n_items = F.json_array_length(items)
-    is_object = members.isNotNull() & is_complete_json(body)
+    # An object that parsed and ends where it should; a body cut short does not parse.
+    is_object = members.isNotNull() & (F.substring(F.rtrim(body), -1, 1) == "}")
     return (
         F.when(~F.coalesce(is_object, F.lit(False)), F.lit("failed"))
         .when(items.isNull(), F.lit("unavailable"))

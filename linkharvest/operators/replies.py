@@ -18,7 +18,7 @@ from linkharvest.functions.records import (
     flatten_record,
     is_complete_json,
     json_object,
-    snippet_from_json,
+    with_snippet,
 )
 
 KEY = "video_id"
@@ -34,21 +34,20 @@ def to_records(decided: DataFrame) -> DataFrame:
     d = decided.where(F.col("outcome").isin("found", "unavailable"))
     env = json_object(F.col("body"))
     retrieved = F.date_trunc("millisecond", F.col("answered_at"))
-    found = (
+    items = (
         d.where(F.col("outcome") == "found")
         .select(F.col(KEY).alias("requested_id"), retrieved.alias("retrieved_at"),
                 F.explode(F.from_json(F.try_element_at(env, F.lit("items")), "array<string>")).alias("item"))
         .select("requested_id", "retrieved_at", json_object(F.col("item")).alias("m"))
-        .select(
-            "requested_id",
-            ci_get(F.col("m"), "kind").alias("kind"),
-            ci_get(F.col("m"), "etag").alias("etag"),
-            ci_get(F.col("m"), "id").alias("id"),
-            "retrieved_at",
-            snippet_from_json(ci_get(F.col("m"), "snippet")).alias("snippet"),
-            F.lit(None).cast("string").alias("description"),
-        )
+        .select("requested_id", "retrieved_at",
+                ci_get(F.col("m"), "kind").alias("kind"),
+                ci_get(F.col("m"), "etag").alias("etag"),
+                ci_get(F.col("m"), "id").alias("id"),
+                ci_get(F.col("m"), "snippet").alias("snippet_text"))
     )
+    found = with_snippet(items, "snippet_text").select(
+        "requested_id", "kind", "etag", "id", "retrieved_at", "snippet",
+        F.lit(None).cast("string").alias("description"))
     tomb = d.where(F.col("outcome") == "unavailable").select(
         F.col(KEY).alias("requested_id"),
         ci_get(env, "kind").alias("kind"),

@@ -24,7 +24,7 @@ from linkharvest.functions.records import (
     is_complete_json,
     json_object,
     parse_retrieved,
-    snippet_from_json,
+    with_snippet,
 )
 
 # Text formats of timestamps in stored lines; reading accepts 0 to 6 fraction digits.
@@ -86,15 +86,16 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     m = json_object(line)
     id_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(line), "$.id", "variant"))
     ok = F.coalesce(m.isNotNull() & is_complete_json(line) & (id_type == "STRING"), F.lit(False))
-    return lines.withColumn("_m", m).withColumn("ok", ok).select(
+    parsed = lines.withColumn("_m", m).withColumn("ok", ok).select(
         "*",
         ci_get(F.col("_m"), "kind").alias("kind"),
         ci_get(F.col("_m"), "etag").alias("etag"),
         ci_get(F.col("_m"), "id").alias("id"),
         parse_retrieved(ci_get(F.col("_m"), "retrieved_at")).alias("retrieved_at"),
-        snippet_from_json(ci_get(F.col("_m"), "snippet")).alias("snippet"),
+        ci_get(F.col("_m"), "snippet").alias("_snippet_text"),
         ci_get(F.col("_m"), "description").alias("description"),
     ).drop("_m")
+    return with_snippet(parsed, "_snippet_text").drop("_snippet_text")
 
 
 def load_lines(lines: DataFrame, keep=("target", "creation_date", "file_name", "line_no")) -> tuple[DataFrame, DataFrame]:
@@ -123,6 +124,9 @@ def append_batch(spark: SparkSession, records: DataFrame, root: str, run_date: s
     run_id = run_id or new_run_id()
     staged = f"{root.rstrip('/')}/_staging/{run_id}/batch"
     rows = records.select(*[F.col(f.name).cast(f.dataType) for f in RECORD_SCHEMA.fields])
+    # Build the records once, in parallel; only the final file is written by one task.
+    rows.write.mode("errorifexists").parquet(f"{staged}-records")
+    rows = spark.read.parquet(f"{staged}-records")
     n_rows = rows.count()
     published = []
     if n_rows:
