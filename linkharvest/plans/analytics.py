@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkharvest.functions.urls import sql_primary_key, sql_qualifies
+from linkharvest.functions.urls import sql_invalid, sql_primary_key, sql_qualifies
 from linkharvest.operators import approx, graph, mentions, quality
 from linkharvest.plans.complementary import EXTRACT_HARVEST_KEYS_SQL, TWEET_LINKS_SQL
 from linkharvest.plans.complementary import harvest_frontier
@@ -197,3 +197,63 @@ def classify_video_category(spark: SparkSession, base: str) -> DataFrame:
     from linkharvest.plans.stored import current_view
 
     return models.classify_category(current_view(spark, base))
+
+TOP_MENTIONED_VIDEOS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY total DESC, video_id) AS INT) AS rank, video_id, total FROM (
+  SELECT video_id, stream_tweets + search_tweets AS total FROM ({VIDEO_MENTION_COUNTS_SQL}) c
+  ORDER BY total DESC, video_id LIMIT 100) t
+"""
+
+TOP_SHARING_USERS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY n_videos DESC, n_tweets DESC, user_id) AS INT) AS rank,
+       user_id, n_videos, n_tweets FROM (
+  SELECT * FROM ({USER_VIDEO_SHARES_SQL}) u ORDER BY n_videos DESC, n_tweets DESC, user_id LIMIT 50) t
+"""
+
+REJECTED_LINK_SUMMARY_SQL = f"""
+SELECT reason, CAST(count(*) AS BIGINT) AS n_rows, CAST(count(DISTINCT validated_url) AS BIGINT) AS n_links FROM (
+  SELECT validated_url, CASE
+    WHEN validated_url IS NULL THEN 'null'
+    WHEN {sql_invalid('validated_url')} THEN 'invalid'
+    WHEN NOT {sql_qualifies('validated_url')} THEN 'other_host'
+    WHEN {_PK} IS NULL THEN 'no_v'
+    WHEN {_PK} = '' THEN 'empty_v'
+    ELSE 'accepted' END AS reason
+  FROM (SELECT DISTINCT tweet_id, validated_url FROM validated_url) d) r GROUP BY reason
+"""
+
+UNIFIED_TWEETS_SQL = """
+WITH r AS (
+  SELECT 'screen_name' AS search_kind, id, true AS t, user_id, created_at, creation_date FROM twint_screen_name
+  UNION ALL SELECT 'video_id', id, true, user_id, created_at, creation_date FROM twint_video_id
+  UNION ALL SELECT 'screen_name', id, false, "user".id, created_at, creation_date FROM tweepy_screen_name
+  UNION ALL SELECT 'video_id', id, false, "user".id, created_at, creation_date FROM tweepy_video_id)
+SELECT search_kind, id, bool_or(t) AS in_twint, bool_or(NOT t) AS in_tweepy,
+  arg_max(user_id, (t::INT, creation_date, coalesce(user_id, -9223372036854775808), created_at)) AS user_id,
+  arg_max(created_at, (t::INT, creation_date, coalesce(user_id, -9223372036854775808), created_at)) AS created_at,
+  min(creation_date) AS first_scraped, max(creation_date) AS last_scraped
+FROM r GROUP BY 1, 2
+"""
+
+STREAM_MENTIONS_PER_HOUR_SQL = f"""
+SELECT time_bucket(INTERVAL 1 HOUR, created_at) AS window_start, CAST(count(DISTINCT tweet_id) AS BIGINT) AS n_tweets,
+       CAST(count(DISTINCT video_id) AS BIGINT) AS n_keys FROM {_STREAM} s GROUP BY 1
+"""
+
+STREAM_FIRST_SIGHTING_SQL = f"""
+SELECT video_id, min(created_at) AS first_seen, arg_min(tweet_id, (created_at, tweet_id)) AS tweet_id
+FROM {_STREAM} s GROUP BY 1
+"""
+
+SNIPPET_CHANGES_SQL = """
+WITH one AS (
+  SELECT id, retrieved_at, arg_max(snippet, etag) AS s FROM collected_video
+  WHERE id IS NOT NULL AND retrieved_at IS NOT NULL AND snippet IS NOT NULL GROUP BY id, retrieved_at),
+seq AS (SELECT id, retrieved_at, s, lag(retrieved_at) OVER w AS prev_retrieved_at, lag(s) OVER w AS p
+        FROM one WINDOW w AS (PARTITION BY id ORDER BY retrieved_at))
+SELECT id, prev_retrieved_at, retrieved_at,
+  s.title IS DISTINCT FROM p.title AS title_changed,
+  s.description IS DISTINCT FROM p.description AS description_changed,
+  s.tags IS DISTINCT FROM p.tags AS tags_changed
+FROM seq WHERE prev_retrieved_at IS NOT NULL
+"""

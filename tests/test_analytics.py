@@ -14,6 +14,10 @@ CASES = [
     (a.late_link_rows, a.LATE_LINK_ROWS_SQL),
     (a.dedupe_validated_links, a.DEDUPE_VALIDATED_LINKS_SQL),
     (a.mention_latency, a.MENTION_LATENCY_SQL),
+    (a.top_mentioned_videos, a.TOP_MENTIONED_VIDEOS_SQL),
+    (a.top_sharing_users, a.TOP_SHARING_USERS_SQL),
+    (a.rejected_link_summary, a.REJECTED_LINK_SUMMARY_SQL),
+    (a.unified_tweets, a.UNIFIED_TWEETS_SQL),
 ]
 
 
@@ -107,3 +111,21 @@ def test_approx_reports_within_bounds(spark, sf):
         target = math.ceil(r.q * len(m))
         ranks = [i + 1 for i, x in enumerate(m) if x == r.value]
         assert ranks and min(abs(i - target) for i in ranks) <= 0.005 * len(m) + 1
+
+
+def test_snippet_changes(spark, sf):
+    from linkharvest.plans import stored
+
+    assert_same_bag(stored.snippet_changes(spark, sf), duck(sf), a.SNIPPET_CHANGES_SQL)
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_streams_equal_batch(spark, request, which):
+    from linkharvest.plans import complementary, primary, streams
+
+    base = request.getfixturevalue(which)
+    con = duck(base)
+    assert_same_bag(streams.stream_frontier_incremental(spark, base), con, primary.FRONTIER_INCREMENTAL_SQL)
+    assert_same_bag(streams.stream_harvest_frontier(spark, base), con, complementary.HARVEST_FRONTIER_SQL)
+    assert_same_bag(streams.stream_mentions_per_hour(spark, base), con, a.STREAM_MENTIONS_PER_HOUR_SQL)
+    assert_same_bag(streams.stream_first_sighting(spark, base), con, a.STREAM_FIRST_SIGHTING_SQL)
