@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkharvest.functions.urls import sql_invalid, sql_primary_key, sql_qualifies
+from linkharvest.functions.urls import sql_invalid, sql_primary_key, sql_qualifies, sql_short, sql_short_key
 from linkharvest.operators import approx, graph, mentions, quality
-from linkharvest.plans.complementary import EXTRACT_HARVEST_KEYS_SQL, TWEET_LINKS_SQL
+from linkharvest.plans.complementary import EXTRACT_HARVEST_KEYS_SQL, HARVEST_FRONTIER_SQL, TWEET_LINKS_SQL
+from linkharvest.plans.primary import FRONTIER_INCREMENTAL_SQL
 from linkharvest.plans.complementary import harvest_frontier
 from linkharvest.plans.primary import frontier_incremental
 from linkharvest.sources.tables import (
@@ -257,3 +258,81 @@ SELECT id, prev_retrieved_at, retrieved_at,
   s.tags IS DISTINCT FROM p.tags AS tags_changed
 FROM seq WHERE prev_retrieved_at IS NOT NULL
 """
+
+_SHAPE = """CASE WHEN length(video_id) = 0 THEN 'empty' WHEN length(video_id) > 11 THEN 'long'
+  WHEN length(video_id) < 11 THEN 'short' WHEN regexp_matches(video_id, '^[A-Za-z0-9_\\-]+$') THEN 'ok'
+  ELSE 'bad_chars' END"""
+
+KEY_SHAPE_AUDIT_SQL = f"""
+SELECT frontier, shape, CAST(count(*) AS BIGINT) AS n_keys FROM (
+  SELECT 'primary' AS frontier, {_SHAPE} AS shape FROM ({FRONTIER_INCREMENTAL_SQL}) p WHERE video_id IS NOT NULL
+  UNION ALL
+  SELECT 'complementary', {_SHAPE} FROM ({HARVEST_FRONTIER_SQL}) c WHERE video_id IS NOT NULL) s GROUP BY 1, 2
+"""
+
+_ROW_KEYS = f"""(
+  SELECT tweet_id, video_url, 'host' AS rule, substr({sql_primary_key('video_url')}, 1, 11) AS video_id
+  FROM (SELECT DISTINCT tweet_id, validated_url AS video_url FROM validated_url) d WHERE {sql_qualifies('video_url')}
+  UNION ALL
+  SELECT tweet_id, video_url, 'short', {sql_short_key('video_url')}
+  FROM (SELECT DISTINCT tweet_id, validated_url AS video_url FROM validated_url) d WHERE {sql_short('video_url')})"""
+
+KEYS_MISSED_BY_PRIMARY_SQL = f"""
+SELECT video_id, CAST(count(DISTINCT (tweet_id, video_url)) AS BIGINT) AS n_rows, bool_or(rule = 'short') AS by_short
+FROM {_ROW_KEYS} k
+WHERE video_id IS NOT NULL AND video_id <> ''
+  AND video_id NOT IN (SELECT {_PK} FROM validated_url WHERE {sql_qualifies('validated_url')} AND {_PK} IS NOT NULL)
+  AND video_id NOT IN (SELECT id FROM collected_video WHERE id IS NOT NULL)
+  AND video_id NOT IN (SELECT id FROM collected_complementary_video WHERE id IS NOT NULL)
+GROUP BY video_id
+"""
+
+_TAGNORM = "nullif(lower(trim(nfc_normalize({x}), ' \t\n\r\x0b\x0c')), '')"
+
+HASHTAG_VIDEO_PAIRS_SQL = f"""
+WITH tags AS (
+  SELECT DISTINCT tweet_id, hashtag FROM (
+    SELECT id AS tweet_id, regexp_replace({_TAGNORM.format(x='h')}, '^#', '') AS hashtag FROM (
+      SELECT id, unnest(hashtags) AS h FROM twint_screen_name UNION ALL
+      SELECT id, unnest(hashtags) FROM twint_video_id UNION ALL
+      SELECT id, unnest(entities.hashtags).text FROM tweepy_screen_name UNION ALL
+      SELECT id, unnest(entities.hashtags).text FROM tweepy_video_id) r) n
+  WHERE hashtag IS NOT NULL AND hashtag <> ''),
+keys AS (SELECT DISTINCT tweet_id, video_id FROM {_SEARCH} s)
+SELECT hashtag, video_id, CAST(count(*) AS BIGINT) AS n_tweets FROM tags JOIN keys USING (tweet_id) GROUP BY 1, 2
+"""
+
+
+def _keyed_tweet(u: str) -> str:
+    return (f"coalesce(({sql_qualifies(u)} AND coalesce(substr({sql_primary_key(u)}, 1, 11), '') <> '') OR "
+            f"({sql_short(u)} AND coalesce({sql_short_key(u)}, '') <> ''), false)")
+
+
+def _repeats_sql(name: str) -> str:
+    return (f"SELECT '{name}' AS source_table, CAST(count(*) AS BIGINT) AS n_rows, "
+            f"CAST(count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {name})) AS BIGINT) AS n_repeated FROM {name}")
+
+
+def _links_sql(name: str, values: str, keyed: str) -> str:
+    return (f"SELECT '{name}' AS source_table, CAST(count(*) AS BIGINT) AS n_links, "
+            f"CAST(count(*) FILTER (WHERE link IS NULL) AS BIGINT) AS n_null_links, "
+            f"CAST(count(*) FILTER (WHERE {keyed}) AS BIGINT) AS n_keyed FROM ({values}) v")
+
+
+_LINK_VALUES = {
+    "validated_url": ("SELECT validated_url AS link FROM validated_url",
+                      f"coalesce({sql_qualifies('link')} AND coalesce({sql_primary_key('link')}, '') <> '', false)"),
+    "youtube_related_video": ("SELECT id.videoId AS link FROM youtube_related_video",
+                              "coalesce(link <> '', false)"),
+    "twint_screen_name": ("SELECT unnest(urls) AS link FROM twint_screen_name", _keyed_tweet("link")),
+    "twint_video_id": ("SELECT unnest(urls) AS link FROM twint_video_id", _keyed_tweet("link")),
+    "tweepy_screen_name": ("SELECT unnest(entities.urls).expanded_url AS link FROM tweepy_screen_name",
+                           _keyed_tweet("link")),
+    "tweepy_video_id": ("SELECT unnest(entities.urls).expanded_url AS link FROM tweepy_video_id",
+                        _keyed_tweet("link")),
+}
+
+VALIDATE_LINK_SOURCES_SQL = " UNION ALL ".join(
+    f"SELECT r.*, l.n_links, l.n_null_links, l.n_keyed FROM ({_repeats_sql(n)}) r "
+    f"JOIN ({_links_sql(n, v, k)}) l USING (source_table)"
+    for n, (v, k) in _LINK_VALUES.items())

@@ -126,3 +126,10 @@ FROM (SELECT 'primary' AS source, * FROM collected_video UNION ALL
 CURRENT_IDS_SQL = f"SELECT id, source, kind, etag, retrieved_at, creation_date FROM {_CUR} c"
 
 __all__ = ["FLAT_SNIPPET_COLUMNS"]
+
+TAG_COUNTS_SQL = f"""
+SELECT tag, CAST(count(DISTINCT id) AS BIGINT) AS n_videos FROM (
+  SELECT id, nullif(lower(trim(nfc_normalize(t), ' \t\n\r\x0b\x0c')), '') AS tag
+  FROM (SELECT id, unnest(snippet.tags) AS t FROM {_CUR} c WHERE snippet.tags IS NOT NULL) x) y
+WHERE tag IS NOT NULL GROUP BY tag
+"""

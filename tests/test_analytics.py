@@ -18,6 +18,10 @@ CASES = [
     (a.top_sharing_users, a.TOP_SHARING_USERS_SQL),
     (a.rejected_link_summary, a.REJECTED_LINK_SUMMARY_SQL),
     (a.unified_tweets, a.UNIFIED_TWEETS_SQL),
+    (a.key_shape_audit, a.KEY_SHAPE_AUDIT_SQL),
+    (a.keys_missed_by_primary, a.KEYS_MISSED_BY_PRIMARY_SQL),
+    (a.hashtag_video_pairs, a.HASHTAG_VIDEO_PAIRS_SQL),
+    (a.validate_link_sources, a.VALIDATE_LINK_SOURCES_SQL),
 ]
 
 

@@ -8,6 +8,7 @@ CASES = [
     (s.language_mix, s.LANGUAGE_MIX_SQL),
     (s.channel_video_counts, s.CHANNEL_VIDEO_COUNTS_SQL),
     (s.tombstone_rate_by_day, s.TOMBSTONE_RATE_BY_DAY_SQL),
+    (s.tag_counts, s.TAG_COUNTS_SQL),
 ]
 
 
