@@ -248,8 +248,11 @@ FROM {_STREAM} s GROUP BY 1
 
 SNIPPET_CHANGES_SQL = """
 WITH one AS (
-  SELECT id, retrieved_at, arg_max(snippet, etag) AS s FROM collected_video
-  WHERE id IS NOT NULL AND retrieved_at IS NOT NULL AND snippet IS NOT NULL GROUP BY id, retrieved_at),
+  SELECT id, retrieved_at, s FROM (
+    SELECT id, retrieved_at, snippet AS s,
+           row_number() OVER (PARTITION BY id, retrieved_at ORDER BY etag DESC NULLS LAST, snippet.title DESC NULLS LAST,
+                              snippet.description DESC NULLS LAST, snippet.tags DESC NULLS LAST) AS rn
+    FROM collected_video WHERE id IS NOT NULL AND retrieved_at IS NOT NULL AND snippet IS NOT NULL) WHERE rn = 1),
 seq AS (SELECT id, retrieved_at, s, lag(retrieved_at) OVER w AS prev_retrieved_at, lag(s) OVER w AS p
         FROM one WINDOW w AS (PARTITION BY id ORDER BY retrieved_at))
 SELECT id, prev_retrieved_at, retrieved_at,
