@@ -11,9 +11,10 @@ Each run:
    file under ``creation_date=<run day>`` by a single rename;
 5. registers the table over the stored folder and recovers its partitions.
 
-Known keys are read from the stored folder itself, not from the catalog, so a
-stop between dropping and re-creating the table registration cannot turn the
-next run into a first run. ``on_step`` is called with the name of each step
+Known keys are read from the stored folder itself (through its key index, see
+``snippet_store.known_ids``), not from the catalog, so a stop between dropping
+and re-creating the table registration cannot turn the next run into a first
+run. ``on_step`` is called with the name of each step
 (``looked_up``, ``staged``, ``publishing``, ``published``, ``registering``)
 and may raise to stop the run there.
 """
@@ -132,7 +133,7 @@ def collect(spark: SparkSession, frontier_df: DataFrame, service, policy: lookup
 def collect_primary(spark: SparkSession, links: DataFrame, related: DataFrame | None, service,
                     settings: RunSettings) -> DataFrame:
     """Primary job: keys of streamed links and related videos that the store lacks."""
-    known = snippet_store.read_store(spark, settings.store_root)
+    known = snippet_store.known_ids(spark, settings.store_root)
     todo = frontier.incremental(links, related, known)
     return collect(spark, todo, service, lookup.PRIMARY_POLICY, settings)
 
@@ -140,8 +141,8 @@ def collect_primary(spark: SparkSession, links: DataFrame, related: DataFrame |
 def collect_complementary(spark: SparkSession, tweets: dict[str, DataFrame], primary_root: str, service,
                           settings: RunSettings) -> DataFrame:
     """Complementary job: tweet-link keys that neither store holds."""
-    known_primary = snippet_store.read_store(spark, primary_root)
-    known_own = snippet_store.read_store(spark, settings.store_root)
+    known_primary = snippet_store.known_ids(spark, primary_root)
+    known_own = snippet_store.known_ids(spark, settings.store_root)
     todo = harvest.frontier(tweets, known_primary, known_own).withColumn("twitter_search", F.lit(0))
     return collect(spark, todo, service, lookup.COMPLEMENTARY_POLICY, settings)
 

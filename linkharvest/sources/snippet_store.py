@@ -143,10 +143,67 @@ def append_batch(spark: SparkSession, records: DataFrame, root: str, run_date: s
             if not fs.rename(p, target):
                 raise OSError(f"could not publish {p} as {target}")
             published.append(name)
+        rel = [f"creation_date={run_date}/{n}" for n in published]
+        if len(rel) == 1:
+            index_rows(spark, root, rows.select(F.lit(rel[0]).alias("file"), "id"))
+        else:
+            index_files(spark, root, rel)
     write_manifest(spark, root, run_id, run_date, published[0] if published else None, n_keys, n_rows)
     return {"run_id": run_id, "creation_date": run_date, "files": published, "n_keys": n_keys, "n_rows": n_rows}
 
 
+INDEX_DIR = "_keys"
+INDEX_SCHEMA = "file string, id string"
+
+
+def data_files(spark: SparkSession, root: str) -> list[str]:
+    """Data files of the store, as ``creation_date=<day>/<name>`` paths."""
+    fs, p = _fs(spark, root)
+    if not fs.exists(p):
+        return []
+    pattern = _fs(spark, f"{root.rstrip('/')}/creation_date=*/*")[1]
+    out = []
+    for st in fs.globStatus(pattern) or []:
+        name = st.getPath().getName()
+        if st.isFile() and not name.startswith(("_", ".")):
+            out.append(f"{st.getPath().getParent().getName()}/{name}")
+    return out
+
+
+def index_rows(spark: SparkSession, root: str, rows: DataFrame) -> None:
+    """Appends (file, id) rows to the key index; NULL ids are not indexed."""
+    rows.where(F.col("id").isNotNull()).distinct().write.mode("append").parquet(f"{root.rstrip('/')}/{INDEX_DIR}")
+
+
+def index_files(spark: SparkSession, root: str, files: list[str]) -> None:
+    """Indexes the ids of stored data files (paths relative to the store root)."""
+    paths = [f"{root.rstrip('/')}/{f}" for f in files]
+    ids = (spark.read.schema("id string").option("mode", "PERMISSIVE").json(paths)
+           .select(F.regexp_extract(F.input_file_name(), r"(creation_date=[^/]+/[^/]+)$", 1).alias("file"), "id"))
+    index_rows(spark, root, ids)
+
+
+def known_ids(spark: SparkSession, root: str) -> DataFrame | None:
+    """Non-NULL ids held by the store, read from its key index (a narrow parquet table).
+
+    Data files the index does not cover yet (files from another writer, or a run
+    stopped between publishing and indexing) are indexed first, so the result
+    always covers every published file. Only file names pass through the
+    driver, never ids.
+    """
+    files = data_files(spark, root)
+    if not files:
+        return None
+    index = f"{root.rstrip('/')}/{INDEX_DIR}"
+    covered = set()
+    if exists(spark, index):
+        covered = {r["file"] for r in spark.read.schema(INDEX_SCHEMA).parquet(index).select("file").distinct().collect()}
+    missing = [f for f in files if f not in covered]
+    if missing:
+        index_files(spark, root, missing)
+    return spark.read.schema(INDEX_SCHEMA).parquet(index).select("id")
+
+
 def write_manifest(spark, root, run_id, run_date, file_name, n_keys, n_rows) -> None:
     row = [(run_id, run_date, file_name, int(n_keys), int(n_rows))]
     spark.createDataFrame(row, MANIFEST_SCHEMA).write.mode("append").parquet(f"{root.rstrip('/')}/_manifest")

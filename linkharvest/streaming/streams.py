@@ -157,7 +157,7 @@ def collect_primary(spark: SparkSession, links_path: str, related_path: str | No
 
     def process(batch: DataFrame, batch_id: int) -> None:
         keys = frontier.lookup_keys(batch.distinct())
-        known = frontier.known_ids(snippet_store.read_store(spark, settings.store_root))
+        known = frontier.known_ids(snippet_store.known_ids(spark, settings.store_root))
         looked = read_sink(spark, ledger, LEDGER_SCHEMA).select(KEY)
         todo = frontier.exclude_known(keys, known, pin_col=None)
         todo = todo.join(looked, KEY, "left_anti").withColumn("twitter_search", F.lit(0))

@@ -93,3 +93,17 @@ def test_stopped_run_publishes_nothing(spark, scratch, sf):
     except (Stop, jobs.RunFailed):
         pass
     assert snippet_store.read_store(spark, root) is None
+
+
+def test_key_index_covers_every_file(spark, scratch):
+    root = os.path.join(scratch, f"store-{uuid.uuid4().hex[:8]}")
+    good, _ = snippet_store.load_lines(lines_df(spark))
+    batch = good.drop("target", "creation_date", "file_name", "line_no")
+    snippet_store.append_batch(spark, batch, root, "2024-05-02", 8)
+    # a file written by another tool, not through the store
+    spark.createDataFrame([("ZZZZZZZZZZZ",)], "id string").write.json(
+        os.path.join(root, "creation_date=2024-05-04"))
+    ids = {r.id for r in snippet_store.known_ids(spark, root).collect()}
+    assert ids == {"AAAAAAAAAAA", "BBBBBBBBBBB", "CCCCCCCCCCC", "DDDDDDDDDDD", "EEEEEEEEEEE", "ZZZZZZZZZZZ"}
+    again = snippet_store.known_ids(spark, root).count()
+    assert again == snippet_store.known_ids(spark, root).count()
