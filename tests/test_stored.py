@@ -43,3 +43,36 @@ def test_worklist_round_trip(spark, sf):
     want = frontier_incremental(spark, sf).selectExpr("nullif(video_id, '') AS video_id", "twitter_stream",
                                                        "youtube_related_video", "twitter_search")
     assert back.exceptAll(want).count() == 0 and want.exceptAll(back).count() == 0
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_merge_batch_brute_force(spark, request, which):
+    from pyspark.sql import functions as F
+
+    base = request.getfixturevalue(which)
+    cur = {r.id: r for r in s.current_snippet_per_video(spark, base).collect()}
+    from linkharvest.sources.tables import Tables
+
+    lines = Tables(spark, base)["snippet_line"]
+    good, _ = s.stored.snippet_store.load_lines(lines)
+    batch = good.where("id IS NOT NULL").select(
+        F.col("target").alias("source"), "id", "retrieved_at", "etag", "creation_date",
+        F.col("snippet").isNotNull().alias("a")).collect()
+
+    def rank(r):
+        return (r.retrieved_at is not None, r.retrieved_at or 0, r.a, r.source == "primary",
+                r.etag is not None, r.etag or "", r.creation_date or "")
+
+    best = {}
+    for r in batch:
+        if r.id not in best or rank(r) > rank(best[r.id]):
+            best[r.id] = r
+    want = {k: (v.source, v.etag, v.retrieved_at) for k, v in cur.items()}
+    for k, b in best.items():
+        c = cur.get(k)
+        c_at = c.retrieved_at if c is not None else None
+        if c is None or b.retrieved_at is not None and (c_at is None or b.retrieved_at >= c_at) or \
+                (b.retrieved_at is None and c_at is None):
+            want[k] = (b.source, b.etag, b.retrieved_at)
+    got = {r.id: (r.source, r.etag, r.retrieved_at) for r in s.merge_batch_into_current(spark, base).collect()}
+    assert got == want
