@@ -76,11 +76,12 @@ def exclude_known(frontier: DataFrame, known: DataFrame | None, pin_col: str | N
     A NULL id among the known keys excludes nothing: this is an ordinary anti join,
     not SQL's null-aware ``NOT IN``.
 
-    ``pin_col`` names a never-NULL column that the frontier's aggregation computes.
-    Adding ``pin_col IS NOT NULL`` to the join condition keeps the optimizer from
-    pushing the anti join beneath the aggregation into every union branch, where it
-    would scan the known keys once per branch and shuffle the raw, skewed link
-    rows instead of the already combined keys.
+    ``pin_col`` names a non-negative column that the frontier's aggregation
+    computes (a flag or a count). Adding ``pin_col >= 0`` to the join condition,
+    always true but opaque to the optimizer, keeps the anti join from being
+    pushed beneath the aggregation into every union branch, where it would scan
+    the known keys once per branch and shuffle the raw, skewed link rows instead
+    of the already combined keys.
     """
     kept = frontier.where(F.col(KEY).isNotNull())
     if known is None:
@@ -89,7 +90,7 @@ def exclude_known(frontier: DataFrame, known: DataFrame | None, pin_col: str | N
     k = known.select(F.col(KEY).alias("known_id"))
     cond = F.col(f"f.{KEY}") == k["known_id"]
     if pin_col is not None:
-        cond = cond & F.col(f"f.{pin_col}").isNotNull()
+        cond = cond & (F.col(f"f.{pin_col}") >= 0)
     return f.join(k, cond, "left_anti")
 
 
