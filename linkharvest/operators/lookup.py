@@ -86,13 +86,16 @@ def classify_200(body) -> F.Column:
 def replay(replies: DataFrame, policy: RetryPolicy = PRIMARY_POLICY) -> DataFrame:
     """One decided answer per key, from recorded answers (``service_reply`` rows).
 
-    Repeated copies of an attempt count once. The only shuffle is the window's
-    partitioning on the key; the following aggregation reuses it.
+    Repeated copies of an attempt count once. Two shuffles: copies are combined
+    on (key, attempt), then the window and the final aggregation share one
+    partitioning on the key.
     """
-    r = replies.select(KEY, "attempt", "status", "error", "body", "answered_at")
+    # Copies of an attempt collapse in a combinable aggregation first (map-side),
+    # so even a key whose copies make up a large share of the table reaches the
+    # per-key window with one row per attempt.
+    r = replies.groupBy(KEY, "attempt").agg(
+        F.max(F.struct("status", "error", "body", "answered_at")).alias("_a")).select(KEY, "attempt", "_a.*")
     by_key = Window.partitionBy(KEY).orderBy("attempt")
-    r = r.withColumn("_prev", F.lag("attempt").over(by_key))
-    r = r.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("attempt")))
     status, error = F.col("status"), F.col("error")
     is503 = F.coalesce(status == 503, F.lit(False))
     is403 = F.coalesce(status == 403, F.lit(False))

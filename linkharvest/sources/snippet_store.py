@@ -111,15 +111,17 @@ def new_run_id() -> str:
 
 
 def append_batch(spark: SparkSession, records: DataFrame, root: str, run_date: str, n_keys: int,
-                 run_id: str | None = None, files: int = 1) -> dict:
+                 run_id: str | None = None, rows_per_file: int = 2_000_000) -> dict:
     """Appends typed records as one new file under ``creation_date=run_date``.
 
     ``records`` has the record fields (kind, etag, id, retrieved_at, snippet,
     description). The batch is written to ``<root>/_staging/<run id>`` and its
     file renamed into the partition folder; nothing else is touched. An empty
     batch writes no data file. A manifest row is appended either way. The
-    batch is bounded by the service's lookup quota, so one file (one writing
-    task) is the default; ``files`` raises it for large backfills.
+    batch is bounded by the service's lookup quota, so a run writes one file;
+    a batch above ``rows_per_file`` rows (a large backfill) is split into
+    several files so no single task writes an unbounded amount, and is then
+    published file by file.
     """
     run_id = run_id or new_run_id()
     staged = f"{root.rstrip('/')}/_staging/{run_id}/batch"
@@ -128,6 +130,7 @@ def append_batch(spark: SparkSession, records: DataFrame, root: str, run_date: s
     rows.write.mode("errorifexists").parquet(f"{staged}-records")
     rows = spark.read.parquet(f"{staged}-records")
     n_rows = rows.count()
+    files = max(1, -(-n_rows // rows_per_file))
     published = []
     if n_rows:
         (rows.repartition(files) if files > 1 else rows.coalesce(1)).write.mode("errorifexists") \

@@ -107,3 +107,13 @@ def test_key_index_covers_every_file(spark, scratch):
     assert ids == {"AAAAAAAAAAA", "BBBBBBBBBBB", "CCCCCCCCCCC", "DDDDDDDDDDD", "EEEEEEEEEEE", "ZZZZZZZZZZZ"}
     again = snippet_store.known_ids(spark, root).count()
     assert again == snippet_store.known_ids(spark, root).count()
+
+
+def test_large_batch_is_split(spark, scratch):
+    root = os.path.join(scratch, f"store-{uuid.uuid4().hex[:8]}")
+    good, _ = snippet_store.load_lines(lines_df(spark))
+    batch = good.drop("target", "creation_date", "file_name", "line_no")
+    r = snippet_store.append_batch(spark, batch, root, "2024-05-02", 8, rows_per_file=2)
+    assert len(r["files"]) == 3 and r["n_rows"] == 5
+    assert snippet_store.read_store(spark, root).count() == 5
+    assert snippet_store.known_ids(spark, root).count() == 5
