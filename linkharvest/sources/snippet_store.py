@@ -137,7 +137,8 @@ def append_batch(spark: SparkSession, records: DataFrame, root: str, run_date: s
             .option("compression", CODEC).option("timestampFormat", WRITE_TIMESTAMP_FORMAT) \
             .option("timeZone", "UTC").json(staged)
         fs, sp = _fs(spark, staged)
-        parts = sorted(s.getPath() for s in fs.listStatus(sp) if s.getPath().getName().startswith("part-"))
+        parts = sorted((s.getPath() for s in fs.listStatus(sp) if s.getPath().getName().startswith("part-")),
+                       key=lambda p: p.getName())
         part_dir = f"{root.rstrip('/')}/creation_date={run_date}"
         fs.mkdirs(_fs(spark, part_dir)[1])
         for i, p in enumerate(parts):
