@@ -178,6 +178,60 @@ def snippet_from_json(text: Column) -> Column:
     return F.when(m.isNotNull(), F.struct(*fields)).cast(SNIPPET_SCHEMA)
 
 
+# Every key name the snippet schema declares, at any nesting level.
+DECLARED_KEYS = tuple(dict.fromkeys(
+    [f for f, _, _ in SNIPPET_FIELDS] + ["title", "description"] + list(THUMB_SIZES) + ["url", "width", "height"]))
+_EXACT_KEYS_RE = '"(' + "|".join(DECLARED_KEYS) + r')"\s*:'
+_ANY_CASE_KEYS_RE = "(?i)" + _EXACT_KEYS_RE
+# Exact-case parse schema: leaves as text, converted afterwards, so that a bad
+# value never nulls more than its own field.
+_FAST_SCHEMA = T.StructType(
+    [T.StructField(f, T.ArrayType(T.StringType()) if kind == "tags" else T.StringType())
+     for f, _, kind in SNIPPET_FIELDS if kind not in ("localized", "thumbnails")]
+    + [T.StructField("localized", T.StructType([T.StructField("title", T.StringType()),
+                                                T.StructField("description", T.StringType())])),
+       T.StructField("thumbnails", T.StructType([T.StructField(sz, T.StructType(
+           [T.StructField(x, T.StringType()) for x in ("url", "width", "height")])) for sz in THUMB_SIZES]))])
+
+
+def _fast_snippet(text: Column) -> Column:
+    p = F.from_json(text, _FAST_SCHEMA)
+    fields = []
+    for field, _, kind in SNIPPET_FIELDS:
+        v = p.getField(field)
+        if kind == "timestamp":
+            v = parse_published(v)
+        elif kind == "thumbnails":
+            v = F.when(v.isNotNull(), F.struct(*[
+                F.when(v.getField(sz).isNotNull(), F.struct(
+                    v.getField(sz).getField("url").alias("url"),
+                    v.getField(sz).getField("width").try_cast("int").alias("width"),
+                    v.getField(sz).getField("height").try_cast("int").alias("height"))).alias(sz)
+                for sz in THUMB_SIZES]))
+        fields.append(v.alias(field))
+    return F.when(p.isNotNull(), F.struct(*fields)).cast(SNIPPET_SCHEMA)
+
+
+def snippet_column(text: Column) -> Column:
+    """Typed snippet from JSON text, fast when every declared key is spelled exactly.
+
+    Texts where a declared key appears in another case (counted with a
+    case-insensitive pattern) take the field-by-field, case-insensitive path.
+    The fast path relies on ``from_json`` keeping the other fields of a record
+    with one bad value (Spark's partial results, on by default); without it,
+    every text takes the case-insensitive path.
+    """
+    from pyspark.sql import SparkSession
+
+    active = SparkSession.getActiveSession()
+    partial = active is not None and active.conf.get("spark.sql.json.enablePartialResults", "true") == "true"
+    if not partial:
+        return snippet_from_json(text)
+    exact = F.regexp_count(text, F.lit(_EXACT_KEYS_RE))
+    any_case = F.regexp_count(text, F.lit(_ANY_CASE_KEYS_RE))
+    return F.when(F.coalesce(exact == any_case, F.lit(True)), _fast_snippet(text)).otherwise(snippet_from_json(text))
+
+
 def with_snippet(df: DataFrame, text_col: str, out_col: str = "snippet") -> DataFrame:
     """Adds ``out_col``, the typed snippet parsed from the JSON text in ``text_col``.
 
