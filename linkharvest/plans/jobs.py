@@ -156,8 +156,8 @@ class CollectionConfig:
     complementary_root: str
     run_date: str
     log_path: str
-    primary_table: str = "youtube_video_snippet"
-    complementary_table: str = "youtube_complementary_video_snippet"
+    primary_table: str = "collected_video"
+    complementary_table: str = "collected_complementary_video"
     run_complementary: bool = False
 
     @classmethod

@@ -1,4 +1,7 @@
-"""The retry and failover policy, with an in-process fetcher and a recording sleep."""
+"""The retry and failover policy, with an in-process fetcher and a recording sleep.
+
+Credentials and answers here are made up for the tests.
+"""
 
 import json
 
