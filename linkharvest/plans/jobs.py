@@ -164,6 +164,21 @@ class CollectionConfig:
     def from_dict(cls, d: dict) -> "CollectionConfig":
         return cls(**d)
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "CollectionConfig":
+        """Reads a JSON configuration file from any Hadoop file system."""
+        import json
+
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        stream = fs.open(p)
+        try:
+            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+        return cls.from_dict(json.loads(text))
+
 
 def _save_log(spark: SparkSession, path: str, lines: list[str]) -> None:
     jvm = spark.sparkContext._jvm
