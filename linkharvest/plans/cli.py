@@ -1,6 +1,6 @@
 """Command line for scheduled collection runs.
 
-    spark-submit -m linkharvest.plans.cli --config <config.json> --tables <folder>
+    spark-submit linkharvest/plans/cli.py --config <config.json> --tables <folder>
 
 The configuration is loaded before any other work. Recorded answers can stand
 in for the service with ``--replies <table folder>``; otherwise ``--fetcher
