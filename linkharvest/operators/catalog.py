@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkharvest.functions.text import normalize_tag
+from linkharvest.sources.scratch import ship_library
 
 
 def _found(cur: DataFrame) -> DataFrame:
@@ -30,6 +31,7 @@ def category_counts(cur: DataFrame) -> DataFrame:
 
 
 def tag_counts(cur: DataFrame) -> DataFrame:
+    ship_library(cur.sparkSession)
     tags = cur.where(F.col("snippet.tags").isNotNull()).select(
         "id", F.explode("snippet.tags").alias("tag"))
     norm = tags.select("id", normalize_tag(F.col("tag")).alias("tag")).where(F.col("tag").isNotNull())

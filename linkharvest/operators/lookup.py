@@ -246,6 +246,9 @@ def fetch(keys: DataFrame, fetcher_factory, credentials: list, policy: RetryPoli
             rows = [run_policy(key, call, creds, state, policy) for key in pdf[KEY]]
             yield pd.DataFrame(rows, columns=names)
 
+    from linkharvest.sources.scratch import ship_library
+
+    ship_library(keys.sparkSession)
     src = keys.select(KEY)
     if partitions is not None:
         src = src.repartition(partitions, KEY)

@@ -116,6 +116,9 @@ def mention_latency(links: DataFrame, collected: DataFrame) -> DataFrame:
 
 def tweet_hashtags(tweets: dict[str, DataFrame]) -> DataFrame:
     """(tweet_id, hashtag) pairs, normalized, across the four tables."""
+    from linkharvest.sources.scratch import ship_library
+
+    ship_library(next(iter(tweets.values())).sparkSession)
     parts = []
     for name, df in tweets.items():
         if "entities" in df.columns:

@@ -29,3 +29,43 @@ def shared_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the shared folder (not created yet)."""
     return f"{shared_dir(spark)}/linkharvest/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Makes this package importable by executors' Python workers (once per context).
+
+    Operators that run Python on executors (the live lookup, the tag
+    normalizer) call this first. The package is zipped in memory, written under
+    the shared folder and added with ``addPyFile``, so it works however the
+    driver found the package.
+    """
+    import io
+    import os
+    import zipfile
+
+    import linkharvest
+
+    sc = spark.sparkContext
+    if id(sc._jsc) in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(linkharvest.__file__))
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as z:
+        for folder, _, names in os.walk(root):
+            for n in names:
+                if n.endswith(".py"):
+                    full = os.path.join(folder, n)
+                    z.write(full, os.path.join("linkharvest", os.path.relpath(full, root)))
+    path = f"{work_dir(spark, 'lib')}/linkharvest.zip"
+    jvm = sc._jvm
+    hp = jvm.org.apache.hadoop.fs.Path(path)
+    out = hp.getFileSystem(sc._jsc.hadoopConfiguration()).create(hp, False)
+    try:
+        out.write(bytearray(buf.getvalue()))
+    finally:
+        out.close()
+    sc.addPyFile(path)
+    _SHIPPED.add(id(sc._jsc))
