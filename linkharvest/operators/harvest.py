@@ -19,7 +19,6 @@ from linkharvest.functions import urls
 from linkharvest.operators import frontier as primary
 
 KEY = "video_id"
-LINK_COLUMNS = ("source_table", "tweet_id", "position", "link", "user_id", "created_at")
 KEY_COLUMNS = ("source_table", "tweet_id", "position", "rule", "link", "video_id")
 
 

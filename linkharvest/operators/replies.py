@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linkharvest.functions.records import (
-    FLAT_RECORD_COLUMNS,
     SNIPPET_SCHEMA,
     TOMBSTONE_DESCRIPTION,
     ci_get,
@@ -99,6 +98,3 @@ def id_mismatch(decided: DataFrame) -> DataFrame:
     return diff.groupBy(F.col("requested_id").alias(KEY), F.col("id").alias("returned_id")).agg(
         F.count(F.lit(1)).cast("bigint").alias("n_items"))
 
-
-__all__ = ["FLAT_RECORD_COLUMNS", "RECORD_FIELDS", "to_records", "flatten", "availability", "unparseable",
-           "status_summary", "id_mismatch"]

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkharvest.functions.records import FLAT_RECORD_COLUMNS
 from linkharvest.operators import frontier, lookup, replies
 from linkharvest.sources.tables import REPLY_TABLE, Tables
 
@@ -130,4 +129,3 @@ SELECT status, error, CAST(count(*) AS BIGINT) AS n_attempts, CAST(count(DISTINC
        CAST(max(attempt) AS INT) AS max_attempt FROM {_DEDUP} GROUP BY status, error
 """
 
-__all__ = ["FLAT_RECORD_COLUMNS"]

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkharvest.functions.records import FLAT_SNIPPET_COLUMNS
 from linkharvest.operators import catalog, stored
 from linkharvest.plans.primary import frontier_incremental
 from linkharvest.sources import scratch, worklist
@@ -125,7 +124,6 @@ FROM (SELECT 'primary' AS source, * FROM collected_video UNION ALL
 
 CURRENT_IDS_SQL = f"SELECT id, source, kind, etag, retrieved_at, creation_date FROM {_CUR} c"
 
-__all__ = ["FLAT_SNIPPET_COLUMNS"]
 
 TAG_COUNTS_SQL = f"""
 SELECT tag, CAST(count(DISTINCT id) AS BIGINT) AS n_videos FROM (
