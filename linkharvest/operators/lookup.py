@@ -216,7 +216,7 @@ def run_policy(key: str, fetcher, credentials: list, state: dict, policy: RetryP
 
 
 def fetch(keys: DataFrame, fetcher_factory, credentials: list, policy: RetryPolicy = PRIMARY_POLICY,
-          partitions: int | None = None) -> DataFrame:
+          partitions: int | None = None, log_every: int = 100) -> DataFrame:
     """Looks every key up through a caller-supplied fetcher, in parallel tasks.
 
     ``fetcher_factory()`` builds one client per task (and again after a
@@ -242,8 +242,19 @@ def fetch(keys: DataFrame, fetcher_factory, credentials: list, policy: RetryPoli
                 state["rebuild"] = False
             return client["fetch"](key, credential)
 
+        import logging
+
+        task_log = logging.getLogger("linkharvest.lookup")
+        done = 0
         for pdf in batches:
-            rows = [run_policy(key, call, creds, state, policy) for key in pdf[KEY]]
+            rows = []
+            for key in pdf[KEY]:
+                rows.append(run_policy(key, call, creds, state, policy))
+                done += 1
+                if done % log_every == 0:
+                    # progress only: counts and the credential's position, never its value
+                    task_log.info("looked up %d keys in this task; credential %d of %d in use",
+                                  done, state["credential"] + 1, len(creds))
             yield pd.DataFrame(rows, columns=names)
 
     from linkharvest.sources.scratch import ship_library
