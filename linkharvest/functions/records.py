@@ -10,7 +10,7 @@ ignoring case, so a lower-case ``defaultlanguage`` still fills
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -181,8 +181,9 @@ def snippet_from_json(text: Column) -> Column:
 # Every key name the snippet schema declares, at any nesting level.
 DECLARED_KEYS = tuple(dict.fromkeys(
     [f for f, _, _ in SNIPPET_FIELDS] + ["title", "description"] + list(THUMB_SIZES) + ["url", "width", "height"]))
-_EXACT_KEYS_RE = '"(' + "|".join(DECLARED_KEYS) + r')"\s*:'
-_ANY_CASE_KEYS_RE = "(?i)" + _EXACT_KEYS_RE
+_KEY_ALTERNATIVES = "|".join(DECLARED_KEYS)
+# A declared key written in another case: not the exact spelling, but equal ignoring case.
+_OTHER_CASE_KEY_RE = '"(?!(?:' + _KEY_ALTERNATIVES + ')")(?i:' + _KEY_ALTERNATIVES + r')"\s*:'
 # Exact-case parse schema: leaves as text, converted afterwards, so that a bad
 # value never nulls more than its own field.
 _FAST_SCHEMA = T.StructType(
@@ -194,8 +195,8 @@ _FAST_SCHEMA = T.StructType(
            [T.StructField(x, T.StringType()) for x in ("url", "width", "height")])) for sz in THUMB_SIZES]))])
 
 
-def _fast_snippet(text: Column) -> Column:
-    p = F.from_json(text, _FAST_SCHEMA)
+def _fast_snippet(p: Column) -> Column:
+    """Typed snippet from the exact-case parse ``p`` (a column holding ``_FAST_SCHEMA``)."""
     fields = []
     for field, _, kind in SNIPPET_FIELDS:
         v = p.getField(field)
@@ -212,24 +213,27 @@ def _fast_snippet(text: Column) -> Column:
     return F.when(p.isNotNull(), F.struct(*fields)).cast(SNIPPET_SCHEMA)
 
 
-def snippet_column(text: Column) -> Column:
-    """Typed snippet from JSON text, fast when every declared key is spelled exactly.
+def with_snippet(df: DataFrame, text_col: str, out_col: str = "snippet") -> DataFrame:
+    """Adds ``out_col``, the typed snippet parsed from the JSON text in ``text_col``.
 
-    Texts where a declared key appears in another case (counted with a
-    case-insensitive pattern) take the field-by-field, case-insensitive path.
-    The fast path relies on ``from_json`` keeping the other fields of a record
-    with one bad value (Spark's partial results, on by default); without it,
-    every text takes the case-insensitive path.
+    Texts whose declared keys are all spelled exactly are parsed once, as a
+    struct, in a projection of their own (so the parse is not repeated per
+    field); texts with a declared key in another case take the field-by-field,
+    case-insensitive path. The struct parse relies on ``from_json`` keeping the
+    other fields of a record with one bad value (Spark's partial results, on by
+    default); without it, every text takes the case-insensitive path.
     """
     from pyspark.sql import SparkSession
 
+    text = F.col(text_col)
     active = SparkSession.getActiveSession()
     partial = active is not None and active.conf.get("spark.sql.json.enablePartialResults", "true") == "true"
     if not partial:
-        return snippet_from_json(text)
-    exact = F.regexp_count(text, F.lit(_EXACT_KEYS_RE))
-    any_case = F.regexp_count(text, F.lit(_ANY_CASE_KEYS_RE))
-    return F.when(F.coalesce(exact == any_case, F.lit(True)), _fast_snippet(text)).otherwise(snippet_from_json(text))
+        return df.withColumn(out_col, snippet_from_json(text))
+    staged = df.select("*", F.coalesce(text.rlike(_OTHER_CASE_KEY_RE), F.lit(False)).alias("_other_case"),
+                       F.from_json(text, _FAST_SCHEMA).alias("_parsed"))
+    snippet = F.when(~F.col("_other_case"), _fast_snippet(F.col("_parsed"))).otherwise(snippet_from_json(text))
+    return staged.withColumn(out_col, snippet).drop("_other_case", "_parsed")
 
 
 def is_complete_json(text: Column) -> Column:

@@ -17,7 +17,7 @@ from linkharvest.functions.records import (
     flatten_record,
     is_complete_json,
     json_object,
-    snippet_column,
+    with_snippet,
 )
 
 KEY = "video_id"
@@ -44,8 +44,8 @@ def to_records(decided: DataFrame) -> DataFrame:
                 ci_get(F.col("m"), "id").alias("id"),
                 ci_get(F.col("m"), "snippet").alias("snippet_text"))
     )
-    found = items.select(
-        "requested_id", "kind", "etag", "id", "retrieved_at", snippet_column(F.col("snippet_text")).alias("snippet"),
+    found = with_snippet(items, "snippet_text").select(
+        "requested_id", "kind", "etag", "id", "retrieved_at", "snippet",
         F.lit(None).cast("string").alias("description"))
     tomb = d.where(F.col("outcome") == "unavailable").select(
         F.col(KEY).alias("requested_id"),

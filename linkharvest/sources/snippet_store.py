@@ -24,7 +24,7 @@ from linkharvest.functions.records import (
     is_complete_json,
     json_object,
     parse_retrieved,
-    snippet_column,
+    with_snippet,
 )
 
 # Text formats of timestamps in stored lines; reading accepts 0 to 6 fraction digits.
@@ -92,10 +92,10 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         ci_get(F.col("_m"), "etag").alias("etag"),
         ci_get(F.col("_m"), "id").alias("id"),
         parse_retrieved(ci_get(F.col("_m"), "retrieved_at")).alias("retrieved_at"),
-        snippet_column(ci_get(F.col("_m"), "snippet")).alias("snippet"),
+        ci_get(F.col("_m"), "snippet").alias("_snippet_text"),
         ci_get(F.col("_m"), "description").alias("description"),
     ).drop("_m")
-    return parsed
+    return with_snippet(parsed, "_snippet_text").drop("_snippet_text")
 
 
 def load_lines(lines: DataFrame, keep=("target", "creation_date", "file_name", "line_no")) -> tuple[DataFrame, DataFrame]:

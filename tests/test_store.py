@@ -117,3 +117,16 @@ def test_large_batch_is_split(spark, scratch):
     assert len(r["files"]) == 3 and r["n_rows"] == 5
     assert snippet_store.read_store(spark, root).count() == 5
     assert snippet_store.known_ids(spark, root).count() == 5
+
+
+def test_keys_in_other_case_at_any_level(spark):
+    # made-up line with declared keys spelled in other cases, nested too
+    line = json.dumps({"id": "FFFFFFFFFFF", "snippet": {
+        "Title": "x", "titles": "not a field", "THUMBNAILS": {"High": {"URL": "u", "Width": "480"}},
+        "Localized": {"TITLE": "lt"}, "TAGS": ["a"], "publishedat": "2020-01-02T03:04:05Z"}})
+    rows = [("primary", "2024-05-01", "f-1.json.bz2", 1, line)]
+    df = spark.createDataFrame(rows, "target string, creation_date string, file_name string, line_no int, line string")
+    r = stored.load(df).collect()[0]
+    assert (r.snippet_title, r.snippet_thumbnails_high_url, r.snippet_thumbnails_high_width) == ("x", "u", 480)
+    assert r.snippet_localized_title == "lt" and json.loads(r.snippet_tags) == ["a"]
+    assert str(r.snippet_published_at) == "2020-01-02 03:04:05"
