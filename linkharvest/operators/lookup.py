@@ -67,9 +67,12 @@ DECIDED_SCHEMA = T.StructType([
 OUTCOME_COLUMNS = (KEY, "outcome", "reason", "attempts", "wait_seconds", "switches")
 
 
-def classify_200(body) -> F.Column:
-    """Outcome of a 200 answer from its body: found, unavailable or failed."""
-    members = json_object(body)
+def classify_200(body, members=None) -> F.Column:
+    """Outcome of a 200 answer from its body: found, unavailable or failed.
+
+    ``members`` may pass the body already parsed with ``json_object``.
+    """
+    members = json_object(body) if members is None else members
     items = F.try_element_at(members, F.lit("items"))
     n_items = F.json_array_length(items)
     # An object that parsed and ends where it should; a body cut short does not parse.
@@ -95,6 +98,8 @@ def replay(replies: DataFrame, policy: RetryPolicy = PRIMARY_POLICY) -> DataFram
     # per-key window with one row per attempt.
     r = replies.groupBy(KEY, "attempt").agg(
         F.max(F.struct("status", "error", "body", "answered_at")).alias("_a")).select(KEY, "attempt", "_a.*")
+    # Parse each 200 body once, in its own projection.
+    r = r.withColumn("_members", F.when(F.col("status") == 200, json_object(F.col("body"))))
     by_key = Window.partitionBy(KEY).orderBy("attempt")
     status, error = F.col("status"), F.col("error")
     is503 = F.coalesce(status == 503, F.lit(False))
@@ -119,7 +124,8 @@ def replay(replies: DataFrame, policy: RetryPolicy = PRIMARY_POLICY) -> DataFram
         .when(is_socket, F.lit("socket_error"))
         .otherwise(F.lit("http_error"))
     )
-    outcome = F.when(F.coalesce(status == 200, F.lit(False)), classify_200(F.col("body"))).otherwise(F.lit("failed"))
+    outcome = F.when(F.coalesce(status == 200, F.lit(False)), classify_200(F.col("body"), F.col("_members"))) \
+        .otherwise(F.lit("failed"))
     r = (
         r.withColumn("_decisive", decisive)
         .withColumn("_decided_at", F.min(F.when(F.col("_decisive"), F.col("attempt"))).over(Window.partitionBy(KEY)))

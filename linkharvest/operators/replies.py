@@ -30,8 +30,8 @@ def to_records(decided: DataFrame) -> DataFrame:
     Only ``found`` and ``unavailable`` answers give rows; ``retrieved_at`` is the
     answer time truncated to milliseconds.
     """
-    d = decided.where(F.col("outcome").isin("found", "unavailable"))
-    env = json_object(F.col("body"))
+    d = decided.where(F.col("outcome").isin("found", "unavailable")).withColumn("_env", json_object(F.col("body")))
+    env = F.col("_env")
     retrieved = F.date_trunc("millisecond", F.col("answered_at"))
     items = (
         d.where(F.col("outcome") == "found")

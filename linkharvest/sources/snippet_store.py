@@ -21,7 +21,6 @@ from linkharvest.functions.records import (
     STORED_SCHEMA,
     ci_get,
     flatten_record,
-    is_complete_json,
     json_object,
     parse_retrieved,
     with_snippet,
@@ -83,10 +82,14 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     drop their line.
     """
     line = F.col(line_col)
-    m = json_object(line)
-    id_type = F.schema_of_variant(F.try_variant_get(F.try_parse_json(line), "$.id", "variant"))
-    ok = F.coalesce(m.isNotNull() & is_complete_json(line) & (id_type == "STRING"), F.lit(False))
-    parsed = lines.withColumn("_m", m).withColumn("ok", ok).select(
+    # Each parse happens once, in its own projection: members as text, and a
+    # variant that tells whether the line is complete and its id is a string.
+    staged = lines.select("*", json_object(line).alias("_m"), F.try_parse_json(line).alias("_v"))
+    t = F.trim(line)
+    id_type = F.schema_of_variant(F.try_variant_get(F.col("_v"), "$.id", "variant"))
+    ok = F.coalesce(F.col("_m").isNotNull() & F.col("_v").isNotNull() & (F.substring(t, -1, 1) == "}")
+                    & (id_type == "STRING"), F.lit(False))
+    parsed = staged.withColumn("ok", ok).drop("_v").select(
         "*",
         ci_get(F.col("_m"), "kind").alias("kind"),
         ci_get(F.col("_m"), "etag").alias("etag"),
