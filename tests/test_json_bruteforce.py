@@ -231,3 +231,65 @@ def test_load_stored_snippets(spark, base, line_rows):
         tombs = sum(1 for d in docs if d is not None and not isinstance(ci(d, "snippet"), dict))
         assert (m.n_lines, m.n_records, m.n_tombstones) == (len(lines), recs, tombs)
         assert m.n_keys == int(f.rsplit("-", 1)[1].split(".")[0])
+
+
+DECLARED_TOP = {"kind", "etag", "id", "retrieved_at", "snippet"}
+DECLARED_SNIPPET = {"publishedAt", "title", "description", "channelId", "channelTitle", "categoryId", "tags",
+                    "liveBroadcastContent", "defaultLanguage", "defaultAudioLanguage", "localized", "thumbnails"}
+
+
+def test_stored_field_drift(spark, base, line_rows):
+    lines, files = Counter(), {}
+    for r in line_rows:
+        try:
+            doc = json.loads(r["line"])
+        except ValueError:
+            continue
+        if not isinstance(doc, dict):
+            continue
+        fields = {k for k in doc if k not in DECLARED_TOP}
+        if isinstance(doc.get("snippet"), dict):
+            fields |= {"snippet." + k for k in doc["snippet"] if k not in DECLARED_SNIPPET}
+        for f in fields:
+            lines[(r["target"], f)] += 1
+            files.setdefault((r["target"], f), set()).add(r["file_name"])
+    got = {(r.target, r.field): (r.n_lines, r.n_files) for r in stored.stored_field_drift(spark, base).collect()}
+    assert got == {k: (n, len(files[k])) for k, n in lines.items()}
+
+
+def test_lookup_run_summary(spark, base, reply_rows):
+    from linkharvest.operators import frontier
+    from linkharvest.plans.primary import frontier_incremental
+
+    keys = {r.video_id for r in frontier.lookup_keys(frontier_incremental(spark, base)).collect()}
+    decided = replay(reply_rows)
+    outcome = Counter()
+    n_rows = switches = waits = 0
+    for k in keys:
+        d = decided.get(k)
+        if k not in decided:
+            outcome["unavailable"] += 1
+            n_rows += 1
+            continue
+        attempts = [a for a in reply_rows if a["video_id"] == k]
+        seen = {}
+        for a in sorted(attempts, key=lambda a: a["attempt"]):
+            seen.setdefault(a["attempt"], a)
+        last = d[1]["attempt"] if d else max(seen)
+        walked = [a for n, a in sorted(seen.items()) if n <= last]
+        switches += sum(1 for a in walked if a["status"] == 403)
+        waits += sum(30 for a in walked if a["status"] == 503 and not (d and a is d[1] and d[0] == "failed"))
+        waits += sum(60 for a in walked if a["status"] is None and a["error"] == "ECONNRESET"
+                     and not (d and a is d[1] and d[0] == "failed"))
+        if d is None:
+            outcome["unanswered"] += 1
+        else:
+            outcome[d[0]] += 1
+            if d[0] == "found":
+                n_rows += len(json.loads(d[1]["body"])["items"])
+            elif d[0] == "unavailable":
+                n_rows += 1
+    got = service.lookup_run_summary(spark, base).collect()[0]
+    assert (got.n_total, got.n_found, got.n_unavailable, got.n_failed, got.n_unanswered) == (
+        len(keys), outcome["found"], outcome["unavailable"], outcome["failed"], outcome["unanswered"])
+    assert (got.n_rows, got.n_switches, got.wait_seconds) == (n_rows, switches, waits)
