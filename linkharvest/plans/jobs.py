@@ -25,7 +25,7 @@ import datetime as dt
 import logging
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linkharvest.operators import frontier, harvest, lookup, replies
@@ -101,15 +101,18 @@ def collect(spark: SparkSession, frontier_df: DataFrame, service, policy: lookup
         "status", "body",
         F.coalesce("answered_at", F.lit(started)).alias("answered_at"),
     )
-    decided.write.mode("errorifexists").parquet(f"{staging}/answers")
-    settings.step("looked_up")
-    staged = spark.read.parquet(f"{staging}/answers")
-    s = staged.agg(
+    # Run metrics are observed while the answers are staged: no extra pass.
+    metrics = Observation("lookup_metrics")
+    decided.observe(
+        metrics,
         F.count(F.lit(1)).alias("n_keys"),
         F.sum((F.col("outcome") == "failed").cast("long")).alias("n_failed"),
         F.sum((F.col("outcome") == "unanswered").cast("long")).alias("n_unanswered"),
         F.sum("switches").alias("switches"),
-    ).collect()[0]
+    ).write.mode("errorifexists").parquet(f"{staging}/answers")
+    settings.step("looked_up")
+    staged = spark.read.parquet(f"{staging}/answers")
+    s = metrics.get
     n_keys = int(s["n_keys"])
     for i in range(settings.log_every, n_keys + 1, settings.log_every):
         log.info("run %s: looked up %d of %d keys", run_id, i, n_keys)

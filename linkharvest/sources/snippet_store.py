@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -129,10 +129,12 @@ def append_batch(spark: SparkSession, records: DataFrame, root: str, run_date: s
     run_id = run_id or new_run_id()
     staged = f"{root.rstrip('/')}/_staging/{run_id}/batch"
     rows = records.select(*[F.col(f.name).cast(f.dataType) for f in RECORD_SCHEMA.fields])
-    # Build the records once, in parallel; only the final file is written by one task.
-    rows.write.mode("errorifexists").parquet(f"{staged}-records")
+    # Build the records once, in parallel, counting them on the way; only the
+    # final file is written by one task.
+    counted = Observation("batch_rows")
+    rows.observe(counted, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(f"{staged}-records")
     rows = spark.read.parquet(f"{staged}-records")
-    n_rows = rows.count()
+    n_rows = int(counted.get["n"])
     files = max(1, -(-n_rows // rows_per_file))
     published = []
     if n_rows:
