@@ -131,3 +131,21 @@ SELECT tag, CAST(count(DISTINCT id) AS BIGINT) AS n_videos FROM (
   FROM (SELECT id, unnest(snippet.tags) AS t FROM {_CUR} c WHERE snippet.tags IS NOT NULL) x) y
 WHERE tag IS NOT NULL GROUP BY tag
 """
+
+_THUMB_COLS = ", ".join(
+    f"snippet.thumbnails.{sz}.{x} AS snippet_thumbnails_{sz}_{x}"
+    for sz in ("default", "medium", "high", "standard", "maxres") for x in ("url", "width", "height"))
+
+CURRENT_SNIPPET_PER_VIDEO_SQL = f"""
+SELECT id, source, kind, etag, retrieved_at, creation_date,
+  snippet.publishedAt AS snippet_published_at, snippet.title AS snippet_title,
+  snippet.description AS snippet_description, snippet.channelId AS snippet_channel_id,
+  snippet.channelTitle AS snippet_channel_title, snippet.categoryId AS snippet_category_id,
+  CAST(to_json(snippet.tags) AS VARCHAR) AS snippet_tags,
+  snippet.liveBroadcastContent AS snippet_live_broadcast_content,
+  snippet.defaultLanguage AS snippet_default_language, snippet.defaultAudioLanguage AS snippet_default_audio_language,
+  snippet.localized.title AS snippet_localized_title, snippet.localized.description AS snippet_localized_description,
+  {_THUMB_COLS},
+  snippet IS NOT NULL AS available
+FROM {_CUR} c
+"""

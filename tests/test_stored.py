@@ -9,6 +9,7 @@ CASES = [
     (s.channel_video_counts, s.CHANNEL_VIDEO_COUNTS_SQL),
     (s.tombstone_rate_by_day, s.TOMBSTONE_RATE_BY_DAY_SQL),
     (s.tag_counts, s.TAG_COUNTS_SQL),
+    (s.current_snippet_per_video, s.CURRENT_SNIPPET_PER_VIDEO_SQL),
 ]
 
 
