@@ -130,3 +130,19 @@ def test_keys_in_other_case_at_any_level(spark):
     assert (r.snippet_title, r.snippet_thumbnails_high_url, r.snippet_thumbnails_high_width) == ("x", "u", 480)
     assert r.snippet_localized_title == "lt" and json.loads(r.snippet_tags) == ["a"]
     assert str(r.snippet_published_at) == "2020-01-02 03:04:05"
+
+
+def test_reregistering_a_changed_schema_keeps_files(spark, scratch):
+    root = os.path.join(scratch, f"store-{uuid.uuid4().hex[:8]}")
+    good, _ = snippet_store.load_lines(lines_df(spark))
+    snippet_store.append_batch(spark, good.drop("target", "creation_date", "file_name", "line_no"), root,
+                               "2024-05-02", 8)
+    files = sorted(snippet_store.data_files(spark, root))
+    name = f"snippets_{uuid.uuid4().hex[:8]}"
+    # an older registration with another declared schema
+    spark.sql(f"CREATE TABLE {name} (id string, creation_date string) USING json "
+              f"PARTITIONED BY (creation_date) LOCATION '{root}'")
+    snippet_store.register_table(spark, name, root)
+    assert "snippet" in spark.table(name).columns
+    assert sorted(snippet_store.data_files(spark, root)) == files
+    assert spark.table(name).count() == 5
