@@ -30,9 +30,9 @@ def distinct_keys(stream: DataFrame) -> DataFrame:
 
 def top_mentioned(stream: DataFrame, min_share: float = 0.01) -> DataFrame:
     """Keys holding at least ``min_share`` of the distinct (tweet, key) mentions."""
-    pairs = stream.select("tweet_id", KEY).distinct()
-    per_key = pairs.groupBy(KEY).agg(F.count(F.lit(1)).alias("n"))
-    total = pairs.agg(F.count(F.lit(1))).scalar()
+    per_key = stream.select("tweet_id", KEY).distinct().groupBy(KEY).agg(F.count(F.lit(1)).alias("n"))
+    # The total is summed from the per-key counts, so the pairs are shuffled once.
+    total = per_key.agg(F.sum("n")).scalar()
     return per_key.select(KEY, (F.col("n") / total).alias("approx_share")).where(
         F.col("approx_share") >= min_share)
 
