@@ -67,19 +67,24 @@ DECIDED_SCHEMA = T.StructType([
 OUTCOME_COLUMNS = (KEY, "outcome", "reason", "attempts", "wait_seconds", "switches")
 
 
+def item_count(members) -> F.Column:
+    """Number of items in a parsed answer; a missing or JSON-null list counts 0,
+    anything that is not a list gives NULL."""
+    items = F.try_element_at(members, F.lit("items"))
+    return F.when(items.isNull(), F.lit(0)).otherwise(F.json_array_length(items))
+
+
 def classify_200(body, members=None) -> F.Column:
     """Outcome of a 200 answer from its body: found, unavailable or failed.
 
     ``members`` may pass the body already parsed with ``json_object``.
     """
     members = json_object(body) if members is None else members
-    items = F.try_element_at(members, F.lit("items"))
-    n_items = F.json_array_length(items)
+    n_items = item_count(members)
     # An object that parsed and ends where it should; a body cut short does not parse.
     is_object = members.isNotNull() & (F.substring(F.rtrim(body), -1, 1) == "}")
     return (
         F.when(~F.coalesce(is_object, F.lit(False)), F.lit("failed"))
-        .when(items.isNull(), F.lit("unavailable"))
         .when(n_items.isNull(), F.lit("failed"))
         .when(n_items > 0, F.lit("found"))
         .otherwise(F.lit("unavailable"))

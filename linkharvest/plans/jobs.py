@@ -43,6 +43,15 @@ def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
 
+def run_day(clock=utc_now) -> str:
+    """The partition day of a run: the UTC date read once from ``clock``.
+
+    Records keep their own retrieval times; a run that crosses midnight still
+    writes one partition.
+    """
+    return clock().astimezone(dt.timezone.utc).strftime("%Y-%m-%d")
+
+
 @dataclass
 class RecordedService:
     """Answers taken from a table of recorded service answers (one row per attempt)."""

@@ -262,6 +262,11 @@ def register_table(spark: SparkSession, name: str, root: str) -> None:
         if [(f.name, f.dataType) for f in current.fields] != [(f.name, f.dataType) for f in want.fields]:
             spark.sql(f"DROP TABLE {name}")
     spark.sql(table_ddl(name, root))
+    recover_partitions(spark, name)
+
+
+def recover_partitions(spark: SparkSession, name: str) -> None:
+    """Makes every ``creation_date=`` folder of the table visible to SQL."""
     spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
 

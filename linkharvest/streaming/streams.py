@@ -12,7 +12,6 @@ table, not in an ever-growing state store.
 
 from __future__ import annotations
 
-import datetime as dt
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -161,7 +160,7 @@ def collect_primary(spark: SparkSession, links_path: str, related_path: str | No
         looked = read_sink(spark, ledger, LEDGER_SCHEMA).select(KEY)
         todo = frontier.exclude_known(keys, known, pin_col=None)
         todo = todo.join(looked, KEY, "left_anti").withColumn("twitter_search", F.lit(0))
-        day = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%d")
+        day = jobs.run_day(settings.clock)
         batch_settings = jobs.RunSettings(settings.store_root, settings.table, day, settings.credentials,
                                           settings.clock, settings.on_step, settings.log_every)
         rows = jobs.collect(spark, todo, service, lookup.PRIMARY_POLICY, batch_settings)
