@@ -9,7 +9,8 @@ Each run:
    the rejected credentials reach the size of the credential pool;
 4. turns the answers into records and tombstones and publishes them as one new
    file under ``creation_date=<run day>`` by a single rename;
-5. registers the table over the stored folder and recovers its partitions.
+5. registers the table over the stored folder and recovers its partitions,
+   and removes the staging folder it made.
 
 Known keys are read from the stored folder itself (through its key index, see
 ``snippet_store.known_ids``), not from the catalog, so a stop between dropping
@@ -139,6 +140,8 @@ def collect(spark: SparkSession, frontier_df: DataFrame, service, policy: lookup
     settings.step("registering")
     snippet_store.register_table(spark, settings.table, root)
     log.info("run %s: published %d rows in %s", run_id, result["n_rows"], result["files"])
+    # The staging folder was made by this run; once published it is no longer needed.
+    snippet_store.remove_own_folder(spark, staging)
     return snippet_store.published_rows(spark, root, settings.run_date, result["files"])
 
 

@@ -41,6 +41,8 @@ def test_live_fetch_run_publishes_both_jobs(spark, sf, scratch):
     assert not (p & c)
     log = open(cfg["log_path"]).read()
     assert "published" in log and not any(k in log for k in CREDS)
+    staging = os.path.join(cfg["primary_root"], "_staging")
+    assert not os.path.exists(staging) or os.listdir(staging) == []
     assert rows.where(" OR ".join(f"etag = '{k}' OR id = '{k}'" for k in CREDS)).count() == 0
     # a second run right after finds nothing new to look up
     path2, cfg2 = _config(scratch, complementary=False)
