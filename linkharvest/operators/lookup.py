@@ -162,10 +162,6 @@ def outcomes(decided: DataFrame) -> DataFrame:
     return decided.select(*OUTCOME_COLUMNS)
 
 
-class CredentialsExhausted(RuntimeError):
-    """Every credential of the pool was rejected."""
-
-
 def _decide_200(body: str | None):
     import json
 
@@ -187,7 +183,8 @@ def run_policy(key: str, fetcher, credentials: list, state: dict, policy: RetryP
     """Looks one key up with ``fetcher(key, credential) -> (status, error, body)``.
 
     ``state['credential']`` is the index of the credential in use; it moves on
-    at every 403 and never wraps. Returns one decided-answer tuple.
+    at every 403 and never wraps; once it passes the last credential the key
+    fails with reason ``credentials_exhausted``. Returns one decided-answer tuple.
     """
     import datetime as dt
 
@@ -195,7 +192,9 @@ def run_policy(key: str, fetcher, credentials: list, state: dict, policy: RetryP
     attempts = waits = switches = n503 = nreset = 0
     while True:
         if state["credential"] >= len(credentials):
-            raise CredentialsExhausted(f"all {len(credentials)} credentials were rejected")
+            # Every credential was rejected: this key (and any later key of the task)
+            # fails, so the run fails without publishing.
+            return (key, "failed", "credentials_exhausted", attempts, waits, switches, None, None, now())
         status, error, body = fetcher(key, credentials[state["credential"]])
         answered = now()
         attempts += 1

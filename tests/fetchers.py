@@ -10,3 +10,9 @@ def parity_fetcher():
         items = [{"kind": "youtube#video", "etag": "e", "id": key, "snippet": {"title": key}}] if found else []
         return 200, None, json.dumps({"kind": "youtube#videoListResponse", "etag": "x", "items": items})
     return fetch
+
+
+def rejecting_fetcher():
+    def fetch(key, credential):
+        return 403, None, '{"error": {"code": 403, "message": "quotaExceeded"}}'
+    return fetch

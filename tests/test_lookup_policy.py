@@ -5,8 +5,6 @@ Credentials and answers here are made up for the tests.
 
 import json
 
-import pytest
-
 from linkharvest.operators import lookup
 
 FOUND = json.dumps({"kind": "k", "etag": "e", "items": [{"id": "x"}]})
@@ -61,8 +59,12 @@ def test_failover_moves_to_next_credential_without_waiting():
 
 
 def test_exhausted_pool_fails():
-    with pytest.raises(lookup.CredentialsExhausted):
-        lookup.run_policy("k", scripted([(403, None, None)] * 3), ["a", "b"], {"credential": 0}, policy([]))
+    state = {"credential": 0}
+    r = lookup.run_policy("k", scripted([(403, None, None)] * 3), ["a", "b"], state, policy([]))
+    assert r[1:3] == ("failed", "credentials_exhausted") and r[5] == 2
+    # later keys of the same task fail at once
+    r = lookup.run_policy("k2", scripted([]), ["a", "b"], state, policy([]))
+    assert r[1:3] == ("failed", "credentials_exhausted") and r[3] == 0
 
 
 def test_other_status_and_bad_body_fail():

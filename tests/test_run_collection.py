@@ -61,3 +61,16 @@ def test_failed_primary_job_ends_with_failure_status(spark, sf, scratch):
     assert "primary job failed" in log and "complementary job published" not in log
     assert not any(k in log for k in CREDS)
     assert snippet_store.read_store(spark, cfg["primary_root"]) is None
+
+
+def test_rejected_credentials_fail_the_run(spark, sf, scratch):
+    from tests.fetchers import rejecting_fetcher
+
+    path, cfg = _config(scratch)
+    config = jobs.CollectionConfig.load(spark, path)
+    t = Tables(spark, sf)
+    ok, rows = jobs.run_collection(spark, config, t["validated_url"], t.optional("youtube_related_video"),
+                                   t.tweets(), lambda job: jobs.FetcherService(rejecting_fetcher, 2))
+    assert not ok and rows is None
+    assert snippet_store.read_store(spark, cfg["primary_root"]) is None
+    assert "primary job failed" in open(cfg["log_path"]).read()
