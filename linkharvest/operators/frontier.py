@@ -104,20 +104,23 @@ def null_aware(links: DataFrame, related: DataFrame | None, collected: DataFrame
 
     With no stored table this is the first-run frontier. The two facts the
     semantics hinge on (any NULL id, any row at all) are one global aggregate,
-    evaluated as scalar subqueries, so the known keys are never broadcast whole.
+    evaluated once as a scalar subquery, so the known keys are never broadcast whole.
     """
     first = first_run(links, related)
     if collected is None:
         return first
-    stats = collected.agg(
+    stats = collected.agg(F.struct(
         F.max(F.col("id").isNull().cast("int")).alias("has_null"),
         F.count(F.lit(1)).alias("n_rows"),
-    )
-    has_null = F.coalesce(stats.select("has_null").scalar(), F.lit(0)) == 1
-    is_empty = stats.select("n_rows").scalar() == 0
-    kept = exclude_known(first, known_ids(collected)).where(~has_null)
-    null_row = first.where(F.col(KEY).isNull() & is_empty)
-    return kept.unionByName(null_row)
+    )).scalar()
+    has_null = F.coalesce(stats.getField("has_null"), F.lit(0)) == 1
+    is_empty = stats.getField("n_rows") == 0
+    # One pass over the frontier: mark keys that are stored, then keep unstored
+    # keys unless a stored id is NULL, and the NULL key only when nothing is stored.
+    stored = known_ids(collected).select(F.col(KEY).alias("_stored")).distinct()
+    marked = first.join(stored, F.col(KEY) == F.col("_stored"), "left")
+    keep = (F.col(KEY).isNotNull() & F.col("_stored").isNull() & ~has_null) | (F.col(KEY).isNull() & is_empty)
+    return marked.where(keep).drop("_stored")
 
 
 def count_keys(frontier: DataFrame) -> DataFrame:

@@ -18,3 +18,25 @@ CASES = [
 def test_matches_sql(spark, request, which, query, sql):
     base = request.getfixturevalue(which)
     assert_same_bag(query(spark, base), duck(base), sql)
+
+
+def test_null_aware_truth_table(spark):
+    from linkharvest.operators import frontier
+
+    w = "https://www.youtube.com/watch"
+    # made-up links giving the keys a, b and NULL
+    links = spark.createDataFrame([(f"{w}?v=a",), (f"{w}?v=b",), (f"{w}?x=1",)], "validated_url string")
+
+    def stored(ids):
+        return spark.createDataFrame([(i,) for i in ids], "id string")
+
+    def keys(df):
+        return sorted((r.video_id for r in df.collect()), key=lambda k: (k is None, k or ""))
+
+    assert keys(frontier.null_aware(links, None, stored(["a"]))) == ["b"]
+    assert keys(frontier.null_aware(links, None, stored(["a", None]))) == []
+    assert keys(frontier.null_aware(links, None, stored([]))) == ["a", "b", None]
+    assert keys(frontier.null_aware(links, None, None)) == ["a", "b", None]
+    # the default frontier ignores NULL stored ids and drops the NULL key
+    assert keys(frontier.incremental(links, None, stored(["a", None]))) == ["b"]
+    assert keys(frontier.incremental(links, None, stored([]))) == ["a", "b"]
