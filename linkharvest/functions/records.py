@@ -82,7 +82,6 @@ def flat_snippet_names() -> list[str]:
 
 
 FLAT_SNIPPET_COLUMNS = flat_snippet_names()
-FLAT_RECORD_COLUMNS = ["kind", "etag", "id", "retrieved_at", "has_snippet"] + FLAT_SNIPPET_COLUMNS
 
 
 def flatten_snippet(snippet: Column) -> list[Column]:

@@ -21,7 +21,6 @@ from linkharvest.functions.records import (
 )
 
 KEY = "video_id"
-RECORD_FIELDS = ("kind", "etag", "id", "retrieved_at", "snippet", "description")
 
 
 def to_records(decided: DataFrame) -> DataFrame:
