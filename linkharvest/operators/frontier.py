@@ -87,7 +87,9 @@ def exclude_known(frontier: DataFrame, known: DataFrame | None, pin_col: str | N
     if known is None:
         return kept
     f = kept.alias("f")
-    k = known.select(F.col(KEY).alias("known_id"))
+    # Stored copies of one key collapse map-side before the join's shuffle, so a
+    # key stored many times cannot pile up in one join partition.
+    k = known.select(F.col(KEY).alias("known_id")).distinct()
     cond = F.col(f"f.{KEY}") == k["known_id"]
     if pin_col is not None:
         cond = cond & (F.col(f"f.{pin_col}") >= 0)
