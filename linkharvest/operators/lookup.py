@@ -243,6 +243,13 @@ def fetch(keys: DataFrame, fetcher_factory, credentials: list, policy: RetryPoli
     creds = list(credentials)
 
     def run(batches):
+        from pyspark import TaskContext
+
+        # Tasks start at different credentials, spreading the load over the pool;
+        # within a task the order never wraps.
+        ctx = TaskContext.get()
+        shift = ctx.partitionId() % len(creds) if ctx is not None and creds else 0
+        task_creds = creds[shift:] + creds[:shift]
         state = {"credential": 0, "rebuild": True}
         client = {}
 
@@ -259,12 +266,12 @@ def fetch(keys: DataFrame, fetcher_factory, credentials: list, policy: RetryPoli
         for pdf in batches:
             rows = []
             for key in pdf[KEY]:
-                rows.append(run_policy(key, call, creds, state, policy))
+                rows.append(run_policy(key, call, task_creds, state, policy))
                 done += 1
                 if done % log_every == 0:
                     # progress only: counts and the credential's position, never its value
                     task_log.info("looked up %d keys in this task; credential %d of %d in use",
-                                  done, state["credential"] + 1, len(creds))
+                                  done, state["credential"] + 1, len(task_creds))
             yield pd.DataFrame(rows, columns=names)
 
     from linkharvest.sources.scratch import ship_library

@@ -16,3 +16,11 @@ def rejecting_fetcher():
     def fetch(key, credential):
         return 403, None, '{"error": {"code": 403, "message": "quotaExceeded"}}'
     return fetch
+
+
+def credential_echo_fetcher():
+    """Answers every key with one item whose etag names the credential used (made up for the tests)."""
+    def fetch(key, credential):
+        item = {"kind": "youtube#video", "etag": credential, "id": key, "snippet": {"title": key}}
+        return 200, None, json.dumps({"kind": "youtube#videoListResponse", "etag": "x", "items": [item]})
+    return fetch

@@ -106,3 +106,13 @@ def test_fetch_in_tasks_matches_policy(spark):
     got = {r.video_id: r.outcome for r in lookup.fetch(keys, parity_fetcher, ["c"], partitions=4).collect()}
     assert len(got) == 51
     assert all(v == ("found" if int(k[1:]) % 2 else "unavailable") for k, v in got.items() if k != "short")
+
+
+def test_tasks_start_on_different_credentials(spark):
+    from tests.fetchers import credential_echo_fetcher
+
+    keys = spark.createDataFrame([(f"v{i:010d}",) for i in range(40)], "video_id string")
+    # made-up credential names for the test
+    got = lookup.fetch(keys, credential_echo_fetcher, ["c0", "c1", "c2", "c3"], partitions=4).collect()
+    used = {json.loads(r.body)["items"][0]["etag"] for r in got}
+    assert len(used) > 1 and all(r.outcome == "found" for r in got)
