@@ -76,11 +76,14 @@ def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
                                               "size")
 
 
-def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85, tol: float = 1e-10) -> DataFrame:
+def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85, rel_error: float = 1e-3) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread over all nodes.
 
-    Power iteration until the largest change of any score is below ``tol``
-    times the uniform score, well inside a 0.1% relative error.
+    Power iteration until every score is within ``rel_error`` of the exact
+    solution: the remaining error is at most d/(1-d) times the L1 change of the
+    last step, and every score is at least (1-d)/N, so iterating until the L1
+    change is below (1-d)^2/d * rel_error/N (with a safety factor) suffices at
+    any graph size.
     """
     e = edges.select(F.col("from_video").alias("src"), F.col("to_video").alias("dst")).where(
         F.col("src") != F.col("dst")).distinct()
@@ -94,6 +97,7 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85, tol:
     w = _cut(spark, e.join(out, "src").select("src", "dst", (F.lit(1.0) / F.col("deg")).alias("w")))
     has_out = out.select(F.col("src").alias("v"), F.lit(True).alias("o"))
     ranks = _cut(spark, nodes.withColumn("r", F.lit(1.0 / n)))
+    bound = 0.5 * (1 - damping) ** 2 / damping * rel_error / n
     while True:
         dangling = ranks.join(has_out, "v", "left").where(F.col("o").isNull()).agg(F.sum("r")).scalar()
         contrib = ranks.withColumnRenamed("v", "src").join(w, "src").groupBy(F.col("dst").alias("v")).agg(
@@ -102,8 +106,8 @@ def pagerank(spark: SparkSession, edges: DataFrame, damping: float = 0.85, tol:
             "v", (F.lit((1 - damping) / n) + F.lit(damping) * (F.coalesce("c", F.lit(0.0))
                                                               + F.coalesce(dangling, F.lit(0.0)) / F.lit(n))).alias("r"))
         new = _cut(spark, new)
-        delta = new.alias("a").join(ranks.alias("b"), "v").agg(F.max(F.abs(F.col("a.r") - F.col("b.r")))).collect()[0][0]
+        delta = new.alias("a").join(ranks.alias("b"), "v").agg(F.sum(F.abs(F.col("a.r") - F.col("b.r")))).collect()[0][0]
         ranks = new
-        if delta is None or delta < tol / n:
+        if delta is None or delta <= bound:
             break
     return ranks.select(F.col("v").alias("video_id"), F.col("r").alias("score"))
