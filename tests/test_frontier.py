@@ -40,3 +40,14 @@ def test_null_aware_truth_table(spark):
     # the default frontier ignores NULL stored ids and drops the NULL key
     assert keys(frontier.incremental(links, None, stored(["a", None]))) == ["b"]
     assert keys(frontier.incremental(links, None, stored([]))) == ["a", "b"]
+
+
+def test_counts_agree_with_their_frontiers(spark, sf):
+    from linkharvest.plans import complementary
+
+    f = primary.frontier_incremental(spark, sf)
+    total = sum(r.n_keys for r in primary.frontier_by_source(spark, sf).collect())
+    assert total == f.count()
+    assert primary.frontier_count(spark, sf).collect()[0].video_count == f.where("video_id IS NOT NULL").count()
+    h = complementary.harvest_frontier(spark, sf)
+    assert complementary.harvest_count(spark, sf).collect()[0].video_count == h.count()
