@@ -133,3 +133,13 @@ def test_streams_equal_batch(spark, request, which):
     assert_same_bag(streams.stream_harvest_frontier(spark, base), con, complementary.HARVEST_FRONTIER_SQL)
     assert_same_bag(streams.stream_mentions_per_hour(spark, base), con, a.STREAM_MENTIONS_PER_HOUR_SQL)
     assert_same_bag(streams.stream_first_sighting(spark, base), con, a.STREAM_FIRST_SIGHTING_SQL)
+
+
+def test_key_shapes_cover_both_frontiers(spark, sf):
+    from linkharvest.plans import complementary, primary
+
+    got = {r.frontier: 0 for r in a.key_shape_audit(spark, sf).collect()}
+    for r in a.key_shape_audit(spark, sf).collect():
+        got[r.frontier] += r.n_keys
+    assert got["primary"] == primary.frontier_incremental(spark, sf).where("video_id IS NOT NULL").count()
+    assert got["complementary"] == complementary.harvest_frontier(spark, sf).count()
