@@ -45,32 +45,41 @@ def crawl_depth(spark: SparkSession, edges: DataFrame, seeds: DataFrame, max_dep
     return reached.select("video_id", F.col("depth").cast("int"))
 
 
-def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
-    """Component of every node: the least node key in it, and the component size.
+def component_labels(spark: SparkSession, edges: DataFrame) -> DataFrame:
+    """(node, label) for every node of the undirected edges (a, b): the least node it is connected with.
 
-    Min-label propagation over undirected edges with pointer jumping: each round
-    a node takes the least label among itself and its neighbours, then the
-    label of its label, which roughly halves the remaining distance. Runs until
-    no label changes.
+    Alternating star contraction: nodes are hung below the least neighbour they
+    know, first their larger neighbours, then their smaller ones, until only
+    stars are left. Edges to a giant component's least node are spread over its
+    members, not gathered at one label, and the least neighbour is found with a
+    combinable minimum, so a giant component needs no large group.
     """
-    und = edges.select(F.col("from_video").alias("a"), F.col("to_video").alias("b")).unionByName(
-        edges.select(F.col("to_video").alias("a"), F.col("from_video").alias("b"))).where(
-        F.col("a").isNotNull() & F.col("b").isNotNull()).distinct()
-    und = _cut(spark, und)
-    labels = _cut(spark, und.select(F.col("a").alias("node")).distinct().withColumn("label", F.col("node")))
+    links = _cut(spark, edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+                 .where("a IS NOT NULL AND b IS NOT NULL").distinct())
+    alone = links.where("a = b").select(F.col("a").alias("node"), F.col("b").alias("label"))
+    links, before = links.where("a != b"), None
     while True:
-        via_edge = und.join(labels.withColumnRenamed("node", "b").withColumnRenamed("label", "lb"), "b").groupBy(
-            F.col("a").alias("node")).agg(F.min("lb").alias("m"))
-        step = labels.join(via_edge, "node", "left").select(
-            "node", F.least("label", F.coalesce("m", "label")).alias("label"))
-        jump = step.alias("s").join(step.alias("t"), F.col("s.label") == F.col("t.node"), "left").select(
-            F.col("s.node").alias("node"), F.least(F.col("s.label"), F.coalesce(F.col("t.label"), F.col("s.label")))
-            .alias("label"))
-        new = _cut(spark, jump)
-        changed = new.alias("n").join(labels.alias("o"), "node").where(F.col("n.label") != F.col("o.label")).limit(1)
-        labels = new
-        if changed.isEmpty():
+        both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        least = both.groupBy("a").agg(F.min("b").alias("m"))
+        links = both.join(least, "a").where("b > a").select(
+            F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct()
+        least = links.groupBy("a").agg(F.min("b").alias("m"))
+        links = _cut(spark, links.join(least, "a").select(F.explode(F.array(
+            F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
+            .select("e.*").where("a != b").distinct())
+        state = links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if state == before:
             break
+        before = state
+    roots = links.select(F.col("b").alias("node"), F.col("b").alias("label"))
+    return links.select(F.col("a").alias("node"), F.col("b").alias("label")).unionByName(roots).unionByName(
+        alone).groupBy("node").agg(F.min("label").alias("label"))
+
+
+def connected_components(spark: SparkSession, edges: DataFrame) -> DataFrame:
+    """Component of every node: the least node key in it, and the component size."""
+    labels = _cut(spark, component_labels(spark, edges.select(F.col("from_video").alias("a"),
+                                                              F.col("to_video").alias("b"))))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).cast("bigint").alias("size"))
     return labels.join(sizes, "label").select(F.col("node").alias("video_id"), F.col("label").alias("component"),
                                               "size")
