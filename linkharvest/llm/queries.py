@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkharvest.llm import repeats
+from linkharvest.llm import near_duplicates, repeats
 from linkharvest.sources.tables import read_table
 
 
@@ -17,3 +17,8 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words of each document under 50-word windows that an earlier document has, and a digest of the rest."""
     out = repeats.remove_repeats(read_table(spark, folder, "documents"))
     return out.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that each document belongs to, on 4-word shingles."""
+    return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), shingle=4, percent=80)

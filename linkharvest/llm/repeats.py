@@ -189,14 +189,15 @@ def remove_repeats(docs: DataFrame, window: int = 50, hot: int = 20_000) -> Data
     spark = docs.sparkSession
     ship_library(spark)
     texts = docs.select("doc_id", "text")
-    versions = texts.select("doc_id", F.xxhash64("text").alias("version"), F.sha2("text", 256).alias("digest"))
-    firsts = versions.groupBy("digest").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    copies = versions.join(firsts, "digest").where("doc_id > first").select("doc_id", F.lit(True).alias("copy"))
+    # two 64-bit hashes of the text, as one could collide in a large corpus
+    versions = texts.select("doc_id", F.xxhash64("text").alias("v"), F.xxhash64(F.lit(1), "text").alias("w"))
+    firsts = versions.groupBy("v", "w").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
+    copies = versions.join(firsts, ["v", "w"]).where("doc_id > first").select("doc_id", F.lit(True).alias("copy"))
     places = texts.withColumn("version", F.xxhash64("text")).mapInArrow(
         _anchors(window), "prefix long, doc_id long, version long, lo int, hi int")
     repeated = places.groupBy("prefix").agg(
         F.min("version").alias("a"), F.max("version").alias("b"), F.count(F.lit(1)).alias("n")).where("a < b").select(
-        "prefix", (F.col("n") > hot).alias("hot"))
+        "prefix", (F.col("n") > hot).alias("hot")).checkpoint()  # a side of its own lets Spark split hot prefixes
     by_doc = places.join(repeated, "prefix").groupBy("doc_id").agg(
         F.collect_list(F.struct("prefix", "lo", "hi", "hot")).alias("places")).join(copies, "doc_id", "left_anti")
     suffixes = texts.join(by_doc, "doc_id").mapInArrow(

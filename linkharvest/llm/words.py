@@ -25,7 +25,7 @@ _BYTE_LOWER[ord("A"):ord("Z") + 1] = _BYTE[ord("a"):ord("z") + 1]
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            budget: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
-    """Cuts record batches into runs of rows with about ``budget`` text bytes (one row at least)."""
+    """Cuts record batches into runs of rows with about ``budget`` text bytes; 1 to ``MAX_ROWS`` rows each."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -34,7 +34,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
         at = 0
         while at < batch.num_rows:
             before = ends[at - 1] if at else 0
-            to = max(at + 1, int(np.searchsorted(ends, before + budget, "right")))
+            to = min(at + MAX_ROWS, max(at + 1, int(np.searchsorted(ends, before + budget, "right"))))
             yield batch.slice(at, to - at)
             at = to
 
@@ -111,3 +111,36 @@ def runs(hashes: np.ndarray, length: int) -> np.ndarray:
         label = mix(label[:len(label) - step] * np.uint64(3) + label[step:] * np.uint64(0xD6E8FEB86659FD93) + np.uint64(step))
         have += step
     return label
+
+
+#: Shingle hashes have 52 bits, so that the row of a slice fits above them in one sortable integer.
+SHINGLE_BITS = 52
+MAX_ROWS = 1 << (64 - SHINGLE_BITS)
+
+
+def shingle_keys(texts: pa.Array, size: int) -> np.ndarray:
+    """The distinct ``size``-word shingles of each text, in ascending order of (row, hash).
+
+    A-Z count as lower case. A text with fewer words is one shingle; one without
+    words has none. A key is the row above ``SHINGLE_BITS`` bits of hash.
+    """
+    words = Words(texts, lower=True)
+    count = np.diff(words.bounds)
+    values, owners = [], []
+    full = runs(words.hashes, size)
+    if len(full):
+        owner = np.searchsorted(words.bounds, np.arange(len(full)), "right") - 1
+        whole = np.arange(len(full)) + size <= words.bounds[owner + 1]
+        values.append(full[whole])
+        owners.append(owner[whole])
+    for n in range(1, size):
+        short = np.flatnonzero(count == n)
+        if len(short):
+            values.append(mix(runs(words.hashes, n)[words.bounds[short]] + np.uint64(n)))
+            owners.append(short)
+    if not values:
+        return np.zeros(0, np.uint64)
+    keys = (np.concatenate(owners).astype(np.uint64) << np.uint64(SHINGLE_BITS)) | (
+        np.concatenate(values) >> np.uint64(64 - SHINGLE_BITS))
+    keys.sort()
+    return keys[np.r_[True, keys[1:] != keys[:-1]]]
