@@ -6,10 +6,12 @@ stay small enough to compare and store.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkharvest.llm import near_duplicates, repeats
+from linkharvest.llm import languages, near_duplicates, repeats, segmentations
 from linkharvest.sources.tables import read_table
 
 
@@ -22,3 +24,23 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that each document belongs to, on 4-word shingles."""
     return near_duplicates.near_duplicates(read_table(spark, folder, "documents"), shingle=4, percent=80)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each text, learned from three quarters of the documents; the rest are held out."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = languages.fit(docs.where(~held_out))
+    return languages.identify(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+
+
+def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Two distinct segmentations of each text, with digests of the pieces and of the text decoded from them.
+
+    The environment variable TOKENIZER_DIR names the folder of the piece model.
+    """
+    model = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    found = segmentations.sample_segmentations(read_table(spark, folder, "documents"), model)
+    return found.select("doc_id", "sample", F.size("ids").alias("n_pieces"), "log_prob", "log_inclusion",
+                        F.xxhash64("ids").alias("pieces_hash"),
+                        F.sha2(segmentations.decode(spark, "ids", model), 256).alias("decoded_sha256"))
