@@ -11,7 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkharvest.llm import languages, near_duplicates, repeats, segmentations
+from linkharvest.llm import (
+    hosts,
+    languages,
+    licenses,
+    mixing,
+    near_duplicates,
+    neighbours,
+    quality,
+    repeats,
+    segmentations,
+)
 from linkharvest.sources.tables import read_table
 
 
@@ -44,3 +54,49 @@ def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "sample", F.size("ids").alias("n_pieces"), "log_prob", "log_inclusion",
                         F.xxhash64("ids").alias("pieces_hash"),
                         F.sha2(segmentations.decode(spark, "ids", model), 256).alias("decoded_sha256"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of each document, learned from heuristics that vote on all of them."""
+    docs = read_table(spark, folder, "documents")
+    return quality.score(docs, quality.fit(docs))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = read_table(spark, folder, "embeddings")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+URL_RULES = [hosts.Rule("allow", "org", "/"), hosts.Rule("block", "example.org", "/es/"),
+             hosts.Rule("block", "example.org", "/en/1"), hosts.Rule("allow", "com", "/fr/"),
+             hosts.Rule("block", "com", "/de/")]
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Which pages to keep, by rules and by how good the labelled pages of their hosts are.
+
+    The number in a page's path names the document whose labels it has.
+    """
+    pages = read_table(spark, folder, "pages").select("page_id", "url")
+    doc_id = F.expr("try_cast(regexp_extract(url, '://[^/?#]*/[a-z]+/([0-9]+)', 1) AS bigint)")
+    labels = read_table(spark, folder, "labels").select(
+        "doc_id", ((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good"))
+    outcomes = pages.select("url", doc_id.alias("doc_id")).join(labels, "doc_id")
+    return hosts.judge(pages, outcomes, URL_RULES)
+
+
+#: Token shares of the mixture; values that are not listed share the rest as they are.
+MIXTURE = {"source": {"src0": 0.05}, "lang": {"en": 0.6, "de": 0.15, "fr": 0.15}, "topic": {"prose": 0.95}}
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The largest sample of documents with the token shares of MIXTURE."""
+    docs = read_table(spark, folder, "documents")
+    return mixing.mix(docs, MIXTURE).select(
+        "doc_id", "source", "lang", mixing.form_of().alias("topic"), mixing.token_count().alias("n_tokens"))
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """The licence that each document is, and the licence notices in its lines."""
+    return licenses.scan(read_table(spark, folder, "documents"))
