@@ -8,7 +8,9 @@ Because one shingle never gives two slots the same rank, slots are negatively
 correlated and estimates vary less than with independent minima.
 
 Documents that agree on all rows of a band are candidates. Candidates are
-filtered by a one-bit-per-slot sketch and confirmed on the full sets. To avoid
+filtered by two sketches and confirmed on the full sets: one bit of each slot
+estimates the similarity, and the parities of the shingles in 1,024 cells give a
+lower bound of the number of shingles that only one side has. To avoid
 all pairs of a large group, every bucket is first linked to its least document;
 after those links are merged, only pairs from parts that are still separate are
 compared. Union-find is done by distributed star contraction.
@@ -30,6 +32,7 @@ from linkharvest.sources.scratch import shared_dir, ship_library
 #: A prime number of slots makes every arithmetic progression a permutation of them.
 SLOTS = 257
 BANDS, ROWS = 42, 6
+CELLS = 1024
 _RANK = np.uint32(1 << 23)
 
 
@@ -55,6 +58,10 @@ def signatures(keys: np.ndarray, rows: int) -> np.ndarray:
     return out
 
 
+def _lists(values: np.ndarray, size: int) -> pa.Array:
+    return pa.FixedSizeListArray.from_arrays(pa.array(values), size).cast(pa.list_(pa.int64()))
+
+
 def _sign(size: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -67,16 +74,17 @@ def _sign(size: int):
             for row in range(ROWS):
                 bands = mix(bands * np.uint64(3) + values[:, row:BANDS * ROWS:ROWS] + np.arange(BANDS, dtype=np.uint64))
             bits = np.packbits((values[:, :256] & 1).astype(bool), axis=1).view(np.int64)
-            # two sums of mixed hashes name the set
             hashes = keys & np.uint64((1 << SHINGLE_BITS) - 1)
+            cells = (keys >> np.uint64(SHINGLE_BITS)) * np.uint64(CELLS) + hashes % np.uint64(CELLS)
+            odd = np.packbits((np.bincount(cells.astype(np.int64), minlength=n * CELLS) & 1).astype(bool)).view(np.int64)
+            # two sums of mixed hashes name the set
             sums = [np.r_[np.uint64(0), np.cumsum(mix(hashes + np.uint64(c)))] for c in (11, 1 << 60)]
             a, b = (mix(s[ends[1:]] - s[ends[:-1]]).view(np.int64) for s in sums)
             yield pa.record_batch([
                 part.column("doc_id"), pa.array(count), pa.array(a), pa.array(b),
-                pa.FixedSizeListArray.from_arrays(pa.array(bands.view(np.int64).reshape(-1)), BANDS).cast(
-                    pa.list_(pa.int64())),
+                _lists(bands.view(np.int64).reshape(-1), BANDS), _lists(odd, CELLS // 64),
                 *(pa.array(np.ascontiguousarray(bits[:, i])) for i in range(4))],
-                ["doc_id", "n_shingles", "set_a", "set_b", "bands", "s0", "s1", "s2", "s3"])
+                ["doc_id", "n_shingles", "set_a", "set_b", "bands", "odd", "s0", "s1", "s2", "s3"])
 
     return sign
 
@@ -109,7 +117,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     shared_dir(spark)
     texts = docs.select("doc_id", "text")
     signed = texts.mapInArrow(_sign(shingle), "doc_id long, n_shingles long, set_a long, set_b long, "
-                              "bands array<long>, s0 long, s1 long, s2 long, s3 long").checkpoint()
+                              "bands array<long>, odd array<long>, s0 long, s1 long, s2 long, s3 long").checkpoint()
     full = signed.where("n_shingles > 0")
     firsts = full.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first"))
     members = full.select("doc_id", "set_a", "set_b", "n_shingles").join(
@@ -117,7 +125,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     rows = full.join(firsts.select(F.col("first").alias("doc_id")), "doc_id").select(
         F.explode("bands").alias("bucket"), "doc_id")
     shared = rows.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("bucket")
-    sketch = full.select("doc_id", F.struct("doc_id", "n_shingles", "s0", "s1", "s2", "s3").alias("d"))
+    sketch = full.select("doc_id", F.struct("doc_id", "n_shingles", "s0", "s1", "s2", "s3", "odd").alias("d"))
     buckets = rows.join(shared, "bucket").join(sketch, "doc_id").select("bucket", "d").checkpoint()
     used = buckets.select(F.col("d.doc_id").alias("doc_id")).distinct()
     known = texts.join(used, "doc_id").checkpoint()
@@ -128,12 +136,15 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
             _confirm(shingle, percent), "a long, b long")
 
     def alike(a: str, b: str):
+        small, large = F.least(f"{a}.n_shingles", f"{b}.n_shingles"), F.greatest(f"{a}.n_shingles", f"{b}.n_shingles")
         # one-bit slots agree with probability (1 + J) / 2; the bound is 5 standard deviations below J = percent / 100
         agree = (1 + percent / 100) / 2
         most = int(256 * (1 - agree) + 5 * (256 * agree * (1 - agree)) ** 0.5)
-        apart = sum((F.bit_count(F.col(f"{a}.s{i}").bitwiseXOR(F.col(f"{b}.s{i}"))) for i in range(4)), F.lit(0))
-        small, large = F.least(f"{a}.n_shingles", f"{b}.n_shingles"), F.greatest(f"{a}.n_shingles", f"{b}.n_shingles")
-        return (small * 100 >= large * percent) & (apart <= most)
+        differ = lambda fields: sum((F.bit_count(F.expr(f"{a}.{x} ^ {b}.{x}")) for x in fields), F.lit(0))
+        apart = differ(f"s{i}" for i in range(4))
+        # each shingle of one side alone turns one parity, and a link allows so many of them
+        single = differ(f"odd[{i}]" for i in range(CELLS // 64)) * (100 + percent) <= (small + large) * (100 - percent)
+        return (small * 100 >= large * percent) & (apart <= most) & single
 
     leaders = buckets.groupBy("bucket").agg(F.min("d").alias("lead"))
     stars = linked(buckets.join(leaders, "bucket").where("d.doc_id > lead.doc_id").where(alike("d", "lead")).select(
