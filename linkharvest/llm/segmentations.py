@@ -63,12 +63,19 @@ class Pieces:
             # merge ranks, not log-probabilities: piece frequencies fall about as 1 / rank
             scores = -np.log(2 + scores.max() - scores)
             scores -= np.log(np.exp(scores).sum())
-        self.ids, self.scores = np.array(ids, np.int32), scores.astype(np.float32)
-        self.keys = np.zeros(len(names), np.uint64)
-        for i, name in enumerate(names):
-            for c in name:
-                self.keys[i] = _extend(self.keys[i:i + 1], np.array([ord(c)], np.uint64))[0]
-        self.tables, rest = [], np.arange(len(names))
+        # beginnings of pieces are entries too, so that a search can stop where no piece goes on
+        begins = sorted({name[:n] for name in names for n in range(1, len(name) + 1)}, key=len)
+        place = {b: i for i, b in enumerate(begins)}
+        self.ids = np.full(len(begins), -1, np.int32)
+        self.scores = np.zeros(len(begins), np.float32)
+        whole = [place[name] for name in names]
+        self.ids[whole], self.scores[whole] = ids, scores
+        self.keys = np.zeros(len(begins), np.uint64)
+        for n in range(1, LONGEST_PIECE + 1):
+            here = [i for i, b in enumerate(begins) if len(b) == n]
+            parent = self.keys[[place[begins[i][:-1]] for i in here]] if n > 1 else np.zeros(len(here), np.uint64)
+            self.keys[here] = _extend(parent, np.array([ord(begins[i][-1]) for i in here], np.uint64))
+        self.tables, rest = [], np.arange(len(begins))
         while len(rest):
             table = np.full(1 << _TABLE_BITS, -1, np.int32)
             cell = self._cells(self.keys[rest], len(self.tables))
@@ -81,7 +88,7 @@ class Pieces:
         return (mix(keys + np.uint64(table)) >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
 
     def find(self, keys: np.ndarray) -> np.ndarray:
-        """The place of each key among the pieces, or -1."""
+        """The place of each key among the beginnings of pieces, or -1."""
         out = np.full(len(keys), -1, np.int32)
         for n, table in enumerate(self.tables):
             at = table[self._cells(keys, n)]
@@ -104,21 +111,25 @@ class Lattice:
         chars = np.where(chars == 0x20, _SPACE, np.where(chars == _SPACE, _LITERAL, chars)).astype(np.uint64)
         self.chars, self.starts = chars, np.cumsum(size) - size
         self.left = np.repeat(self.starts + size, size) - np.arange(len(chars))
-        widest = min(LONGEST_PIECE, int(size.max()))
+        at, keys, found = np.arange(len(chars)), np.zeros(len(chars), np.uint64), []
+        while len(at):
+            keys = _extend(keys, chars[at + len(found)])
+            place = pieces.find(keys)
+            found.append((at[place >= 0], place[place >= 0]))
+            more = (place >= 0) & (self.left[at] > len(found))
+            at, keys = at[more], keys[more]
+        widest = len(found)
         self.ids = np.full((len(chars), widest), -1, np.int32)
         logs = np.full((len(chars), widest), -np.inf, np.float32)
         self.chance = np.zeros((len(chars), widest), np.float32)
-        at, keys = np.arange(len(chars)), np.zeros(len(chars), np.uint64)
-        for n in range(widest):
-            more = self.left[at] > n
-            at, keys = at[more], keys[more]
-            keys = _extend(keys, chars[at + n])
-            found = pieces.find(keys)
-            hit = found >= 0
-            self.ids[at[hit], n] = pieces.ids[found[hit]]
-            logs[at[hit], n] = pieces.scores[found[hit]]
+        for n, (at, place) in enumerate(found):
+            whole = pieces.ids[place] >= 0
+            self.ids[at[whole], n] = pieces.ids[place[whole]]
+            logs[at[whole], n] = pieces.scores[place[whole]]
         lone = self.ids[:, 0] < 0
         logs[lone, 0] = _BYTE_LOG_PROB * utf8[lone]
+        single = np.flatnonzero(lone & (utf8 == 1))
+        self.ids[single, 0] = pieces.bytes[chars[single].astype(np.int64)]
         total = np.zeros(len(chars) + widest + 1, np.float32)
         order = np.argsort(self.left, kind="stable")
         ends = np.searchsorted(self.left[order], np.arange(1, int(size.max()) + 2))
@@ -289,7 +300,7 @@ def sample_segmentations(docs: DataFrame, model: str, samples: int = 2) -> DataF
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(name)
-        for part in slices(batches, budget=1 << 20):
+        for part in slices(batches, budget=1 << 19):
             units = [_UNITS.findall(" " + t) if t else [] for t in part.column("text").to_pylist()]
             flat = [u for doc in units for u in doc]
             codes, known = pd.factorize(np.array(flat, object)) if flat else (np.zeros(0, np.int64), [])
