@@ -24,7 +24,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkharvest.llm.words import mix, slices
+from linkharvest.llm.words import mix, raw_bytes, slices
 from linkharvest.sources.scratch import ship_library
 
 #: Longer words are cut into runs of this many characters; no piece crosses the cut.
@@ -300,7 +300,7 @@ def sample_segmentations(docs: DataFrame, model: str, samples: int = 2) -> DataF
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(name)
-        for part in slices(batches, budget=1 << 19):
+        for part in slices(batches, budget=3 << 18):
             units = [_UNITS.findall(" " + t) if t else [] for t in part.column("text").to_pylist()]
             flat = [u for doc in units for u in doc]
             codes, known = pd.factorize(np.array(flat, object)) if flat else (np.zeros(0, np.int64), [])
@@ -347,16 +347,11 @@ def decode(spark: SparkSession, ids: Column | str, model: str) -> Column:
 
     @F.arrow_udf("string")
     def join(lists: pa.Array) -> pa.Array:
-        surface = _pieces(name).surface
-        size = np.array([len(x) for x in surface])
-        start, data = np.cumsum(size) - size, np.frombuffer(b"".join(surface), np.uint8)
+        surface = pa.array(_pieces(name).surface, pa.large_binary())
         out = [pa.array([], pa.large_string())]
         for at in range(0, len(lists), 500):
             part = lists.slice(at, 500)
-            ids = part.flatten().to_numpy()
-            width = size[ids]
-            ends = np.r_[0, np.cumsum(width)]
-            text = data[np.repeat(start[ids] - ends[:-1], width) + np.arange(ends[-1])]
+            text, ends = raw_bytes(surface.take(part.flatten()).view(pa.large_string()))
             # each text begins with a space that the encoder put there
             count = part.value_lengths().fill_null(0).to_numpy()
             bounds = ends[np.r_[0, np.cumsum(count)]]
