@@ -32,7 +32,7 @@ from linkharvest.llm.words import Words, raw_bytes, runs, slices
 from linkharvest.sources.scratch import ship_library
 
 ANCHOR = 16
-_GROUP_BYTES = 8 << 20
+_GROUP_BYTES = 2 << 20
 
 
 def _least_runs(grams: np.ndarray, width: int) -> np.ndarray:
