@@ -224,7 +224,8 @@ def with_snippet(df: DataFrame, text_col: str, out_col: str = "snippet") -> Data
     """
     from pyspark.sql import SparkSession
 
-    text = F.col(text_col)
+    # a snippet that is not an object is none
+    text = F.when(F.col(text_col).rlike(r"^\s*\{"), F.col(text_col))
     active = SparkSession.getActiveSession()
     partial = active is not None and active.conf.get("spark.sql.json.enablePartialResults", "true") == "true"
     if not partial:
@@ -236,9 +237,16 @@ def with_snippet(df: DataFrame, text_col: str, out_col: str = "snippet") -> Data
 
 
 def is_complete_json(text: Column) -> Column:
-    """True when ``text`` is one complete JSON value (nothing cut off, nothing trailing)."""
-    t = F.trim(text)
-    first = F.substring(t, 1, 1)
-    last = F.substring(t, -1, 1)
-    bracket_ok = F.when(first == "{", last == "}").when(first == "[", last == "]").otherwise(F.lit(True))
-    return F.coalesce(F.try_parse_json(text).isNotNull() & bracket_ok, F.lit(False))
+    """True when ``text`` is one complete JSON value (nothing cut off, nothing but white space after it).
+
+    The text is parsed as the first of two elements, so anything that ends it
+    early or follows it leaves the second one out of place.
+    """
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(',"~end"]')), "array<string>")
+    return F.coalesce((F.size(parts) == 2) & (F.try_element_at(parts, F.lit(2)) == "~end"), F.lit(False))
+
+
+def is_json_text(json: Column, path: str) -> Column:
+    """True when the member at ``path`` is a JSON string, and not a list or an object."""
+    kind = F.schema_of_variant(F.try_variant_get(F.try_parse_json(json), path, "variant"))
+    return F.coalesce(kind == "STRING", F.lit(False))

@@ -133,7 +133,7 @@ def key_shape(key, length: int = KEY_LENGTH) -> Column:
         F.when(n == 0, F.lit("empty"))
         .when(n > length, F.lit("long"))
         .when(n < length, F.lit("short"))
-        .when(k.rlike(r"^[A-Za-z0-9_\-]+$"), F.lit("ok"))
+        .when(k.rlike(r"^[A-Za-z0-9_\-]+\z"), F.lit("ok"))
         .otherwise(F.lit("bad_chars"))
     )
 

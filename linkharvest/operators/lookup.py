@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkharvest.functions.records import json_object
+from linkharvest.functions.records import is_complete_json, is_json_text, json_object
 
 KEY = "video_id"
 
@@ -81,11 +81,10 @@ def classify_200(body, members=None) -> F.Column:
     """
     members = json_object(body) if members is None else members
     n_items = item_count(members)
-    # An object that parsed and ends where it should; a body cut short does not parse.
-    is_object = members.isNotNull() & (F.substring(F.rtrim(body), -1, 1) == "}")
+    is_object = members.isNotNull() & is_complete_json(F.col(body) if isinstance(body, str) else body)
     return (
         F.when(~F.coalesce(is_object, F.lit(False)), F.lit("failed"))
-        .when(n_items.isNull(), F.lit("failed"))
+        .when(n_items.isNull() | is_json_text(F.col(body) if isinstance(body, str) else body, "$.items"), F.lit("failed"))
         .when(n_items > 0, F.lit("found"))
         .otherwise(F.lit("unavailable"))
     )

@@ -58,6 +58,8 @@ class RecordedService:
     """Answers taken from a table of recorded service answers (one row per attempt)."""
 
     replies: DataFrame
+    #: Whether as many rejections as there are credentials mean that none is left.
+    shares_credentials = True
 
     def decide(self, keys: DataFrame, policy: lookup.RetryPolicy, credentials: list, clock) -> DataFrame:
         asked = self.replies.join(keys, KEY, "left_semi")
@@ -70,6 +72,8 @@ class FetcherService:
 
     factory: object
     partitions: int | None = None
+    #: Each task tries all credentials by itself; keys stay unanswered once none is left.
+    shares_credentials = False
 
     def decide(self, keys: DataFrame, policy: lookup.RetryPolicy, credentials: list, clock) -> DataFrame:
         return lookup.fetch(keys, self.factory, credentials, policy, self.partitions)
@@ -130,7 +134,7 @@ def collect(spark: SparkSession, frontier_df: DataFrame, service, policy: lookup
              run_id, n_keys, s["n_failed"], s["n_unanswered"], s["switches"])
     if (s["n_failed"] or 0) > 0 or (s["n_unanswered"] or 0) > 0:
         raise RunFailed(f"run {run_id}: {s['n_failed']} keys failed and {s['n_unanswered']} stayed unanswered")
-    if settings.credentials is not None and (s["switches"] or 0) >= max(len(settings.credentials), 1):
+    if service.shares_credentials and settings.credentials is not None and (s["switches"] or 0) >= max(len(settings.credentials), 1):
         raise RunFailed(f"run {run_id}: all {len(settings.credentials)} credentials were rejected")
     settings.step("staged")
     records = replies.to_records(staged).drop("requested_id")
@@ -226,19 +230,19 @@ def run_collection(spark: SparkSession, config: CollectionConfig, links: DataFra
         p = collect_primary(spark, links, related, service_for("primary"), RunSettings(
             config.primary_root, config.primary_table, config.run_date, pool))
         out = p.withColumn("target", F.lit("primary"))
-        lines.append("primary job published")
-    except RunFailed as e:
-        ok = False
-        lines.append(f"primary job failed: {e}")
-    try:
-        if ok and config.run_complementary:
+        lines.append(f"primary job published {p.count()} rows")
+        if config.run_complementary:
             c = collect_complementary(spark, tweets, config.primary_root, service_for("complementary"), RunSettings(
                 config.complementary_root, config.complementary_table, config.run_date, pool))
             out = out.unionByName(c.withColumn("target", F.lit("complementary")))
-            lines.append("complementary job published")
+            lines.append(f"complementary job published {c.count()} rows")
     except RunFailed as e:
         ok = False
-        lines.append(f"complementary job failed: {e}")
+        lines.append(f"{'primary' if out is None else 'complementary'} job failed: {e}")
+    except BaseException as e:
+        # its text may hold a credential, so only its kind is saved
+        lines.append(f"run broke off: {type(e).__name__}")
+        raise
     finally:
         _save_log(spark, config.log_path, lines)
     return ok, out

@@ -21,6 +21,7 @@ from linkharvest.functions.records import (
     STORED_SCHEMA,
     ci_get,
     flatten_record,
+    is_complete_json,
     json_object,
     parse_retrieved,
     with_snippet,
@@ -92,10 +93,10 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     # Each parse happens once, in its own projection: members as text, and a
     # variant that tells whether the line is complete and its id is a string.
     staged = lines.select("*", json_object(line).alias("_m"), F.try_parse_json(line).alias("_v"))
-    t = F.trim(line)
     id_type = F.schema_of_variant(F.try_variant_get(F.col("_v"), "$.id", "variant"))
-    ok = F.coalesce(F.col("_m").isNotNull() & F.col("_v").isNotNull() & (F.substring(t, -1, 1) == "}")
-                    & (id_type == "STRING"), F.lit(False))
+    # a repeated field name leaves no variant; then any id counts
+    ok = F.coalesce(F.col("_m").isNotNull() & is_complete_json(line) & F.when(
+        F.col("_v").isNotNull(), id_type == "STRING").otherwise(ci_get(F.col("_m"), "id").isNotNull()), F.lit(False))
     parsed = staged.withColumn("ok", ok).drop("_v").select(
         "*",
         ci_get(F.col("_m"), "kind").alias("kind"),
@@ -121,17 +122,15 @@ def new_run_id() -> str:
 
 
 def append_batch(spark: SparkSession, records: DataFrame, root: str, run_date: str, n_keys: int,
-                 run_id: str | None = None, rows_per_file: int = 2_000_000) -> dict:
+                 run_id: str | None = None) -> dict:
     """Appends typed records as one new file under ``creation_date=run_date``.
 
     ``records`` has the record fields (kind, etag, id, retrieved_at, snippet,
     description). The batch is written to ``<root>/_staging/<run id>`` and its
     file renamed into the partition folder; nothing else is touched. An empty
-    batch writes no data file. A manifest row is appended either way. The
-    batch is bounded by the service's lookup quota, so a run writes one file;
-    a batch above ``rows_per_file`` rows (a large backfill) is split into
-    several files so no single task writes an unbounded amount, and is then
-    published file by file.
+    batch writes no data file. A manifest row is appended either way. One
+    rename publishes the whole batch, so readers see all of it or nothing. Its
+    size is bounded by the service's lookup quota, and rows are streamed.
     """
     run_id = run_id or new_run_id()
     staged = f"{root.rstrip('/')}/_staging/{run_id}/batch"
@@ -142,28 +141,19 @@ def append_batch(spark: SparkSession, records: DataFrame, root: str, run_date: s
     rows.observe(counted, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(f"{staged}-records")
     rows = spark.read.parquet(f"{staged}-records")
     n_rows = int(counted.get["n"])
-    files = max(1, -(-n_rows // rows_per_file))
     published = []
     if n_rows:
-        (rows.repartition(files) if files > 1 else rows.coalesce(1)).write.mode("errorifexists") \
+        rows.coalesce(1).write.mode("errorifexists") \
             .option("compression", CODEC).option("timestampFormat", WRITE_TIMESTAMP_FORMAT) \
             .option("timeZone", "UTC").json(staged)
         fs, sp = _fs(spark, staged)
-        parts = sorted((s.getPath() for s in fs.listStatus(sp) if s.getPath().getName().startswith("part-")),
-                       key=lambda p: p.getName())
+        part = next(s.getPath() for s in fs.listStatus(sp) if s.getPath().getName().startswith("part-"))
         part_dir = f"{root.rstrip('/')}/creation_date={run_date}"
         fs.mkdirs(_fs(spark, part_dir)[1])
-        for i, p in enumerate(parts):
-            name = f"{run_id}-{n_keys}{SUFFIX}" if len(parts) == 1 else f"{run_id}-{i:05d}-{n_keys}{SUFFIX}"
-            target = _fs(spark, f"{part_dir}/{name}")[1]
-            if not fs.rename(p, target):
-                raise OSError(f"could not publish {p} as {target}")
-            published.append(name)
-        rel = [f"creation_date={run_date}/{n}" for n in published]
-        if len(rel) == 1:
-            index_rows(spark, root, rows.select(F.lit(rel[0]).alias("file"), "id"))
-        else:
-            index_files(spark, root, rel)
+        published = [f"{run_id}-{n_keys}{SUFFIX}"]
+        if not fs.rename(part, _fs(spark, f"{part_dir}/{published[0]}")[1]):
+            raise OSError(f"could not publish {part} in {part_dir}")
+        index_rows(spark, root, rows.select(F.lit(f"creation_date={run_date}/{published[0]}").alias("file"), "id"))
     write_manifest(spark, root, run_id, run_date, published[0] if published else None, n_keys, n_rows)
     return {"run_id": run_id, "creation_date": run_date, "files": published, "n_keys": n_keys, "n_rows": n_rows}
 

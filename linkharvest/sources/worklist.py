@@ -11,13 +11,17 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+#: Keys are kept as they are: outer white space, quotes, backslashes and line breaks too.
+_EXACT = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"'}
+
+
 def write_worklist(df: DataFrame, path: str) -> None:
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    df.write.mode("errorifexists").options(**_EXACT, quoteAll=True).csv(path)
 
 
 def read_worklist(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Reads a worklist by header names (column order in the file does not matter)."""
-    raw = spark.read.option("header", True).option("inferSchema", False).csv(path)
+    raw = spark.read.options(**_EXACT, inferSchema=False, multiLine=True).csv(path)
     cols = []
     for f in schema.fields:
         c = F.col(f"`{f.name}`")

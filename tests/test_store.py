@@ -109,14 +109,24 @@ def test_key_index_covers_every_file(spark, scratch):
     assert again == snippet_store.known_ids(spark, root).count()
 
 
-def test_large_batch_is_split(spark, scratch):
+def test_batch_is_one_file(spark, scratch):
     root = os.path.join(scratch, f"store-{uuid.uuid4().hex[:8]}")
     good, _ = snippet_store.load_lines(lines_df(spark))
-    batch = good.drop("target", "creation_date", "file_name", "line_no")
-    r = snippet_store.append_batch(spark, batch, root, "2024-05-02", 8, rows_per_file=2)
-    assert len(r["files"]) == 3 and r["n_rows"] == 5
+    batch = good.drop("target", "creation_date", "file_name", "line_no").repartition(4)
+    r = snippet_store.append_batch(spark, batch, root, "2024-05-02", 8)
+    assert len(r["files"]) == 1 and r["n_rows"] == 5
     assert snippet_store.read_store(spark, root).count() == 5
-    assert snippet_store.known_ids(spark, root).count() == 5
+
+
+def test_line_endings_and_trailing_values(spark):
+    # made-up lines, deliberately damaged
+    lines = {'{"id":"A"}\r': True, '{"id":"B"}\n': True, '{"id":"C"}{"id":"D"}': False, '{"id":"E"} }': False,
+             '{"id":"F","etag":"x","etag":"y"}': True, '{"id":"G","snippet":"oops"}': True, '{"id":"H","snippet":[1]}': True,
+             '{"id":7}': False}
+    df = spark.createDataFrame([(x,) for x in lines], "line string")
+    rows = {r.line: r for r in snippet_store.parse_lines(df).collect()}
+    assert {x: r.ok for x, r in rows.items()} == lines
+    assert all(r.snippet is None for r in rows.values())
 
 
 def test_keys_in_other_case_at_any_level(spark):
