@@ -75,7 +75,8 @@ def scan(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """
     spark = docs.sparkSession
     if known is None:
-        known = spark.createDataFrame([(n, t) for n, texts in KNOWN.items() for t in texts], "license string, text string")
+        known = spark.range(1).select(F.inline(F.array(*(
+            F.struct(F.lit(n).alias("license"), F.lit(t).alias("text")) for n, texts in KNOWN.items() for t in texts))))
     digests = known_digests(known)
     sizes = known.select(F.length(_joined(canonical_lines(F.col("text")))).alias("n")).agg(
         F.collect_set("n").alias("n")).scalar()
