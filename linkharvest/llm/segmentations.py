@@ -121,7 +121,6 @@ class Lattice:
         widest = len(found)
         self.ids = np.full((len(chars), widest), -1, np.int32)
         logs = np.full((len(chars), widest), -np.inf, np.float32)
-        self.chance = np.zeros((len(chars), widest), np.float32)
         for n, (at, place) in enumerate(found):
             whole = pieces.ids[place] >= 0
             self.ids[at[whole], n] = pieces.ids[place[whole]]
@@ -143,8 +142,10 @@ class Lattice:
             share = np.exp(values - top[:, None])
             whole = share.sum(1)
             total[here] = top + np.log(whole)
-            #: The chance of each piece length at a position, given all segmentations of the rest of the word.
-            self.chance[here, :wide] = share / whole[:, None]
+            logs[here, :wide] = share / whole[:, None]
+            logs[here, wide:] = 0
+        #: The chance of each piece length at a position, given all segmentations of the rest of the word.
+        self.chance = logs
         self.below = np.cumsum(self.chance, axis=1)
         self.below[np.arange(len(chars)), np.minimum(self.left, widest) - 1] = 2  # rounding leaves no gap at the end
 
@@ -300,7 +301,7 @@ def sample_segmentations(docs: DataFrame, model: str, samples: int = 2) -> DataF
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(name)
-        for part in slices(batches, budget=3 << 18):
+        for part in slices(batches, budget=1 << 19):
             units = [_UNITS.findall(" " + t) if t else [] for t in part.column("text").to_pylist()]
             flat = [u for doc in units for u in doc]
             codes, known = pd.factorize(np.array(flat, object)) if flat else (np.zeros(0, np.int64), [])
