@@ -7,6 +7,7 @@ document is small and memory is bounded by the slice, not by the batch.
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,6 +24,14 @@ _BYTE_LOWER = _BYTE.copy()
 _BYTE_LOWER[ord("A"):ord("Z") + 1] = _BYTE[ord("a"):ord("z") + 1]
 
 
+def release_memory() -> None:
+    """Gives freed memory back to the system. Spark keeps Python workers for later tasks, with all they once took."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only some C libraries have it
+    if trim:
+        trim(0)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
            budget: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cuts record batches into runs of rows with about ``budget`` text bytes; 1 to ``MAX_ROWS`` rows each."""
@@ -37,6 +46,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
             to = min(at + MAX_ROWS, max(at + 1, int(np.searchsorted(ends, before + budget, "right"))))
             yield batch.slice(at, to - at)
             at = to
+    release_memory()
 
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
