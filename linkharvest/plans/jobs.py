@@ -7,17 +7,18 @@ Each run:
    answers to a hidden staging folder, so later steps never fetch again;
 3. fails, publishing nothing, when any key failed or stayed unanswered, or when
    the rejected credentials reach the size of the credential pool;
-4. turns the answers into records and tombstones and publishes them as one new
-   file under ``creation_date=<run day>`` by a single rename;
-5. registers the table over the stored folder and recovers its partitions,
-   and removes the staging folder it made.
+4. turns the answers into records and tombstones, writes them to one staged
+   file and registers the table over the stored folder;
+5. publishes that file under ``creation_date=<run day>`` by a single rename;
+6. recovers the table's partitions and removes the staging folder it made.
 
 Known keys are read from the stored folder itself (through its key index, see
 ``snippet_store.known_ids``), not from the catalog, so a stop between dropping
 and re-creating the table registration cannot turn the next run into a first
 run. ``on_step`` is called with the name of each step
-(``looked_up``, ``staged``, ``publishing``, ``published``, ``registering``)
-and may raise to stop the run there.
+(``looked_up``, ``staged``, ``registering``, ``publishing``, ``published``)
+and may raise to stop the run there. Up to ``publishing`` a stop leaves the
+stored rows as they were.
 """
 
 from __future__ import annotations
@@ -88,11 +89,19 @@ class RunSettings:
     clock: object = utc_now
     on_step: object = None
     log_every: int = 100
+    #: Names the published file; a new id by default.
+    run_id: str | None = None
+    #: What the run logs is also added here.
+    lines: list = field(default_factory=list)
 
     def step(self, name: str) -> None:
         if self.on_step is not None:
             self.on_step(name)
 
+    def report(self, text: str) -> None:
+        log.info(text)
+        self.lines.append(text)
+
 
 def collect(spark: SparkSession, frontier_df: DataFrame, service, policy: lookup.RetryPolicy,
             settings: RunSettings) -> DataFrame:
@@ -100,9 +109,10 @@ def collect(spark: SparkSession, frontier_df: DataFrame, service, policy: lookup
 
     Raises ``RunFailed`` (having published nothing) when the run must fail.
     """
-    run_id = snippet_store.new_run_id()
+    attempt = snippet_store.new_run_id()
+    run_id = settings.run_id or attempt
     root = settings.store_root.rstrip("/")
-    staging = f"{root}/_staging/{run_id}"
+    staging = f"{root}/_staging/{attempt}"
     keys = frontier.lookup_keys(frontier_df)
     answers = service.decide(keys, policy, settings.credentials, settings.clock)
     started = settings.clock()
@@ -130,20 +140,24 @@ def collect(spark: SparkSession, frontier_df: DataFrame, service, policy: lookup
     n_keys = int(s["n_keys"])
     for i in range(settings.log_every, n_keys + 1, settings.log_every):
         log.info("run %s: looked up %d of %d keys", run_id, i, n_keys)
-    log.info("run %s: looked up %d keys, %s failed, %s unanswered, %s credential switches",
-             run_id, n_keys, s["n_failed"], s["n_unanswered"], s["switches"])
+    settings.report(f"run {run_id}: looked up {n_keys} keys, {s['n_failed'] or 0} failed, {s['n_unanswered'] or 0} "
+                    f"unanswered, {s['switches'] or 0} credential switches")
     if (s["n_failed"] or 0) > 0 or (s["n_unanswered"] or 0) > 0:
         raise RunFailed(f"run {run_id}: {s['n_failed']} keys failed and {s['n_unanswered']} stayed unanswered")
     if service.shares_credentials and settings.credentials is not None and (s["switches"] or 0) >= max(len(settings.credentials), 1):
         raise RunFailed(f"run {run_id}: all {len(settings.credentials)} credentials were rejected")
     settings.step("staged")
     records = replies.to_records(staged).drop("requested_id")
-    settings.step("publishing")
-    result = snippet_store.append_batch(spark, records, root, settings.run_date, n_keys, run_id)
+
+    def before_publish() -> None:
+        settings.step("registering")
+        snippet_store.declare_table(spark, settings.table, root)
+        settings.step("publishing")
+
+    result = snippet_store.append_batch(spark, records, root, settings.run_date, n_keys, run_id, staging, before_publish)
     settings.step("published")
-    settings.step("registering")
-    snippet_store.register_table(spark, settings.table, root)
-    log.info("run %s: published %d rows in %s", run_id, result["n_rows"], result["files"])
+    snippet_store.recover_partitions(spark, settings.table)
+    settings.report(f"run {run_id}: published {result['n_rows']} rows in {result['files']}")
     # The staging folder was made by this run; once published it is no longer needed.
     snippet_store.remove_own_folder(spark, staging)
     return snippet_store.published_rows(spark, root, settings.run_date, result["files"])
@@ -228,12 +242,12 @@ def run_collection(spark: SparkSession, config: CollectionConfig, links: DataFra
     ok = True
     try:
         p = collect_primary(spark, links, related, service_for("primary"), RunSettings(
-            config.primary_root, config.primary_table, config.run_date, pool))
+            config.primary_root, config.primary_table, config.run_date, pool, lines=lines))
         out = p.withColumn("target", F.lit("primary"))
         lines.append(f"primary job published {p.count()} rows")
         if config.run_complementary:
             c = collect_complementary(spark, tweets, config.primary_root, service_for("complementary"), RunSettings(
-                config.complementary_root, config.complementary_table, config.run_date, pool))
+                config.complementary_root, config.complementary_table, config.run_date, pool, lines=lines))
             out = out.unionByName(c.withColumn("target", F.lit("complementary")))
             lines.append(f"complementary job published {c.count()} rows")
     except RunFailed as e:

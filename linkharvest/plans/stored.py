@@ -29,8 +29,13 @@ def stored_field_drift(spark: SparkSession, base: str) -> DataFrame:
     return stored.field_drift(Tables(spark, base)[LINE_TABLE])
 
 
-def current_view(spark: SparkSession, base: str) -> DataFrame:
-    return stored.current(_stores(spark, base))
+def current_view(spark: SparkSession, base: str, *fields: str) -> DataFrame:
+    """The latest row of each video; with ``fields``, its snippet has only those, and only those are read."""
+    stores = _stores(spark, base)
+    if fields:
+        part = F.when(F.col("snippet").isNotNull(), F.struct(*[F.col(f"snippet.{f}") for f in fields]))
+        stores = {name: None if df is None else df.withColumn("snippet", part) for name, df in stores.items()}
+    return stored.current(stores)
 
 
 def current_snippet_per_video(spark: SparkSession, base: str) -> DataFrame:
@@ -54,19 +59,20 @@ def tombstone_rate_by_day(spark: SparkSession, base: str) -> DataFrame:
 
 
 def channel_video_counts(spark: SparkSession, base: str) -> DataFrame:
-    return catalog.channel_video_counts(current_view(spark, base))
+    return catalog.channel_video_counts(
+        current_view(spark, base, "channelId", "publishedAt", "liveBroadcastContent"))
 
 
 def category_counts(spark: SparkSession, base: str) -> DataFrame:
-    return catalog.category_counts(current_view(spark, base))
+    return catalog.category_counts(current_view(spark, base, "categoryId", "channelId"))
 
 
 def tag_counts(spark: SparkSession, base: str) -> DataFrame:
-    return catalog.tag_counts(current_view(spark, base))
+    return catalog.tag_counts(current_view(spark, base, "tags"))
 
 
 def language_mix(spark: SparkSession, base: str) -> DataFrame:
-    return catalog.language_mix(current_view(spark, base))
+    return catalog.language_mix(current_view(spark, base, "defaultLanguage", "defaultAudioLanguage"))
 
 
 WORKLIST_SCHEMA = T.StructType([

@@ -122,18 +122,19 @@ def new_run_id() -> str:
 
 
 def append_batch(spark: SparkSession, records: DataFrame, root: str, run_date: str, n_keys: int,
-                 run_id: str | None = None) -> dict:
+                 run_id: str | None = None, staging: str | None = None, before_publish=None) -> dict:
     """Appends typed records as one new file under ``creation_date=run_date``.
 
     ``records`` has the record fields (kind, etag, id, retrieved_at, snippet,
-    description). The batch is written to ``<root>/_staging/<run id>`` and its
-    file renamed into the partition folder; nothing else is touched. An empty
+    description). The batch is written to ``staging`` (by default
+    ``<root>/_staging/<run id>``) and its file renamed into the partition folder;
+    nothing else is touched. ``before_publish`` is called between the two. An empty
     batch writes no data file. A manifest row is appended either way. One
     rename publishes the whole batch, so readers see all of it or nothing. Its
     size is bounded by the service's lookup quota, and rows are streamed.
     """
     run_id = run_id or new_run_id()
-    staged = f"{root.rstrip('/')}/_staging/{run_id}/batch"
+    staged = f"{staging or root.rstrip('/') + '/_staging/' + run_id}/batch"
     rows = records.select(*[F.col(f.name).cast(f.dataType) for f in RECORD_SCHEMA.fields])
     # Build the records once, in parallel, counting them on the way; only the
     # final file is written by one task.
@@ -142,12 +143,16 @@ def append_batch(spark: SparkSession, records: DataFrame, root: str, run_date: s
     rows = spark.read.parquet(f"{staged}-records")
     n_rows = int(counted.get["n"])
     published = []
+    part = None
     if n_rows:
         rows.coalesce(1).write.mode("errorifexists") \
             .option("compression", CODEC).option("timestampFormat", WRITE_TIMESTAMP_FORMAT) \
             .option("timeZone", "UTC").json(staged)
         fs, sp = _fs(spark, staged)
         part = next(s.getPath() for s in fs.listStatus(sp) if s.getPath().getName().startswith("part-"))
+    if before_publish is not None:
+        before_publish()
+    if part is not None:
         part_dir = f"{root.rstrip('/')}/creation_date={run_date}"
         fs.mkdirs(_fs(spark, part_dir)[1])
         published = [f"{run_id}-{n_keys}{SUFFIX}"]
@@ -231,11 +236,15 @@ def published_rows(spark: SparkSession, root: str, run_date: str, files: list[st
     )
 
 
-def published_rows_from_paths(spark: SparkSession, paths: list[str], run_date: str) -> DataFrame:
+def rows_of_runs(spark: SparkSession, root: str, run_prefix: str) -> DataFrame | None:
+    """The rows, flat, of all runs whose id begins with ``run_prefix``; None when they published no file."""
+    files = f"{root.rstrip('/')}/creation_date=*/{run_prefix}*{SUFFIX}"
+    fs, pattern = _fs(spark, files)
+    if not fs.globStatus(pattern):
+        return None
     return (
-        spark.read.schema(RECORD_SCHEMA).option("timestampFormat", READ_TIMESTAMP_FORMAT)
-        .option("timeZone", "UTC").json(paths)
-        .select(*flatten_record(), F.lit(run_date).alias("creation_date"))
+        spark.read.schema(STORED_SCHEMA).option("basePath", root).option("timestampFormat", READ_TIMESTAMP_FORMAT)
+        .option("timeZone", "UTC").json(files).select(*flatten_record(), "creation_date")
     )
 
 
@@ -246,12 +255,11 @@ def table_ddl(name: str, root: str) -> str:
             f"PARTITIONED BY (creation_date) LOCATION '{root}'")
 
 
-def register_table(spark: SparkSession, name: str, root: str) -> None:
-    """Registers the folder as a partitioned table and makes every partition visible.
+def declare_table(spark: SparkSession, name: str, root: str) -> None:
+    """Registers the folder as a partitioned table.
 
     The table is dropped and re-created only when its declared schema differs;
-    dropping an external table keeps its files. Recovering partitions twice
-    changes nothing.
+    dropping an external table keeps its files.
     """
     if spark.catalog.tableExists(name):
         current = spark.table(name).schema
@@ -259,6 +267,11 @@ def register_table(spark: SparkSession, name: str, root: str) -> None:
         if [(f.name, f.dataType) for f in current.fields] != [(f.name, f.dataType) for f in want.fields]:
             spark.sql(f"DROP TABLE {name}")
     spark.sql(table_ddl(name, root))
+
+
+def register_table(spark: SparkSession, name: str, root: str) -> None:
+    """Registers the folder as a partitioned table and makes every partition visible; doing so twice changes nothing."""
+    declare_table(spark, name, root)
     recover_partitions(spark, name)
 
 

@@ -12,6 +12,7 @@ table, not in an ever-growing state store.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -136,16 +137,31 @@ def first_sighting(spark: SparkSession, links_path: str, root: str) -> DataFrame
 
 # Continuous collection ------------------------------------------------------
 
-LEDGER_SCHEMA = "video_id string, run_date string, published string"
+LEDGER_SCHEMA = "video_id string"
+
+
+def _run_prefix(spark: SparkSession, root: str) -> str:
+    """What the ids of all runs of the collecting stream begin with; a stream keeps its id over restarts."""
+    return spark.read.json(f"{root}/_checkpoints/collect/metadata").first()["id"].replace("-", "")[:16]
+
+
+def collected_rows(spark: SparkSession, store_root: str, root: str) -> DataFrame | None:
+    """All rows that the collecting stream with the state folder ``root`` has appended so far; None before the first."""
+    if not snippet_store.exists(spark, f"{root}/_checkpoints/collect/metadata"):
+        return None
+    return snippet_store.rows_of_runs(spark, store_root, _run_prefix(spark, root))
 
 
 def collect_primary(spark: SparkSession, links_path: str, related_path: str | None, service,
                     settings: jobs.RunSettings, root: str) -> DataFrame:
-    """Looks up each micro-batch's new keys and appends their rows to the store.
+    """Looks up each micro-batch's new keys, appends their rows to the store and returns all rows appended.
 
     A key is new when the store has no row with it and no earlier batch looked
-    it up (the ledger under ``<root>/ledger``). A failing key raises, which stops
-    the stream; that batch publishes nothing and is retried on restart.
+    it up (the ledger under ``<root>/ledger``). The published file is named for
+    the stream and the batch, so a batch that is replayed after a stop between
+    publishing and the ledger is not appended again. A failing key raises, which
+    stops the stream; that batch publishes nothing and is retried on restart.
+    Rows of earlier batches stay (``collected_rows``).
     """
     ledger = f"{root}/ledger"
     stream = file_stream(spark, links_path).select(urls.primary_key("validated_url").alias(KEY),
@@ -155,29 +171,20 @@ def collect_primary(spark: SparkSession, links_path: str, related_path: str | No
         stream = stream.unionByName(file_stream(spark, related_path).select(F.col("id.videoId").alias(KEY)))
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        run_id = f"{_run_prefix(spark, root)}{batch_id:016x}"
         keys = frontier.lookup_keys(batch.distinct())
         known = frontier.known_ids(snippet_store.known_ids(spark, settings.store_root))
-        looked = read_sink(spark, ledger, LEDGER_SCHEMA).select(KEY)
+        looked = read_sink(spark, ledger, LEDGER_SCHEMA)
         todo = frontier.exclude_known(keys, known, pin_col=None)
         todo = todo.join(looked, KEY, "left_anti").withColumn("twitter_search", F.lit(0))
-        day = jobs.run_day(settings.clock)
-        batch_settings = jobs.RunSettings(settings.store_root, settings.table, day, settings.credentials,
-                                          settings.clock, settings.on_step, settings.log_every)
-        rows = jobs.collect(spark, todo, service, lookup.PRIMARY_POLICY, batch_settings)
-        files = rows.inputFiles()
-        frontier.lookup_keys(todo).select(KEY, F.lit(day).alias("run_date"),
-                                          F.lit(",".join(files)).alias("published")) \
-            .write.mode("overwrite").parquet(f"{ledger}/batch={batch_id}")
+        if snippet_store.rows_of_runs(spark, settings.store_root, run_id) is None:
+            jobs.collect(spark, todo, service, lookup.PRIMARY_POLICY,
+                         replace(settings, run_date=jobs.run_day(settings.clock), run_id=run_id))
+            settings.step("collected")
+        frontier.lookup_keys(todo).write.mode("overwrite").parquet(f"{ledger}/batch={batch_id}")
 
     q = (stream.writeStream.foreachBatch(process).option("checkpointLocation", f"{root}/_checkpoints/collect")
          .trigger(availableNow=True).start())
     q.awaitTermination()
-    published = read_sink(spark, ledger, LEDGER_SCHEMA).select("run_date", "published").distinct().collect()
-    frames = []
-    for r in published:
-        paths = [p for p in (r["published"] or "").split(",") if p]
-        if paths:
-            frames.append(snippet_store.published_rows_from_paths(spark, paths, r["run_date"]))
-    if not frames:
-        return snippet_store.published_rows(spark, settings.store_root, settings.run_date, [])
-    return reduce(DataFrame.unionByName, frames)
+    rows = collected_rows(spark, settings.store_root, root)
+    return rows if rows is not None else snippet_store.published_rows(spark, settings.store_root, settings.run_date, [])

@@ -40,7 +40,7 @@ def test_live_fetch_run_publishes_both_jobs(spark, sf, scratch):
     c = {r.id for r in snippet_store.read_store(spark, cfg["complementary_root"]).collect()}
     assert not (p & c)
     log = open(cfg["log_path"]).read()
-    assert "published" in log and not any(k in log for k in CREDS)
+    assert "published" in log and "0 failed" in log and not any(k in log for k in CREDS)
     staging = os.path.join(cfg["primary_root"], "_staging")
     assert not os.path.exists(staging) or os.listdir(staging) == []
     assert rows.where(" OR ".join(f"etag = '{k}' OR id = '{k}'" for k in CREDS)).count() == 0
