@@ -24,7 +24,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkharvest.llm.words import mix, raw_bytes, slices
+from linkharvest.llm.words import mix, raw_bytes, release_memory, slices
 from linkharvest.sources.scratch import ship_library
 
 #: Longer words are cut into runs of this many characters; no piece crosses the cut.
@@ -278,6 +278,7 @@ _LOADED: dict[str, Pieces] = {}
 def _pieces(name: str) -> Pieces:
     if name not in _LOADED:
         _LOADED[name] = Pieces(SparkFiles.get(name))
+        release_memory()
     return _LOADED[name]
 
 
