@@ -13,8 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from linkharvest.llm.words import SHINGLE_BITS, shingle_keys, slices
-from linkharvest.sources.scratch import ship_library
+from linkharvest.llm.words import SHINGLE_BITS, prepare, shingle_keys, slices
 
 SIZE = 64
 _TOP = 1 << SHINGLE_BITS
@@ -22,7 +21,7 @@ _TOP = 1 << SHINGLE_BITS
 
 def fingerprint(spark: SparkSession, text: Column | str, shingle: int = 5, size: int = SIZE) -> Column:
     """The fingerprint (array<long>) of a text column; texts that are null or have no words get an empty one."""
-    ship_library(spark)
+    prepare(spark)
 
     @F.arrow_udf("array<long>")
     def least(texts: pa.Array) -> pa.Array:

@@ -18,8 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkharvest.llm.words import raw_bytes, slices
-from linkharvest.sources.scratch import ship_library
+from linkharvest.llm.words import prepare, raw_bytes, slices
 
 LENGTHS = 4
 CELLS = 1 << 14
@@ -64,7 +63,7 @@ def fit(labelled: DataFrame, per_language: int = 500, landmarks: int = 50, ridge
     a hash of the text, of which ``landmarks`` become landmarks. Only their
     n-gram sets of 2 KB each come to the driver.
     """
-    ship_library(labelled.sparkSession)
+    prepare(labelled.sparkSession)
     rows = labelled.select("text", "lang").where("lang IS NOT NULL AND length(text) > 0")
     counts = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     draw = F.pmod(F.xxhash64(F.lit(5), "text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
@@ -103,7 +102,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     where the model knows no language. Only the text decides. Columns that are
     already called lang_pred or score are replaced.
     """
-    ship_library(docs.sparkSession)
+    prepare(docs.sparkSession)
     names = np.array([*model.languages, UNKNOWN], object)
 
     @F.arrow_udf("struct<lang_pred: string, score: double>")

@@ -25,9 +25,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkharvest.llm.words import SHINGLE_BITS, mix, shingle_keys, slices
+from linkharvest.llm.words import SHINGLE_BITS, mix, prepare, shingle_keys, slices
 from linkharvest.operators.graph import component_labels
-from linkharvest.sources.scratch import shared_dir, ship_library
+from linkharvest.sources.scratch import shared_dir
 
 #: A prime number of slots makes every arithmetic progression a permutation of them.
 SLOTS = 257
@@ -113,7 +113,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
     below 80 it is more.
     """
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare(spark)
     shared_dir(spark)
     texts = docs.select("doc_id", "text")
     signed = texts.mapInArrow(_sign(shingle), "doc_id long, n_shingles long, set_a long, set_b long, "

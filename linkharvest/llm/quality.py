@@ -18,8 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkharvest.llm.words import Words, mix, slices
-from linkharvest.sources.scratch import ship_library
+from linkharvest.llm.words import Words, mix, prepare, slices
 
 CELLS = 1 << 12
 VOTERS = ("few_signs", "few_capitals", "varied_words", "few_echoes", "sentences", "usual_words", "enough_words")
@@ -117,7 +116,7 @@ def _described(docs: DataFrame, features: bool) -> DataFrame:
 
 def fit(docs: DataFrame, sample: int = 8_000, ridge: float = 1e-5) -> QualityModel:
     """Learns from all documents' votes and trains the scorer on about ``sample`` of them, chosen by a hash of the text."""
-    ship_library(docs.sparkSession)
+    prepare(docs.sparkSession)
     docs = docs.where("length(text) > 0")
     seen = sorted((r.votes, r.n) for r in _described(docs, False).groupBy("votes").agg(F.count(F.lit(1)).alias("n")).collect())
     if not seen:
@@ -144,7 +143,7 @@ def score(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     Texts that are null or empty have score and label 0.
     """
-    ship_library(docs.sparkSession)
+    prepare(docs.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):

@@ -28,8 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linkharvest.llm.words import Words, raw_bytes, runs, slices
-from linkharvest.sources.scratch import ship_library
+from linkharvest.llm.words import Words, prepare, raw_bytes, runs, slices
 
 ANCHOR = 16
 _GROUP_BYTES = 2 << 20
@@ -187,7 +186,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, hot: int = 20_000) -> Data
     if window <= ANCHOR:
         raise ValueError(f"window must be over {ANCHOR} words")
     spark = docs.sparkSession
-    ship_library(spark)
+    prepare(spark)
     texts = docs.select("doc_id", "text")
     # two 64-bit hashes of the text, as one could collide in a large corpus
     versions = texts.select("doc_id", F.xxhash64("text").alias("v"), F.xxhash64(F.lit(1), "text").alias("w"))

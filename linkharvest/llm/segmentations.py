@@ -24,8 +24,7 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkharvest.llm.words import mix, raw_bytes, release_memory, slices
-from linkharvest.sources.scratch import ship_library
+from linkharvest.llm.words import mix, prepare, raw_bytes, release_memory, slices
 
 #: Longer words are cut into runs of this many characters; no piece crosses the cut.
 LONGEST_WORD = 24
@@ -284,7 +283,7 @@ def _pieces(name: str) -> Pieces:
 
 def _ship_model(spark: SparkSession, model: str) -> str:
     """Sends the model file to all executors; returns its name there."""
-    ship_library(spark)
+    prepare(spark)
     spark.sparkContext.addFile(model)
     return model.rstrip("/").rpartition("/")[2]
 

@@ -13,8 +13,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
+
+from linkharvest.sources.scratch import ship_library
 
 SLICE_BYTES = 1 << 19
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 _SPACE = np.zeros(256, bool)
@@ -24,6 +28,17 @@ _BYTE_LOWER = _BYTE.copy()
 _BYTE_LOWER[ord("A"):ord("Z") + 1] = _BYTE[ord("a"):ord("z") + 1]
 
 
+def prepare(spark: SparkSession) -> None:
+    """Readies a session for Python code on executors: ships the library and keeps Arrow batches small.
+
+    Executor and worker each hold whole batches, and texts fill Spark's usual 64 MB. A size that the session already
+    sets stays.
+    """
+    ship_library(spark)
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def release_memory() -> None:
     """Gives freed memory back to the system. Spark keeps Python workers for later tasks, with all they once took."""
     pa.default_memory_pool().release_unused()
