@@ -89,10 +89,14 @@ class Pieces:
     def find(self, keys: np.ndarray) -> np.ndarray:
         """The place of each key among the beginnings of pieces, or -1."""
         out = np.full(len(keys), -1, np.int32)
+        rest = np.arange(len(keys))
         for n, table in enumerate(self.tables):
             at = table[self._cells(keys, n)]
-            hit = (at >= 0) & (self.keys[at] == keys)
-            out[hit] = at[hit]
+            used = np.flatnonzero(at >= 0)  # a key is in a later table only if another one has its cell in this one
+            rest, keys, at = rest[used], keys[used], at[used]
+            hit = self.keys[at] == keys
+            out[rest[hit]] = at[hit]
+            rest, keys = rest[~hit], keys[~hit]
         return out
 
 
@@ -129,7 +133,7 @@ class Lattice:
         single = np.flatnonzero(lone & (utf8 == 1))
         self.ids[single, 0] = pieces.bytes[chars[single].astype(np.int64)]
         total = np.zeros(len(chars) + widest + 1, np.float32)
-        order = np.argsort(self.left, kind="stable")
+        order = np.argsort(self.left.astype(np.uint8), kind="stable")  # sorts small integers by counting
         ends = np.searchsorted(self.left[order], np.arange(1, int(size.max()) + 2))
         for n, (a, b) in enumerate(zip(ends[:-1], ends[1:]), 1):
             here, wide = order[a:b], min(n, widest)
