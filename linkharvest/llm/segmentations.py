@@ -123,32 +123,35 @@ class Lattice:
             at, keys = at[more], keys[more]
         widest = len(found)
         self.ids = np.full((len(chars), widest), -1, np.int32)
-        logs = np.full((len(chars), widest), -np.inf, np.float32)
+        # sums run over columns that are sorted by what is left of their word, so that equal lengths lie together
+        order = np.argsort(self.left.astype(np.uint8), kind="stable")
+        column = np.empty(len(chars), np.int64)
+        column[order] = np.arange(len(chars))
+        logs = np.full((widest, len(chars)), -np.inf, np.float32)
         for n, (at, place) in enumerate(found):
             whole = pieces.ids[place] >= 0
             self.ids[at[whole], n] = pieces.ids[place[whole]]
-            logs[at[whole], n] = pieces.scores[place[whole]]
+            logs[n, column[at[whole]]] = pieces.scores[place[whole]]
         lone = self.ids[:, 0] < 0
-        logs[lone, 0] = _BYTE_LOG_PROB * utf8[lone]
+        logs[0, column[lone]] = _BYTE_LOG_PROB * utf8[lone]
         single = np.flatnonzero(lone & (utf8 == 1))
         self.ids[single, 0] = pieces.bytes[chars[single].astype(np.int64)]
         total = np.zeros(len(chars) + widest + 1, np.float32)
-        order = np.argsort(self.left.astype(np.uint8), kind="stable")  # sorts small integers by counting
         ends = np.searchsorted(self.left[order], np.arange(1, int(size.max()) + 2))
         for n, (a, b) in enumerate(zip(ends[:-1], ends[1:]), 1):
             here, wide = order[a:b], min(n, widest)
-            after = total[here[:, None] + np.arange(1, wide + 1)]
+            after = total[here + np.arange(1, wide + 1)[:, None]]
             if wide == n:
-                after[:, -1] = 0  # the word ends there
-            values = logs[here, :wide] + after
-            top = values.max(1)
-            share = np.exp(values - top[:, None])
-            whole = share.sum(1)
+                after[-1] = 0  # the word ends there
+            after += logs[:wide, a:b]
+            top = after.max(0)
+            share = np.exp(after - top)
+            whole = share.sum(0)
             total[here] = top + np.log(whole)
-            logs[here, :wide] = share / whole[:, None]
-            logs[here, wide:] = 0
+            logs[:wide, a:b] = share / whole
+            logs[wide:, a:b] = 0
         #: The chance of each piece length at a position, given all segmentations of the rest of the word.
-        self.chance = logs
+        self.chance = np.ascontiguousarray(logs.T)[column]
         self.below = np.cumsum(self.chance, axis=1)
         self.below[np.arange(len(chars)), np.minimum(self.left, widest) - 1] = 2  # rounding leaves no gap at the end
 
