@@ -1,6 +1,8 @@
 """Corpus operators against plain Python, on small rows with nulls, empty texts, repeats and clashing columns."""
 
 import random
+import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -121,6 +123,22 @@ def test_licenses(spark):
     assert [(r.license, r.notices) for r in got] == [("ISC", []), (None, ["MIT"]), *[(None, [])] * 4]
 
 
+def test_whole_licenses_in_any_wrapping(spark):
+    known = [(name, text) for name, text in licenses.known_texts() if len(text) > 400]
+    assert {"MIT", "ISC"} <= {name for name, _ in known}
+    head = "The MIT License (MIT)\n\nCopyright (c) 2001 Made-up Owner\nAll rights reserved.\n\n"  # invented for the test
+    wanted, copies = [], []
+    for name, text in known:
+        parts = [" ".join(p.split()) for p in re.split(r"\n\s*\n", text)]
+        for width in (40, 66, 72, 79, 100, 10**6):
+            wanted.append(name)
+            copies.append(head + "\n\n".join(textwrap.fill(p, width, break_long_words=False, break_on_hyphens=False) for p in parts))
+        wanted.append(name)
+        copies.append(text)
+    got = licenses.scan(docs(spark, copies)).orderBy("doc_id").collect()
+    assert [r.license for r in got] == wanted
+
+
 def test_neighbours_with_all_lists_are_exact(spark):
     draw = np.random.default_rng(3)
     x = draw.standard_normal((300, 20)).astype(np.float32)
