@@ -125,7 +125,8 @@ def test_licenses(spark):
 
 def test_whole_licenses_in_any_wrapping(spark):
     known = [(name, text) for name, text in licenses.known_texts() if len(text) > 400]
-    assert {"MIT", "ISC"} <= {name for name, _ in known}
+    assert {"MIT", "ISC", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause",
+            "CC-BY-SA-4.0"} <= {name for name, _ in known}
     head = "The MIT License (MIT)\n\nCopyright (c) 2001 Made-up Owner\nAll rights reserved.\n\n"  # invented for the test
     wanted, copies = [], []
     for name, text in known:
