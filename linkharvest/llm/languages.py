@@ -4,7 +4,7 @@ Two texts are as alike as their sets of byte n-grams (lengths 1 to 4, lower
 case): the blended-spectrum presence kernel, |A & B| / sqrt(|A| |B|). A Nyström
 map onto a few landmark texts per language makes it a short vector, on which
 kernel ridge regression separates each language from the rest. Scoring a block
-of documents takes two matrix products.
+of pieces takes two matrix products; a text has the mean of its pieces' values.
 """
 
 from __future__ import annotations
@@ -22,6 +22,8 @@ from linkharvest.llm.words import prepare, raw_bytes, slices
 
 LENGTHS = 4
 CELLS = 1 << 14
+#: Longer texts are scored in pieces of at most so many bytes, as the n-grams of a long text would fill all cells.
+PIECE = 1 << 13
 _BLOCK = 128
 UNKNOWN = "und"
 
@@ -35,16 +37,31 @@ class LanguageModel:
     weights: np.ndarray
 
 
-def ngram_sets(texts: pa.Array) -> np.ndarray:
-    """The n-gram sets of the texts, hashed into CELLS cells: a 0/1 matrix."""
+def _cut(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' bytes in lower case, cut into even pieces of PIECE bytes at most.
+
+    Returns the bytes, the bounds of all pieces, where the text of each piece ends, and how many pieces each text has.
+    """
     data, at = raw_bytes(pc.utf8_lower(texts))
-    out = np.zeros((len(texts), CELLS), np.uint8)
-    row = np.repeat(np.arange(len(texts), dtype=np.int64) * CELLS, np.diff(at))
-    left = np.repeat(at[1:], np.diff(at)) - np.arange(len(data))
+    size = np.diff(at)
+    count = np.maximum(1, -(-size // PIECE))
+    text = np.repeat(np.arange(len(count)), count)
+    place = np.arange(len(text)) - (np.cumsum(count) - count)[text]
+    return data, np.r_[at[text] + size[text] * place // count[text], at[-1]], at[1:][text], count
+
+
+def ngram_sets(data: np.ndarray, bounds: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The sets of n-grams that begin in each piece, hashed into CELLS cells: a 0/1 matrix."""
+    out = np.zeros((len(ends), CELLS), np.uint8)
+    size = np.diff(bounds)
+    row = np.repeat(np.arange(len(ends), dtype=np.int64) * CELLS, size)
+    left = np.repeat(ends, size) - np.arange(bounds[0], bounds[-1])
+    data = data[bounds[0]:bounds[-1] + LENGTHS - 1]
     code = np.zeros(len(data), np.uint32)
     for n in range(LENGTHS):
         code = code[:len(data) - n] * np.uint32(0x9E3779B1) + data[n:] + np.uint32(n + 1)
-        cell = ((code ^ (code >> np.uint32(15))) * np.uint32(0x85EBCA6B)) >> np.uint32(18)
+        here = code[:len(row)]
+        cell = ((here ^ (here >> np.uint32(15))) * np.uint32(0x85EBCA6B)) >> np.uint32(18)
         whole = left[:len(cell)] > n
         out.reshape(-1)[(row[:len(cell)] + cell)[whole]] = 1
     return out
@@ -60,8 +77,8 @@ def fit(labelled: DataFrame, per_language: int = 500, landmarks: int = 50, ridge
     """Learns from labelled rows (text, lang); rows without text or lang are ignored.
 
     Fits on a sample of about ``per_language`` rows of each language, chosen by
-    a hash of the text, of which ``landmarks`` become landmarks. Only their
-    n-gram sets of 2 KB each come to the driver.
+    a hash of the text, of which ``landmarks`` become landmarks. A long text gives
+    one piece, chosen by its length. Only n-gram sets of 2 KB each come to the driver.
     """
     prepare(labelled.sparkSession)
     rows = labelled.select("text", "lang").where("lang IS NOT NULL AND length(text) > 0")
@@ -71,8 +88,10 @@ def fit(labelled: DataFrame, per_language: int = 500, landmarks: int = 50, ridge
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            sets = np.packbits(ngram_sets(part.column("text")), axis=1)
-            yield pa.record_batch([part.column("lang"), pa.array([x.tobytes() for x in sets], pa.binary())], ["lang", "grams"])
+            data, bounds, ends, count = _cut(part.column("text"))
+            chosen = np.cumsum(count) - count + pc.binary_length(part.column("text")).to_numpy() % count
+            sets = [np.packbits(ngram_sets(data, bounds[i:i + 2], ends[i:i + 1])).tobytes() for i in chosen]
+            yield pa.record_batch([part.column("lang"), pa.array(sets, pa.binary())], ["lang", "grams"])
 
     known = sorted((r.lang, bytes(r.grams)) for r in sample.select("lang", "text").mapInArrow(
         pack, "lang string, grams binary").collect())
@@ -110,12 +129,14 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
         base = np.unpackbits(model.landmarks, axis=1).astype(np.float32)
         best, share = [np.zeros(0, int)], [np.zeros(0)]
         for part in slices([pa.record_batch([texts], ["text"])]):
-            for at in range(0, part.num_rows, _BLOCK):
-                sets = ngram_sets(part.column("text").slice(at, _BLOCK)).astype(np.float32)
-                values = 4 * (_kernel(sets, base) @ model.weights).astype(np.float64)
-                odds = np.exp(values - values.max(1, keepdims=True))
-                best.append(values.argmax(1))
-                share.append(1 / odds.sum(1))
+            data, bounds, ends, count = _cut(part.column("text"))
+            pieces = np.concatenate([
+                _kernel(ngram_sets(data, bounds[at:at + _BLOCK + 1], ends[at:at + _BLOCK]).astype(np.float32), base)
+                @ model.weights for at in range(0, len(ends), _BLOCK)]).astype(np.float64)
+            values = 4 * np.add.reduceat(pieces, np.cumsum(count) - count) / count[:, None]
+            odds = np.exp(values - values.max(1, keepdims=True))
+            best.append(values.argmax(1))
+            share.append(1 / odds.sum(1))
         return pa.StructArray.from_arrays([pa.array(names[np.concatenate(best)], pa.string()),
                                            pa.array(np.concatenate(share))], ["lang_pred", "score"])
 

@@ -82,6 +82,21 @@ def test_languages_on_held_out_texts(spark):
     assert languages.identify(docs(spark, ["abc"]), nothing).first().lang_pred == "und"
 
 
+def test_languages_of_very_long_texts(spark):
+    draw = random.Random(3)
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    # invented languages of the same letters, each with a large vocabulary of its own
+    vocabulary = {lang: ["".join(draw.choices(letters, weights, k=draw.randint(2, 9))) for _ in range(30_000)]
+                  for lang, weights in (("aa", range(10, 36)), ("bb", range(35, 9, -1)))}
+    make = lambda lang, n: " ".join(draw.choices(vocabulary[lang], k=n))
+    known = ["aa", "bb"] * 40
+    model = languages.fit(docs(spark, [make(x, 150) for x in known], lang=known))
+    long = ["aa", "bb"] * 3
+    got = languages.identify(docs(spark, [make(x, 400_000) for x in long]), model).orderBy("doc_id").collect()
+    assert [r.lang_pred for r in got] == long
+    assert all(r.score > 0.6 for r in got)
+
+
 def test_fingerprints(spark, texts):
     df = docs(spark, texts).withColumn("f", fingerprints.fingerprint(spark, "text"))
     rows = {r.doc_id: r for r in df.select(
