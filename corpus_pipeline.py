@@ -1,6 +1,6 @@
 """From raw documents to token sequences for training, in five stages.
 
-Every stage reads what the one before has kept: documents without a known
+Every stage reads what the one before has kept: documents in no known
 language go, near-duplicates are reduced to one per group, passages that an
 earlier document has are cut, sources and languages are mixed to target shares,
 and what is left is encoded.
@@ -20,9 +20,24 @@ from linkharvest.sources.tables import read_table
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps documents that have a language, and fills in the language where it is missing."""
-    found = languages.identify(docs, languages.fit(docs)).where(F.col("lang_pred") != languages.UNKNOWN)
-    return found.withColumn("lang", F.coalesce("lang", "lang_pred")).select(*docs.columns)
+    """Keeps texts in a language that the labelled ones have; fills in missing languages and corrects wrong ones.
+
+    A quarter of the documents is held out to see how texts score whose language is found right. A text goes if it
+    scores less than one in 10,000 of them, or hardly more than an even share among the languages, as texts in other
+    languages do. Its label is wrong if another language scores as high as nine in ten of them. A few words tell too little to
+    overrule a label.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = languages.fit(docs.where(~held_out))
+    right = languages.identify(docs.where(held_out), model).where("lang = lang_pred")
+    least, clear = right.agg(F.percentile_approx("score", [1e-4, 0.1], 100_000)).first()[0] or (0.0, 1.0)
+    even = 1 / max(1, len(model.languages))
+    brief = F.col("lang").isNotNull() & (F.length("text") < 40)
+    found = languages.identify(docs, model).where((F.col("lang_pred") != languages.UNKNOWN) & (
+        brief | (F.col("score") >= max(least, even + (1 - even) / 6))))
+    wrong = ~brief & (F.col("lang") != F.col("lang_pred")) & (F.col("score") >= clear)
+    return found.withColumn("lang", F.when(wrong, F.col("lang_pred")).otherwise(F.coalesce("lang", "lang_pred"))).select(
+        *docs.columns)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import textwrap
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from linkharvest.llm import fingerprints, hosts, languages, licenses, mixing, near_duplicates, neighbours, quality, repeats
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, label string, score string, version int"
@@ -97,6 +98,19 @@ def test_languages_of_very_long_texts(spark):
     assert all(r.score > 0.6 for r in got)
 
 
+def test_pipeline_drops_unknown_languages_and_corrects_labels(spark):
+    draw = random.Random(6)
+    parts = {"aa": ["ka", "mo", "ri", "tan"], "bb": ["sch", "ung", "ein", "lich"], "cc": ["ñol", "ció", "dad", "yex"],
+             "other": ["жэ", "що", "бы", "ґу"]}
+    make = lambda lang: " ".join("".join(draw.choices(parts[lang], k=3)) for _ in range(30))
+    known = ["aa", "bb", "cc"] * 60
+    # made-up labels: wrong, missing, and two for texts in a language that no label names
+    texts = [make(x) for x in [*known, "aa", "bb", "other", "other"]]
+    rows = docs(spark, texts, lang=[*known, "bb", None, "aa", None])
+    got = {r.doc_id: r.lang for r in corpus_pipeline.known_language(spark, rows, "").collect()}
+    assert got == dict(enumerate([*known, "aa", "bb"]))
+
+
 def test_fingerprints(spark, texts):
     df = docs(spark, texts).withColumn("f", fingerprints.fingerprint(spark, "text"))
     rows = {r.doc_id: r for r in df.select(
