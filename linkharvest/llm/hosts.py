@@ -10,6 +10,7 @@ posterior is high enough. Explicit rules go before the estimate.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,13 +41,27 @@ def host_and_path(url: str = "url") -> tuple[Column, Column]:
             F.regexp_extract(rest, "^[^/?#]*([^?#]*)", 1))
 
 
-def domain_of(host: Column) -> Column:
-    """The registered domain, taken as the last two labels of the host."""
-    return F.substring_index(host, ".", -2)
+def with_levels(hosts: DataFrame) -> DataFrame:
+    """hosts (host, ...) with domain, the registered domain, and suffix, the public suffix under which it is registered.
 
-
-def suffix_of(host: Column) -> Column:
-    return F.substring_index(host, ".", -1)
+    The longest fitting rule of public_suffixes.txt gives the suffix; the last label is one if none fits. ``*`` stands
+    for any label, and ``!`` marks a name that is no suffix although such a rule fits.
+    """
+    lines = (Path(__file__).parent / "public_suffixes.txt").read_text("utf-8").splitlines()
+    rules = [line for line in lines if not line.startswith("//")]
+    tail = lambda n: f"substring_index(host, '.', -{n})"
+    labels = "CASE"
+    for n in range(max(rule.count(".") for rule in rules) + 1, 1, -1):
+        here = [rule for rule in rules if rule.count(".") == n - 1]
+        names = lambda kept: ", ".join(f"'{x}'" for x in kept) or "''"
+        plain = names(r for r in here if r[0] not in "*!")
+        any_label = names(r[2:] for r in here if r[0] == "*")
+        no_suffix = names(r[1:] for r in here if r[0] == "!")
+        labels += (f" WHEN {tail(n)} IN ({plain}) OR (size(split(host, '[.]')) >= {n} AND {tail(n - 1)} IN ({any_label})"
+                   f" AND {tail(n)} NOT IN ({no_suffix})) THEN {n}")
+    return hosts.withColumn("__labels", F.expr(labels + " ELSE 1 END")).select(
+        *hosts.columns, F.expr("substring_index(host, '.', -__labels - 1)").alias("domain"),
+        F.expr("substring_index(host, '.', -__labels)").alias("suffix"))
 
 
 def _shrunk(counts: DataFrame, name: str, parents: DataFrame | None, parent: str | None) -> DataFrame:
@@ -74,9 +89,8 @@ def reputations(outcomes: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     anything is shuffled, so a host with most of the pages is one row.
     """
     host, _ = host_and_path()
-    counts = outcomes.select(host.alias("host"), "good").where("host != '' AND good IS NOT NULL").groupBy("host").agg(
-        F.sum(F.col("good").cast("long")).alias("good"), F.count(F.lit(1)).alias("n")).select(
-        "*", domain_of(F.col("host")).alias("domain"), suffix_of(F.col("host")).alias("suffix"))
+    counts = with_levels(outcomes.select(host.alias("host"), "good").where("host != '' AND good IS NOT NULL").groupBy("host").agg(
+        F.sum(F.col("good").cast("long")).alias("good"), F.count(F.lit(1)).alias("n")))
     shared_dir(outcomes.sparkSession)
     counts = counts.checkpoint()  # each level and its prior read it several times
     suffixes = _shrunk(counts, "suffix", None, None)
@@ -106,8 +120,7 @@ def judge(pages: DataFrame, outcomes: DataFrame, rules: list[Rule], min_good: fl
     spread = by_host.agg(F.first("strength")).scalar()
     above = lambda rows, name: rows.select(name, (F.col("rate") - deviations * F.sqrt(
         F.col("rate") * (1 - F.col("rate")) / (spread + 1))).alias(f"by_{name}"))
-    hosts = judged.select("host").distinct().select("host", domain_of(F.col("host")).alias("domain"),
-                                                    suffix_of(F.col("host")).alias("suffix"))
+    hosts = with_levels(judged.select("host").distinct())
     bounds = hosts.join(scores, "host", "left").join(above(by_domain, "domain"), "domain", "left").join(
         above(by_suffix, "suffix"), "suffix", "left").select(
         "host", F.coalesce("own", "by_domain", "by_suffix").alias("good_bound"))

@@ -133,6 +133,19 @@ def test_hosts(spark):
     assert (got[5].rule, got[5].verdict) == ("x.org/en/", "allow")
 
 
+def test_registered_domains_under_suffixes_of_several_labels(spark):
+    wanted = {"a.b.foo.co.uk": ("foo.co.uk", "co.uk"), "foo.com.au": ("foo.com.au", "com.au"), "co.uk": ("co.uk", "co.uk"),
+              "x.y.example.com": ("example.com", "com"), "a.b.c.ck": ("b.c.ck", "c.ck"), "a.www.ck": ("www.ck", "ck"),
+              "localhost": ("localhost", "localhost"), "": ("", "")}
+    rows = hosts.with_levels(spark.createDataFrame([(h,) for h in wanted], "host string")).collect()
+    assert {r.host: (r.domain, r.suffix) for r in rows} == wanted
+    seen = [(f"http://a.foo.co.uk/{i}", True) for i in range(40)] + [
+        (f"http://s{n}.bad{n}.co.uk/{i}", False) for n in range(9) for i in range(40)]
+    pages = spark.createDataFrame([(1, "http://b.foo.co.uk/"), (2, "http://b.bad1.co.uk/")], "page_id long, url string")
+    got = hosts.judge(pages, spark.createDataFrame(seen, "url string, good boolean"), []).collect()
+    assert {r.page_id: r.verdict for r in got} == {1: "allow", 2: "block"}
+
+
 def test_mixing_meets_targets(spark):
     cells = spark.createDataFrame([(s, l, None, 10 * (1 + i)) for i, (s, l) in enumerate(
         (s, l) for s in ("a", "b", None) for l in ("x", "y"))], "source string, lang string, topic string, tokens long")
