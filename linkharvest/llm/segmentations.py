@@ -7,7 +7,8 @@ down, as the maximum of each set of segmentations that share a beginning, so an
 A* search finds the best ones in order and expands little more than their paths.
 
 The lattice of each distinct word is summed once for a slice of texts; a text's
-lattice is the chain of its words'. Pieces never cross white space.
+lattice is the chain of its words'. Texts are cut only where no piece of the model
+spans the place, so the chain has every segmentation.
 """
 
 from __future__ import annotations
@@ -26,10 +27,9 @@ from pyspark.sql import functions as F
 
 from linkharvest.llm.words import mix, prepare, raw_bytes, release_memory, slices
 
-#: Longer words are cut into runs of this many characters; no piece crosses the cut.
+#: Longer words are cut wherever no piece spans the place.
 LONGEST_WORD = 24
 LONGEST_PIECE = 16
-_UNITS = re.compile(r" ?[^\s]{1,%d}|\s" % LONGEST_WORD)
 _SPACE, _LITERAL = 0x2581, 0x110000
 _TABLE_BITS = 20
 _BYTE_LOG_PROB = -12.0
@@ -57,6 +57,10 @@ class Pieces:
                 if len(name) <= LONGEST_PIECE:
                     names.append(name)
                     ids.append(i)
+        # white space inside pieces does not end a word; only spaces before it belong to one, unless a piece has others
+        inner = "".join(sorted({re.escape(c) for name in names if len(name) > 1 for c in name if c.isspace()}))
+        parted = not any(re.search("[^▁]▁", name) for name in names)
+        self.words = re.compile(rf" *(?:\S|[{inner}])+| +|\s" if parted and inner else r" *\S+| +|\s" if parted else r"(?s:.+)")
         scores = np.array([model.get_score(i) for i in ids])
         if np.all(scores == np.round(scores)):
             # merge ranks, not log-probabilities: piece frequencies fall about as 1 / rank
@@ -99,6 +103,34 @@ class Pieces:
             rest, keys = rest[~hit], keys[~hit]
         return out
 
+    def units(self, text: str) -> list[str]:
+        """The text in parts such that no piece spans two of them."""
+        out = []
+        for word in self.words.findall(text):
+            out += [word] if len(word) <= LONGEST_WORD else self._cut(word)
+        return out
+
+    def _cut(self, word: str) -> list[str]:
+        chars = _characters(word)
+        at, keys, size = np.arange(len(chars)), np.zeros(len(chars), np.uint64), 0
+        reach = at + 1
+        while len(at):
+            keys = _extend(keys, chars[at + size])
+            size += 1
+            place = self.find(keys)
+            whole = (place >= 0) & (self.ids[place] >= 0)
+            reach[at[whole]] = at[whole] + size
+            more = (place >= 0) & (at + size < len(chars))
+            at, keys = at[more], keys[more]
+        ends = np.flatnonzero(np.maximum.accumulate(reach) == np.arange(1, len(chars) + 1)) + 1
+        return [word[a:b] for a, b in zip([0, *ends[:-1].tolist()], ends.tolist())]
+
+
+def _characters(text: str) -> np.ndarray:
+    """Code points as pieces have them: a space is ▁, and a ▁ of the text is a character without a piece."""
+    chars = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    return np.where(chars == 0x20, _SPACE, np.where(chars == _SPACE, _LITERAL, chars)).astype(np.uint64)
+
 
 def _extend(keys: np.ndarray, chars: np.ndarray) -> np.ndarray:
     return (keys + chars + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
@@ -109,9 +141,10 @@ class Lattice:
 
     def __init__(self, words: list[str], pieces: Pieces):
         size = np.fromiter(map(len, words), np.int64, len(words))
-        chars = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32).astype(np.uint64)
-        utf8 = 1 + (chars > 0x7F).astype(np.int64) + (chars > 0x7FF) + (chars > 0xFFFF)
-        chars = np.where(chars == 0x20, _SPACE, np.where(chars == _SPACE, _LITERAL, chars)).astype(np.uint64)
+        text = "".join(words)
+        raw = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+        utf8 = 1 + (raw > 0x7F).astype(np.int64) + (raw > 0x7FF) + (raw > 0xFFFF)
+        chars = _characters(text)
         self.chars, self.starts = chars, np.cumsum(size) - size
         self.left = np.repeat(self.starts + size, size) - np.arange(len(chars))
         at, keys, found = np.arange(len(chars)), np.zeros(len(chars), np.uint64), []
@@ -124,7 +157,7 @@ class Lattice:
         widest = len(found)
         self.ids = np.full((len(chars), widest), -1, np.int32)
         # sums run over columns that are sorted by what is left of their word, so that equal lengths lie together
-        order = np.argsort(self.left.astype(np.uint8), kind="stable")
+        order = np.argsort(self.left.astype(np.min_scalar_type(int(size.max()))), kind="stable")
         column = np.empty(len(chars), np.int64)
         column[order] = np.arange(len(chars))
         logs = np.full((widest, len(chars)), -np.inf, np.float32)
@@ -136,7 +169,8 @@ class Lattice:
         logs[0, column[lone]] = _BYTE_LOG_PROB * utf8[lone]
         single = np.flatnonzero(lone & (utf8 == 1))
         self.ids[single, 0] = pieces.bytes[chars[single].astype(np.int64)]
-        total = np.zeros(len(chars) + widest + 1, np.float32)
+        # sums over long words need more digits
+        total = np.zeros(len(chars) + widest + 1, np.float32 if size.max() < 256 else np.float64)
         ends = np.searchsorted(self.left[order], np.arange(1, int(size.max()) + 2))
         for n, (a, b) in enumerate(zip(ends[:-1], ends[1:]), 1):
             here, wide = order[a:b], min(n, widest)
@@ -309,7 +343,7 @@ def sample_segmentations(docs: DataFrame, model: str, samples: int = 2) -> DataF
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(name)
         for part in slices(batches, budget=1 << 19):
-            units = [_UNITS.findall(" " + t) if t else [] for t in part.column("text").to_pylist()]
+            units = [pieces.units(" " + t) if t else [] for t in part.column("text").to_pylist()]
             flat = [u for doc in units for u in doc]
             codes, known = pd.factorize(np.array(flat, object)) if flat else (np.zeros(0, np.int64), [])
             counts = np.array([len(doc) for doc in units])

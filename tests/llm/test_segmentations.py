@@ -30,3 +30,16 @@ def test_draws_follow_the_lattice():
         assert abs(count / n - chance) < 4 * (chance * (1 - chance) / n) ** 0.5 + 1e-4
     # weighting by inclusion makes the sampled chances add up to one
     assert abs(np.mean([sum(np.exp(s[2] - s[3]) for s in r) for r in found]) - 1) < 0.02
+
+
+def test_units_lose_no_segmentation():
+    pieces = Pieces(MODEL)
+    texts = [" https://www.example.com/international/understanding/configuration", " a" + " " * 40 + "b  c", " x();\r\n  }\r\n",
+             " 東京は日本の首都であり世界最大の都市の一つです。人口は多く、経済と文化の中心でもあります", " " + "ab" * 300]
+    for text in texts:
+        units = pieces.units(text)
+        assert "".join(units) == text
+        parts, whole = Lattice(units, pieces), Lattice([text], pieces)
+        assert np.array_equal(parts.ids >= 0, whole.ids[:, :parts.ids.shape[1]] >= 0)
+        assert (whole.ids >= 0).sum() == (parts.ids >= 0).sum()
+        assert np.allclose(parts.chance, whole.chance[:, :parts.chance.shape[1]], atol=1e-4)
