@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkharvest.llm import (
+    exact_duplicates,
     hosts,
     languages,
     licenses,
@@ -19,6 +20,7 @@ from linkharvest.llm import (
     near_duplicates,
     neighbours,
     quality,
+    ranked_search,
     repeats,
     segmentations,
 )
@@ -100,3 +102,15 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
     """The licence that each document is, and the licence notices in its lines."""
     return licenses.scan(read_table(spark, folder, "documents"))
+
+
+def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The document that stays for each text, and a digest of the text."""
+    docs = read_table(spark, folder, "documents")
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    return exact_duplicates.exact_duplicates(docs).join(docs.select("doc_id", digest.alias("text_sha256")), "doc_id")
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that rank highest for each benchmark text."""
+    return ranked_search.search(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), k=20)

@@ -102,11 +102,14 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 class Words:
-    """The words of a slice: byte ranges, 64-bit hashes and the bounds of each text's words."""
+    """The words of a slice: byte ranges, 64-bit hashes and the bounds of each text's words.
 
-    def __init__(self, texts: pa.Array, lower: bool = False):
+    ``gaps`` tells for each byte value whether it lies between words; by default, those of white space do.
+    """
+
+    def __init__(self, texts: pa.Array, lower: bool = False, gaps: np.ndarray = _SPACE):
         data, at = raw_bytes(texts)
-        word = ~_SPACE[data]
+        word = ~gaps[data]
         first = word.copy()
         first[1:] &= ~word[:-1]
         inner = at[(at > 0) & (at < len(data))]
