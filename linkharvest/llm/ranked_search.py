@@ -125,7 +125,7 @@ class _List:
     def read(self, blocks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(documents, what the term adds to them) of some blocks, each document once and in ascending order."""
         docs = (np.cumsum(self.steps[blocks], axis=1, dtype=np.int64) + self.first[blocks, None]).ravel()
-        once = np.r_[True, docs[1:] != docs[:-1]]
+        once = np.r_[True, docs[1:] != docs[:-1]][:len(docs)]
         docs = docs[once]
         return docs, self.weight * self.scores.share(self.counts[blocks].ravel()[once], self.lengths[docs])
 

@@ -47,6 +47,15 @@ def test_results_equal_brute_force(spark, monkeypatch, shard_bytes, query_bytes)
     assert sorted(map(tuple, got.collect())) == sorted(brute_force(docs, queries, 20))
 
 
+def test_candidates_before_every_block_of_a_list(spark):
+    texts = ["rare"] * 25 + ["common"] * 300
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    twice = docs.unionByName(docs.withColumn("doc_id", docs.doc_id + 1000))
+    got = ranked_search.search(twice, spark.createDataFrame([(1, "rare common")], "item_id long, text string"))
+    both = [*enumerate(texts), *((i + 1000, t) for i, t in enumerate(texts))]
+    assert sorted(map(tuple, got.collect())) == sorted(brute_force(both, [(1, "rare common")], 20))
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a")], "doc_id long, text string")
     queries = docs.withColumnRenamed("doc_id", "item_id")
