@@ -35,7 +35,8 @@ def rake(cells: DataFrame, targets: dict[str, dict[str, float]], tolerance: floa
 
     targets: for each dimension, shares of some of its values. Values that are
     not listed (null too) divide what is left in proportion to their tokens.
-    Where no weights meet all targets, the last of ``cycles`` cycles counts.
+    Where no weights meet all targets, the last of ``cycles`` cycles counts. All
+    weights are 0 where the listed shares leave nothing to the values there are.
     """
     spark = cells.sparkSession
     shared_dir(spark)
@@ -56,7 +57,8 @@ def rake(cells: DataFrame, targets: dict[str, dict[str, float]], tolerance: floa
             for name in targets:
                 total = F.sum("weight").over(Window.partitionBy(name))
                 cells = cells.withColumn("weight", F.when(total > 0, F.col("weight") * F.col(f"__{name}") / total).otherwise(0))
-            cells = cells.withColumn("weight", F.col("weight") / F.sum("weight").over(whole))
+            total = F.sum("weight").over(whole)
+            cells = cells.withColumn("weight", F.when(total > 0, F.col("weight") / total).otherwise(0.0))
         cells = cells.checkpoint()
         off = [cells.groupBy(name).agg(F.abs(F.sum("weight") - F.first(f"__{name}")).alias("off")) for name in targets]
         worst = max((d.agg(F.max("off")).first()[0] or 0.0) for d in off) if off else 0.0
@@ -72,18 +74,19 @@ def mix(docs: DataFrame, targets: dict[str, dict[str, float]], topic: Column | N
     docs: doc_id, text, source, lang. ``tokens`` is the expected size; without
     it, the sample is the largest that meets the targets without repeats.
     Above that size, scarce cells are taken whole. Whether a document is taken
-    depends on its doc_id and the seed. Documents without words are left out.
+    depends on its doc_id and the seed. Documents without words are left out, and
+    all are where the targets leave every weight at 0.
     """
-    marks = {f"__{d}": F.col(d) for d in DIMENSIONS[:2]} | {
-        "__topic": form_of() if topic is None else topic, "__tokens": token_count()}
-    known = docs.withColumns(marks)
-    names = [f"__{d}" for d in DIMENSIONS]
-    cells = rake(known.groupBy(*names).agg(F.sum("__tokens").alias("tokens")).toDF(*DIMENSIONS, "tokens"), targets)
+    own = "_" * (1 + max(map(len, docs.columns)))  # no column of docs begins like this
+    names = [f"{own}{d}" for d in DIMENSIONS]
+    known = docs.withColumns(dict(zip(names, (F.col("source"), F.col("lang"), form_of() if topic is None else topic))) | {
+        f"{own}tokens": token_count()})
+    cells = rake(known.groupBy(*names).agg(F.sum(f"{own}tokens").alias("tokens")).toDF(*DIMENSIONS, "tokens"), targets)
     room = F.min(F.when(F.col("weight") > 0, F.col("tokens") / F.col("weight"))).over(Window.partitionBy(F.lit(0)))
     size = F.lit(float(tokens)) if tokens else room
-    chance = cells.select(*(F.col(d).alias(f"_{d}") for d in DIMENSIONS),
-                          F.least(F.lit(1.0), size * F.col("weight") / F.col("tokens")).alias("__chance"))
+    taken = F.when(F.col("weight") > 0, F.least(F.lit(1.0), size * F.col("weight") / F.col("tokens"))).otherwise(0.0)
+    chance = cells.select(*(F.col(d).alias(f"{own}_{d}") for d in DIMENSIONS), taken.alias(f"{own}chance"))
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), F.lit(1 << 40)) / F.lit(float(1 << 40))
-    match = [F.col(f"__{d}").eqNullSafe(F.col(f"_{d}")) for d in DIMENSIONS]
-    return known.where("__tokens > 0").join(F.broadcast(chance), match).where(draw < F.col("__chance")).select(
-        *(known[c] for c in docs.columns))
+    match = [F.col(f"{own}{d}").eqNullSafe(F.col(f"{own}_{d}")) for d in DIMENSIONS]
+    return known.where(F.col(f"{own}tokens") > 0).join(F.broadcast(chance), match).where(
+        draw < F.col(f"{own}chance")).select(*(known[c] for c in docs.columns))

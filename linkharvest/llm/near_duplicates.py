@@ -7,7 +7,8 @@ are used up in order, a document is done once every slot is below the next rank.
 Because one shingle never gives two slots the same rank, slots are negatively
 correlated and estimates vary less than with independent minima.
 
-Documents that agree on all rows of a band are candidates. Candidates are
+Documents that agree on all rows of a band are candidates, and so are small sets
+that agree but for one or two shingles, since those may share no band. Candidates are
 filtered by two sketches and confirmed on the full sets: one bit of each slot
 estimates the similarity, and the parities of the shingles in 1,024 cells give a
 lower bound of the number of shingles that only one side has. To avoid
@@ -58,11 +59,40 @@ def signatures(keys: np.ndarray, rows: int) -> np.ndarray:
     return out
 
 
+#: Sets of at most so many shingles also meet through what is left of them without one or two shingles.
+SMALL = 14
+
+
+def _remainders(values: np.ndarray, ends: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """(row, bucket) of small sets: one bucket for the set and each rest of it that a linked set can share.
+
+    ``values`` holds the sets' mixed shingles one after the other. A set is named by
+    their sum, so a rest is named by a difference.
+    """
+    rows, names, count = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], np.diff(ends)
+    for n in range(1, SMALL + 1):
+        some = np.flatnonzero(count == n)
+        if not len(some):
+            continue
+        each = values[ends[some][:, None] + np.arange(n)]
+        parts = [each.sum(axis=1, keepdims=True)]
+        apart = n * (100 - percent) // 100  # shingles in which sets of this size may differ
+        if apart >= 1:
+            parts.append(parts[0] - each)
+        if apart >= 2:
+            i, j = np.triu_indices(n, 1)
+            parts.append(parts[0] - each[:, i] - each[:, j])
+        found = np.concatenate(parts, axis=1)
+        rows.append(np.repeat(some, found.shape[1]))
+        names.append(mix(found.ravel() + np.uint64(BANDS)))
+    return np.concatenate(rows), np.concatenate(names)
+
+
 def _lists(values: np.ndarray, size: int) -> pa.Array:
     return pa.FixedSizeListArray.from_arrays(pa.array(values), size).cast(pa.list_(pa.int64()))
 
 
-def _sign(size: int):
+def _sign(size: int, percent: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
             n = part.num_rows
@@ -80,9 +110,13 @@ def _sign(size: int):
             # two sums of mixed hashes name the set
             sums = [np.r_[np.uint64(0), np.cumsum(mix(hashes + np.uint64(c)))] for c in (11, 1 << 60)]
             a, b = (mix(s[ends[1:]] - s[ends[:-1]]).view(np.int64) for s in sums)
+            rows, names = _remainders(mix(hashes + np.uint64(11)), ends, percent)
+            owner = np.r_[np.repeat(np.arange(n), BANDS), rows]
+            buckets = np.r_[bands.reshape(-1), names][np.argsort(owner, kind="stable")].view(np.int64)
             yield pa.record_batch([
                 part.column("doc_id"), pa.array(count), pa.array(a), pa.array(b),
-                _lists(bands.view(np.int64).reshape(-1), BANDS), _lists(odd, CELLS // 64),
+                pa.ListArray.from_arrays(np.r_[0, np.cumsum(np.bincount(owner, minlength=n))].astype(np.int32), buckets),
+                _lists(odd, CELLS // 64),
                 *(pa.array(np.ascontiguousarray(bits[:, i])) for i in range(4))],
                 ["doc_id", "n_shingles", "set_a", "set_b", "bands", "odd", "s0", "s1", "s2", "s3"])
 
@@ -108,15 +142,16 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
 
     docs: doc_id (unique), text; other columns are ignored. Documents link when
     100 * intersection >= percent * union of their ``shingle``-word shingles.
-    Texts that are null or have no words link with nothing. A link at 0.8 is
-    missed by banding with a probability of 3 in a million; for ``percent``
+    Texts that are null or have no words link with nothing. At 80 percent, all links
+    between sets of at most 14 shingles are found; one between larger sets is
+    missed by banding with a probability of 3 in a million. For ``percent``
     below 80 it is more.
     """
     spark = docs.sparkSession
     prepare(spark)
     shared_dir(spark)
     texts = docs.select("doc_id", "text")
-    signed = texts.mapInArrow(_sign(shingle), "doc_id long, n_shingles long, set_a long, set_b long, "
+    signed = texts.mapInArrow(_sign(shingle, percent), "doc_id long, n_shingles long, set_a long, set_b long, "
                               "bands array<long>, odd array<long>, s0 long, s1 long, s2 long, s3 long").checkpoint()
     full = signed.where("n_shingles > 0")
     firsts = full.groupBy("set_a", "set_b", "n_shingles").agg(F.min("doc_id").alias("first"))
@@ -144,7 +179,8 @@ def near_duplicates(docs: DataFrame, shingle: int = 5, percent: int = 80) -> Dat
         apart = differ(f"s{i}" for i in range(4))
         # each shingle of one side alone turns one parity, and a link allows so many of them
         single = differ(f"odd[{i}]" for i in range(CELLS // 64)) * (100 + percent) <= (small + large) * (100 - percent)
-        return (small * 100 >= large * percent) & (apart <= most) & single
+        # slots of small sets depend on each other and stray further, but few shingles hardly ever share a cell
+        return (small * 100 >= large * percent) & ((large <= CELLS // 16) | (apart <= most)) & single
 
     leaders = buckets.groupBy("bucket").agg(F.min("d").alias("lead"))
     stars = linked(buckets.join(leaders, "bucket").where("d.doc_id > lead.doc_id").where(alike("d", "lead")).select(

@@ -27,6 +27,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from linkharvest.llm.words import Words, prepare, raw_bytes, runs, slices
 
@@ -149,7 +150,7 @@ def _subtrees(window: int):
     return build
 
 
-def _remove(window: int):
+def _remove(window: int, carried: list[str]):
     """Takes the words under the repeated windows out of each text."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -169,19 +170,20 @@ def _remove(window: int):
                 gone.append(total[-1] - len(words))
                 kept.append(b" ".join(words))
             yield pa.record_batch([part.column("doc_id"), pa.array(total, pa.int64()), pa.array(gone, pa.int64()),
-                                   pa.array(kept, pa.binary()).view(pa.string())],
-                                  ["doc_id", "n_words", "n_removed", "kept_text"])
+                                   pa.array(kept, pa.binary()).view(pa.string()), *map(part.column, carried)],
+                                  ["doc_id", "n_words", "n_removed", "kept_text", *carried])
 
     return keep
 
 
-def remove_repeats(docs: DataFrame, window: int = 50, hot: int = 20_000) -> DataFrame:
+def remove_repeats(docs: DataFrame, window: int = 50, hot: int = 20_000, whole: bool = False) -> DataFrame:
     """Per document: doc_id, n_words, n_removed and kept_text (the kept words joined by one space).
 
     docs: doc_id (unique), text; other columns are ignored. A null text has no
     words. Texts shorter than ``window`` words keep all of them. Repeats inside
     one document stay. ``hot`` is the number of places beyond which a prefix is
-    split further; it bounds memory and does not change the result.
+    split further; it bounds memory and does not change the result. With ``whole``,
+    the text as it was and ``row``, a struct of all other columns of docs, follow.
     """
     if window <= ANCHOR:
         raise ValueError(f"window must be over {ANCHOR} words")
@@ -201,6 +203,8 @@ def remove_repeats(docs: DataFrame, window: int = 50, hot: int = 20_000) -> Data
         F.collect_list(F.struct("prefix", "lo", "hi", "hot")).alias("places")).join(copies, "doc_id", "left_anti")
     suffixes = texts.join(by_doc, "doc_id").mapInArrow(
         _suffixes(window), "prefix long, doc_id long, lo int, hi int, words binary")
+    if whole:
+        texts = docs.select("doc_id", "text", F.struct(*(docs[c] for c in docs.columns if c != "text")).alias("row"))
     return _answer(texts, suffixes, copies, window)
 
 
@@ -213,5 +217,7 @@ def _answer(texts: DataFrame, suffixes: DataFrame, copies: DataFrame, window: in
     least = deep.groupBy("prefix").agg(F.min("doc_id").alias("least"))
     found = found.unionByName(deep.join(least, "prefix").where("least < doc_id").select("doc_id", "lo", "hi"))
     spans = found.groupBy("doc_id").agg(F.collect_list(F.struct("lo", "hi")).alias("spans"))
+    schema = T.StructType.fromDDL("doc_id long, n_words long, n_removed long, kept_text string")
+    carried = [f for f in texts.schema if f.name == "row"] and [f for f in texts.schema if f.name != "doc_id"]
     return texts.join(spans.join(copies, "doc_id", "full"), "doc_id", "left").mapInArrow(
-        _remove(window), "doc_id long, n_words long, n_removed long, kept_text string")
+        _remove(window, [f.name for f in carried]), T.StructType([*schema, *carried]))

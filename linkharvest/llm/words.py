@@ -146,7 +146,7 @@ def runs(hashes: np.ndarray, length: int) -> np.ndarray:
 
 #: Shingle hashes have 52 bits, so that the row of a slice fits above them in one sortable integer.
 SHINGLE_BITS = 52
-MAX_ROWS = 1 << (64 - SHINGLE_BITS)
+MAX_ROWS = (1 << (64 - SHINGLE_BITS)) - 1  # the bound above the last row has to fit, too
 
 
 def shingle_keys(texts: pa.Array, size: int) -> np.ndarray:

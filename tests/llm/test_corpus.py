@@ -63,6 +63,17 @@ def test_near_duplicates_equal_brute_force(spark, texts):
         i: (len(s), label[i], label[i] == i) for i, s in enumerate(sets)}
 
 
+def test_all_links_between_short_texts_are_found(spark):
+    draw = random.Random(1)
+    rows = []
+    for i in range(0, 40_000, 2):  # n and n - 1 shingles of four words, or one other shingle on each side
+        words = [f"x{draw.randrange(10**9)}" for _ in range(draw.randrange(8, 17))]
+        rows += [(i, " ".join(words)), (i + 1, " ".join(words[:-1] + ["other"] * (len(words) > 12)))]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(8)
+    groups = near_duplicates.near_duplicates(df, shingle=4)
+    assert groups.where("component_id = doc_id - doc_id % 2").count() == 40_000
+
+
 def test_signatures_estimate_similarity():
     keys = np.sort(np.random.default_rng(1).integers(0, 1 << 52, 1500, dtype=np.uint64))
     both = np.r_[keys[:1000], keys[500:] | np.uint64(1 << 52)]
@@ -157,6 +168,24 @@ def test_mixing_meets_targets(spark):
     assert kept.count("a") == 300 and 160 < len(kept) - 300 < 240
 
 
+def test_mixing_without_any_wanted_value(spark):
+    rows = docs(spark, ["a b"] * 5, lang=["x"] * 5).withColumnsRenamed({"label": "_source", "version": "__tokens"})
+    assert mixing.mix(rows, {"lang": {"y": 1.0}}).count() == 0
+    assert mixing.mix(rows, {"lang": {"x": 1.0}}).columns == rows.columns
+
+
+def test_pipeline_stages_keep_other_columns(spark, texts):
+    clashing = {"label": "row", "score": "kept_text", "version": "n_removed"}
+    rows = docs(spark, [t for t in texts], lang=["aa"] * len(texts)).withColumnsRenamed(clashing)
+    cut = corpus_pipeline.without_repeats(spark, rows, "")
+    want = {i: kept if n else texts[i] for i, (_, n, kept) in removed(texts, 50).items()}
+    got = {r.doc_id: r for r in cut.collect()}
+    assert {i: r.text for i, r in got.items()} == {i: t for i, t in want.items() if t}
+    assert cut.columns == rows.columns and all((r.row, r.n_chars) == ("x", len(r.text)) for r in got.values())
+    first = corpus_pipeline.one_of_each(spark, rows, "")
+    assert first.columns == rows.columns and first.where("doc_id IN (9, 10, 11)").count() == 0
+
+
 def test_licenses(spark):
     isc = licenses.KNOWN["ISC"][0]
     got = licenses.scan(docs(spark, [
