@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkharvest.llm import languages, mixing, near_duplicates, repeats, segmentations
@@ -19,25 +19,38 @@ from linkharvest.sources.scratch import work_dir
 from linkharvest.sources.tables import read_table
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """doc_id, text and lang, and all columns but the text as a struct, whose names no stage can clash with."""
+    return docs.select("doc_id", "text", "lang", F.struct(*(docs[c] for c in docs.columns if c != "text")).alias("row"))
+
+
+def _unpacked(rows: DataFrame, docs: DataFrame, **changed: Column) -> DataFrame:
+    """The columns of docs again, those in ``changed`` with new values."""
+    return rows.select(*(changed.get(c, F.col("row").getField(c)).alias(c) for c in docs.columns))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps texts in a language that the labelled ones have; fills in missing languages and corrects wrong ones.
 
-    A quarter of the documents is held out to see how texts score whose language is found right. A text goes if it
-    scores less than one in 10,000 of them, or hardly more than an even share among the languages, as texts in other
-    languages do. Its label is wrong if another language scores as high as nine in ten of them. A few words tell too little to
-    overrule a label.
+    A quarter of the documents is held out to see how texts score whose language is found right. Scores rise above an
+    even share among the languages as texts get longer, so what is asked of a text grows with its length. A text goes if
+    it scores less than one in 10,000 of the held-out ones, or hardly more than an even share, as texts in other languages
+    do. Its label is wrong if another language scores as high as nine in ten of them, which few words hardly ever do.
     """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    model = languages.fit(docs.where(~held_out))
-    right = languages.identify(docs.where(held_out), model).where("lang = lang_pred")
-    least, clear = right.agg(F.percentile_approx("score", [1e-4, 0.1], 100_000)).first()[0] or (0.0, 1.0)
+    rows = _packed(docs)
+    model = languages.fit(rows.where(~held_out))
     even = 1 / max(1, len(model.languages))
-    brief = F.col("lang").isNotNull() & (F.length("text") < 40)
-    found = languages.identify(docs, model).where((F.col("lang_pred") != languages.UNKNOWN) & (
-        brief | (F.col("score") >= max(least, even + (1 - even) / 6))))
-    wrong = ~brief & (F.col("lang") != F.col("lang_pred")) & (F.col("score") >= clear)
-    return found.withColumn("lang", F.when(wrong, F.col("lang_pred")).otherwise(F.coalesce("lang", "lang_pred"))).select(
-        *docs.columns)
+    length = F.length("text")
+    tells = length / (length + 40)  # how much of a long text's margin a text of this length shows
+    margin = (F.col("score") - even) / tells
+    right = languages.identify(rows.where(held_out), model).where("lang = lang_pred")
+    least, clear = right.agg(F.percentile_approx(margin, 1e-4, 100_000), F.percentile_approx("score", 0.1, 100_000)).first()
+    found = languages.identify(rows, model).where((F.col("lang_pred") != languages.UNKNOWN) & (
+        margin >= max(least or 0.0, (1 - even) / 6)))
+    wrong = (F.col("lang") != F.col("lang_pred")) & (F.col("score") >= (clear or 1.0))
+    lang = F.when(wrong, F.col("lang_pred")).otherwise(F.coalesce("lang", "lang_pred"))
+    return _unpacked(found, docs, text=F.col("text"), lang=lang)
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,10 +61,9 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages that an earlier document has; documents of which nothing is left go."""
-    cut = repeats.remove_repeats(docs).where("n_removed > 0").select("doc_id", "kept_text")
-    text = F.coalesce("kept_text", "text")
-    return docs.join(cut, "doc_id", "left").where(text != "").withColumns(
-        {"text": text, "n_chars": F.length(text).cast("long")}).select(*docs.columns)
+    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
+    found = repeats.remove_repeats(docs, whole=True).where(text != "")
+    return _unpacked(found, docs, text=text, n_chars=F.length(text).cast("long"))
 
 
 def mixed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
