@@ -150,7 +150,7 @@ def _subtrees(window: int):
     return build
 
 
-def _remove(window: int, carried: list[str]):
+def _remove(window: int, whole: bool):
     """Takes the words under the repeated windows out of each text."""
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,10 +168,10 @@ def _remove(window: int, carried: list[str]):
                     np.add.at(drop, spans.values.field("hi").to_numpy() + window, -1)
                     words = [words[i] for i in np.flatnonzero(np.cumsum(drop[:-1]) == 0)]
                 gone.append(total[-1] - len(words))
-                kept.append(b" ".join(words))
+                kept.append(text.as_buffer().to_pybytes() if whole and text.is_valid and not gone[-1] else b" ".join(words))
             yield pa.record_batch([part.column("doc_id"), pa.array(total, pa.int64()), pa.array(gone, pa.int64()),
-                                   pa.array(kept, pa.binary()).view(pa.string()), *map(part.column, carried)],
-                                  ["doc_id", "n_words", "n_removed", "kept_text", *carried])
+                                   pa.array(kept, pa.binary()).view(pa.string()), *([part.column("row")] if whole else [])],
+                                  ["doc_id", "n_words", "n_removed", "kept_text", *["row"] * whole])
 
     return keep
 
@@ -183,7 +183,7 @@ def remove_repeats(docs: DataFrame, window: int = 50, hot: int = 20_000, whole:
     words. Texts shorter than ``window`` words keep all of them. Repeats inside
     one document stay. ``hot`` is the number of places beyond which a prefix is
     split further; it bounds memory and does not change the result. With ``whole``,
-    the text as it was and ``row``, a struct of all other columns of docs, follow.
+    kept_text is the text itself where nothing is removed, and ``row``, a struct of all other columns of docs, follows.
     """
     if window <= ANCHOR:
         raise ValueError(f"window must be over {ANCHOR} words")
@@ -218,6 +218,6 @@ def _answer(texts: DataFrame, suffixes: DataFrame, copies: DataFrame, window: in
     found = found.unionByName(deep.join(least, "prefix").where("least < doc_id").select("doc_id", "lo", "hi"))
     spans = found.groupBy("doc_id").agg(F.collect_list(F.struct("lo", "hi")).alias("spans"))
     schema = T.StructType.fromDDL("doc_id long, n_words long, n_removed long, kept_text string")
-    carried = [f for f in texts.schema if f.name == "row"] and [f for f in texts.schema if f.name != "doc_id"]
+    carried = [f for f in texts.schema if f.name == "row"]
     return texts.join(spans.join(copies, "doc_id", "full"), "doc_id", "left").mapInArrow(
-        _remove(window, [f.name for f in carried]), T.StructType([*schema, *carried]))
+        _remove(window, bool(carried)), T.StructType([*schema, *carried]))

@@ -123,9 +123,18 @@ class Words:
         self.hashes = self._hash(lower)
 
     def _hash(self, lower: bool) -> np.ndarray:
-        sums = np.zeros(len(self.data) + 1, np.uint64)
-        np.cumsum((_BYTE_LOWER if lower else _BYTE)[self.data] * _powers(_MULTIPLIER, len(self.data)), out=sums[1:])
-        return mix((sums[self.ends] - sums[self.starts]) * _powers(_INVERSE, len(self.data) + 1)[self.starts])
+        """Hashes words piece by piece, as sums over bytes take many times the memory of a very long text."""
+        out, at = np.empty(len(self.starts), np.uint64), 0
+        while at < len(out):
+            base = self.starts[at]
+            to = max(at + 1, int(np.searchsorted(self.ends, base + 2 * SLICE_BYTES, "right")))
+            data = self.data[base:self.ends[to - 1]]
+            sums = np.zeros(len(data) + 1, np.uint64)
+            np.cumsum((_BYTE_LOWER if lower else _BYTE)[data] * _powers(_MULTIPLIER, len(data)), out=sums[1:])
+            start, end = self.starts[at:to] - base, self.ends[at:to] - base
+            out[at:to] = mix((sums[end] - sums[start]) * _powers(_INVERSE, len(data) + 1)[start])
+            at = to
+        return out
 
     def __len__(self) -> int:
         return len(self.starts)
