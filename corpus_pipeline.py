@@ -61,7 +61,7 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cuts passages that an earlier document has; documents of which nothing is left go."""
-    text = F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("text"))
+    text = F.col("kept_text")
     found = repeats.remove_repeats(docs, whole=True).where(text != "")
     return _unpacked(found, docs, text=text, n_chars=F.length(text).cast("long"))
 
