@@ -114,9 +114,13 @@ def flatten_record(record: Column | None = None) -> list[Column]:
             *flatten_snippet(snippet)]
 
 
+# Spark's parser also reads single quotes and NaN by default, which JSON does not have.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
 def json_object(text: Column) -> Column:
     """``map<string,string>`` of a JSON object's members (nested values as JSON text)."""
-    return F.from_json(text, "map<string,string>")
+    return F.from_json(text, "map<string,string>", STRICT_JSON)
 
 
 def ci_get(members: Column, name: str) -> Column:
@@ -138,6 +142,12 @@ def parse_published(text: Column) -> Column:
     return parse_utc(F.replace(_rtrim_z(text), F.lit("T"), F.lit(" ")), "yyyy-MM-dd HH:mm:ss")
 
 
+def parse_stored_published(text: Column) -> Column:
+    """publishedAt text of a stored line: 'yyyy-MM-dd HH:mm:ss' or 'yyyy-MM-ddTHH:mm:ssZ', nothing else."""
+    zoned = F.replace(F.substring(text, 1, 19), F.lit("T"), F.lit(" "))
+    return parse_utc(F.when(text.rlike(r"^[\d-]{10}T[\d:]{8}Z\z"), zoned).otherwise(text), "yyyy-MM-dd HH:mm:ss")
+
+
 def parse_retrieved(text: Column) -> Column:
     return parse_utc(text, RETRIEVED_AT_FORMAT)
 
@@ -146,14 +156,14 @@ def _rtrim_z(text: Column) -> Column:
     return F.regexp_replace(text, r"Z+$", "")
 
 
-def snippet_from_json(text: Column) -> Column:
+def snippet_from_json(text: Column, published=parse_published) -> Column:
     """Typed snippet struct from the JSON text of a snippet object; NULL unless an object."""
     m = json_object(text)
     fields = []
     for field, _, kind in SNIPPET_FIELDS:
         raw = ci_get(m, field)
         if kind == "timestamp":
-            v = parse_published(raw)
+            v = published(raw)
         elif kind == "tags":
             v = F.from_json(raw, T.ArrayType(T.StringType()))
         elif kind == "localized":
@@ -194,13 +204,13 @@ _FAST_SCHEMA = T.StructType(
            [T.StructField(x, T.StringType()) for x in ("url", "width", "height")])) for sz in THUMB_SIZES]))])
 
 
-def _fast_snippet(p: Column) -> Column:
+def _fast_snippet(p: Column, published) -> Column:
     """Typed snippet from the exact-case parse ``p`` (a column holding ``_FAST_SCHEMA``)."""
     fields = []
     for field, _, kind in SNIPPET_FIELDS:
         v = p.getField(field)
         if kind == "timestamp":
-            v = parse_published(v)
+            v = published(v)
         elif kind == "thumbnails":
             v = F.when(v.isNotNull(), F.struct(*[
                 F.when(v.getField(sz).isNotNull(), F.struct(
@@ -212,27 +222,22 @@ def _fast_snippet(p: Column) -> Column:
     return F.when(p.isNotNull(), F.struct(*fields)).cast(SNIPPET_SCHEMA)
 
 
-def with_snippet(df: DataFrame, text_col: str, out_col: str = "snippet") -> DataFrame:
+def with_snippet(df: DataFrame, text_col: str, out_col: str = "snippet", published=parse_published) -> DataFrame:
     """Adds ``out_col``, the typed snippet parsed from the JSON text in ``text_col``.
 
     Texts whose declared keys are all spelled exactly are parsed once, as a
     struct, in a projection of their own (so the parse is not repeated per
-    field); texts with a declared key in another case take the field-by-field,
-    case-insensitive path. The struct parse relies on ``from_json`` keeping the
-    other fields of a record with one bad value (Spark's partial results, on by
-    default); without it, every text takes the case-insensitive path.
+    field). Texts with a declared key in another case, and those of which the
+    struct parse keeps nothing, take the field-by-field, case-insensitive path.
+    ``published`` reads the text of publishedAt.
     """
-    from pyspark.sql import SparkSession
-
     # a snippet that is not an object is none
     text = F.when(F.col(text_col).rlike(r"^\s*\{"), F.col(text_col))
-    active = SparkSession.getActiveSession()
-    partial = active is not None and active.conf.get("spark.sql.json.enablePartialResults", "true") == "true"
-    if not partial:
-        return df.withColumn(out_col, snippet_from_json(text))
     staged = df.select("*", F.coalesce(text.rlike(_OTHER_CASE_KEY_RE), F.lit(False)).alias("_other_case"),
-                       F.from_json(text, _FAST_SCHEMA).alias("_parsed"))
-    snippet = F.when(~F.col("_other_case"), _fast_snippet(F.col("_parsed"))).otherwise(snippet_from_json(text))
+                       F.from_json(text, _FAST_SCHEMA, STRICT_JSON).alias("_parsed"))
+    parsed = F.col("_parsed")
+    fast = ~F.col("_other_case") & F.coalesce(*(F.when(parsed[f.name].isNotNull(), True) for f in _FAST_SCHEMA), F.lit(False))
+    snippet = F.when(fast, _fast_snippet(parsed, published)).otherwise(snippet_from_json(text, published))
     return staged.withColumn(out_col, snippet).drop("_other_case", "_parsed")
 
 
@@ -242,7 +247,7 @@ def is_complete_json(text: Column) -> Column:
     The text is parsed as the first of two elements, so anything that ends it
     early or follows it leaves the second one out of place.
     """
-    parts = F.from_json(F.concat(F.lit("["), text, F.lit(',"~end"]')), "array<string>")
+    parts = F.from_json(F.concat(F.lit("["), text, F.lit(',"~end"]')), "array<string>", STRICT_JSON)
     return F.coalesce((F.size(parts) == 2) & (F.try_element_at(parts, F.lit(2)) == "~end"), F.lit(False))
 
 

@@ -164,8 +164,11 @@ def outcomes(decided: DataFrame) -> DataFrame:
 def _decide_200(body: str | None):
     import json
 
+    def no_number(text: str):
+        raise ValueError(f"{text} is no JSON")
+
     try:
-        doc = json.loads(body) if body is not None else None
+        doc = json.loads(body, parse_constant=no_number) if body is not None else None
     except ValueError:
         doc = None
     if not isinstance(doc, dict):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linkharvest.functions.records import (
     SNIPPET_SCHEMA,
+    STRICT_JSON,
     TOMBSTONE_DESCRIPTION,
     ci_get,
     flatten_record,
@@ -35,7 +36,7 @@ def to_records(decided: DataFrame) -> DataFrame:
     items = (
         d.where(F.col("outcome") == "found")
         .select(F.col(KEY).alias("requested_id"), retrieved.alias("retrieved_at"),
-                F.explode(F.from_json(F.try_element_at(env, F.lit("items")), "array<string>")).alias("item"))
+                F.explode(F.from_json(F.try_element_at(env, F.lit("items")), "array<string>", STRICT_JSON)).alias("item"))
         .select("requested_id", "retrieved_at", json_object(F.col("item")).alias("m"))
         .select("requested_id", "retrieved_at",
                 ci_get(F.col("m"), "kind").alias("kind"),

@@ -19,11 +19,13 @@ from pyspark.sql import types as T
 from linkharvest.functions.records import (
     RECORD_SCHEMA,
     STORED_SCHEMA,
+    STRICT_JSON,
     ci_get,
     flatten_record,
     is_complete_json,
     json_object,
     parse_retrieved,
+    parse_stored_published,
     with_snippet,
 )
 
@@ -94,9 +96,12 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     # variant that tells whether the line is complete and its id is a string.
     staged = lines.select("*", json_object(line).alias("_m"), F.try_parse_json(line).alias("_v"))
     id_type = F.schema_of_variant(F.try_variant_get(F.col("_v"), "$.id", "variant"))
-    # a repeated field name leaves no variant; then any id counts
+    # a repeated field name leaves no variant; then the id itself tells its type
+    id_text = ci_get(F.col("_m"), "id")
+    other_type = id_text.rlike(r"^[\[{]") | F.from_json(line, "id double", STRICT_JSON)["id"].isNotNull() | F.from_json(
+        line, "id boolean", STRICT_JSON)["id"].isNotNull()
     ok = F.coalesce(F.col("_m").isNotNull() & is_complete_json(line) & F.when(
-        F.col("_v").isNotNull(), id_type == "STRING").otherwise(ci_get(F.col("_m"), "id").isNotNull()), F.lit(False))
+        F.col("_v").isNotNull(), id_type == "STRING").otherwise(id_text.isNotNull() & ~other_type), F.lit(False))
     parsed = staged.withColumn("ok", ok).drop("_v").select(
         "*",
         ci_get(F.col("_m"), "kind").alias("kind"),
@@ -106,7 +111,7 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
         ci_get(F.col("_m"), "snippet").alias("_snippet_text"),
         ci_get(F.col("_m"), "description").alias("description"),
     ).drop("_m")
-    return with_snippet(parsed, "_snippet_text").drop("_snippet_text")
+    return with_snippet(parsed, "_snippet_text", published=parse_stored_published).drop("_snippet_text")
 
 
 def load_lines(lines: DataFrame, keep=("target", "creation_date", "file_name", "line_no")) -> tuple[DataFrame, DataFrame]:

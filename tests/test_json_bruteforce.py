@@ -8,6 +8,8 @@ from collections import Counter
 import duckdb
 import pytest
 
+from linkharvest.operators import lookup
+from linkharvest.operators import stored as operators
 from linkharvest.plans import service, stored
 
 SIZES = ("default", "medium", "high", "standard", "maxres")
@@ -58,6 +60,41 @@ def published(s):
     return parse_ts(s.rstrip("Z").replace("T", " "), "%Y-%m-%d %H:%M:%S")
 
 
+def test_only_json_is_accepted(spark):
+    """Made-up answers and lines: live and recorded answers agree, and bad lines never load."""
+    bodies = {"{'items':[]}": ("failed", "bad_body"), "{'items':[1]}": ("failed", "bad_body"),
+              '{"items":[NaN]}': ("failed", "bad_body"), '{"items":[]}': ("unavailable", None), '{"items":[1]}': ("found", None),
+              '{"items":[]} x': ("failed", "bad_body"), '[]': ("failed", "bad_body"), '{"items":"a"}': ("failed", "bad_body")}
+    rows = [(str(i), 1, 200, None, body, None) for i, body in enumerate(bodies)]
+    df = spark.createDataFrame(rows, "video_id string, attempt int, status int, error string, body string, answered_at timestamp")
+    recorded = {r.video_id: (r.outcome, r.reason) for r in lookup.replay(df).collect()}
+    for i, (body, want) in enumerate(bodies.items()):
+        live = lookup.run_policy("k", lambda key, credential: (200, None, body), ["c"], {"credential": 0}, lookup.PRIMARY_POLICY)
+        assert recorded[str(i)] == live[1:3] == want, body
+    lines = {"{'id':'A'}": None, '{"id":5,"id":6}': None, '{"id":true,"id":true}': None, '{"id":NaN}': None,
+             '{"id":"B"}': "B", '{"id":"5","id":"5"}': "5", '{"x":1,"x":2,"id":"C"}': "C"}
+    df = spark.createDataFrame([("primary", "2024-05-01", "f", i, x) for i, x in enumerate(lines)],
+                               "target string, creation_date string, file_name string, line_no int, line string")
+    got = {r.line_no: r.id for r in operators.load(df).collect()}
+    assert [got.get(i) for i in range(len(lines))] == list(lines.values())
+
+
+@pytest.mark.parametrize("partial", ["true", "false"])
+def test_published_times_of_stored_lines(spark, partial):
+    times = {"2020-01-01 00:00:00": True, "2020-01-01T00:00:00Z": True, "2020-01-01T00:00:00": False,
+             "2020-01-01 00:00:00Z": False, "2020-01-01T00:00:00ZZ": False, "2020-01-01T00:00:00Z\n": False, "": False}
+    lines = [json.dumps({"id": "A", "snippet": {"publishedAt": t, "title": "t", "tags": 5 if len(t) % 2 else ["x"]}}) for t in times]
+    df = spark.createDataFrame([("primary", "2024-05-01", "f", i, x) for i, x in enumerate(lines)],
+                               "target string, creation_date string, file_name string, line_no int, line string")
+    spark.conf.set("spark.sql.json.enablePartialResults", partial)
+    try:
+        got = {r.line_no: r for r in operators.load(df).collect()}
+    finally:
+        spark.conf.unset("spark.sql.json.enablePartialResults")
+    assert [got[i].snippet_published_at is not None for i in range(len(times))] == list(times.values())
+    assert all(r.snippet_title == "t" for r in got.values())
+
+
 def flat_snippet(sn):
     if not isinstance(sn, dict):
         return {"has_snippet": False}
