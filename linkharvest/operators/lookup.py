@@ -63,6 +63,10 @@ DECIDED_SCHEMA = T.StructType([
     T.StructField("status", T.IntegerType()),
     T.StructField("body", T.StringType()),
     T.StructField("answered_at", T.TimestampType()),
+    # positions of the credentials that were rejected, as far as the answers tell
+    T.StructField("rejected", T.ArrayType(T.IntegerType())),
+    T.StructField("n_unavailable", T.IntegerType()),
+    T.StructField("n_resets", T.IntegerType()),
 ])
 OUTCOME_COLUMNS = (KEY, "outcome", "reason", "attempts", "wait_seconds", "switches")
 
@@ -100,8 +104,9 @@ def replay(replies: DataFrame, policy: RetryPolicy = PRIMARY_POLICY) -> DataFram
     # Copies of an attempt collapse in a combinable aggregation first (map-side),
     # so even a key whose copies make up a large share of the table reaches the
     # per-key window with one row per attempt.
+    credential = F.col("credential") if "credential" in replies.columns else F.lit(None).cast("int").alias("credential")
     r = replies.groupBy(KEY, "attempt").agg(
-        F.max(F.struct("status", "error", "body", "answered_at")).alias("_a")).select(KEY, "attempt", "_a.*")
+        F.max(F.struct("status", "error", "body", "answered_at", credential)).alias("_a")).select(KEY, "attempt", "_a.*")
     # Parse each 200 body once, in its own projection.
     r = r.withColumn("_members", F.when(F.col("status") == 200, json_object(F.col("body"))))
     by_key = Window.partitionBy(KEY).orderBy("attempt")
@@ -145,6 +150,9 @@ def replay(replies: DataFrame, policy: RetryPolicy = PRIMARY_POLICY) -> DataFram
         F.sum("_wait").cast("bigint").alias("wait_seconds"),
         F.sum(is403.cast("int")).cast("int").alias("switches"),
         F.max("_decision").alias("d"),
+        F.array_sort(F.collect_set(F.when(is403, F.col("credential")))).alias("rejected"),
+        F.sum(is503.cast("int")).cast("int").alias("n_unavailable"),
+        F.sum(F.coalesce(is_socket & (error == policy.reset_error), F.lit(False)).cast("int")).cast("int").alias("n_resets"),
     )
     d = F.col("d")
     outcome_col = F.coalesce(d.outcome, F.lit("unanswered"))
@@ -154,6 +162,7 @@ def replay(replies: DataFrame, policy: RetryPolicy = PRIMARY_POLICY) -> DataFram
         F.when(d.outcome == "failed", d.reason).alias("reason"),
         "attempts", "wait_seconds", "switches",
         d.status.alias("status"), d.body.alias("body"), d.answered_at.alias("answered_at"),
+        "rejected", "n_unavailable", "n_resets",
     )
 
 
@@ -191,50 +200,54 @@ def run_policy(key: str, fetcher, credentials: list, state: dict, policy: RetryP
     import datetime as dt
 
     now = now or (lambda: dt.datetime.now(dt.timezone.utc))
-    attempts = waits = switches = n503 = nreset = 0
+    attempts = waits = n503 = nreset = 0
+    rejected = []
+
+    def decided(outcome, reason=None, status=None, body=None):
+        return (key, outcome, reason, attempts, waits, len(rejected), status, body, now(), rejected, n503, nreset)
+
     while True:
         if state["credential"] >= len(credentials):
             # Every credential was rejected: this key (and any later key of the task)
             # fails, so the run fails without publishing.
-            return (key, "failed", "credentials_exhausted", attempts, waits, switches, None, None, now())
+            return decided("failed", "credentials_exhausted")
         status, error, body = fetcher(key, credentials[state["credential"]])
-        answered = now()
         attempts += 1
         if status == 200:
-            outcome, reason = _decide_200(body)
-            return (key, outcome, reason, attempts, waits, switches, status, body, answered)
+            return decided(*_decide_200(body), status, body)
         if status == 403:
-            switches += 1
+            rejected.append(state["credential"])
             state["credential"] += 1
             continue
         if status == 503:
             n503 += 1
             if n503 > policy.unavailable_retries:
-                return (key, "failed", "unavailable_exhausted", attempts, waits, switches, status, body, answered)
+                return decided("failed", "unavailable_exhausted", status, body)
             policy.sleep(policy.unavailable_wait)
             waits += policy.unavailable_wait
             continue
         if status is None:
+            nreset += error == policy.reset_error
             if policy.retry_resets and error == policy.reset_error:
-                nreset += 1
                 if nreset > policy.reset_retries:
-                    return (key, "failed", "reset_exhausted", attempts, waits, switches, status, body, answered)
+                    return decided("failed", "reset_exhausted", status, body)
                 policy.sleep(policy.reset_wait)
                 waits += policy.reset_wait
                 state["rebuild"] = True
                 continue
-            return (key, "failed", "socket_error", attempts, waits, switches, status, body, answered)
-        return (key, "failed", "http_error", attempts, waits, switches, status, body, answered)
+            return decided("failed", "socket_error", status, body)
+        return decided("failed", "http_error", status, body)
 
 
 def fetch(keys: DataFrame, fetcher_factory, credentials: list, policy: RetryPolicy = PRIMARY_POLICY,
-          partitions: int | None = None, log_every: int = 100) -> DataFrame:
+          partitions: int | None = None, rejected: set[int] = frozenset(), first: int = 0) -> DataFrame:
     """Looks every key up through a caller-supplied fetcher, in parallel tasks.
 
     ``fetcher_factory()`` builds one client per task (and again after a
     connection reset); ``partitions`` bounds the number of concurrent tasks and
     so the request rate against the service. Each task walks its keys under
-    ``policy``. Looking up has side effects: write the result once (see the
+    ``policy``. Credentials at the positions in ``rejected`` are not tried, and
+    ``first`` shifts which one the tasks start with. Looking up has side effects: write the result once (see the
     jobs) instead of evaluating it in several actions, because every action
     would fetch again. Task retries can repeat requests, so fetching is
     at-least-once.
@@ -242,6 +255,7 @@ def fetch(keys: DataFrame, fetcher_factory, credentials: list, policy: RetryPoli
     import pandas as pd
 
     names = [f.name for f in DECIDED_SCHEMA.fields]
+    usable = [i for i in range(len(credentials)) if i not in rejected]
     creds = list(credentials)
 
     def run(batches):
@@ -249,9 +263,9 @@ def fetch(keys: DataFrame, fetcher_factory, credentials: list, policy: RetryPoli
 
         # Tasks start at different credentials, spreading the load over the pool;
         # within a task the order never wraps.
-        ctx = TaskContext.get()
-        shift = ctx.partitionId() % len(creds) if ctx is not None and creds else 0
-        task_creds = creds[shift:] + creds[:shift]
+        shift = (first + TaskContext.get().partitionId()) % len(usable) if usable else 0
+        order = usable[shift:] + usable[:shift]
+        task_creds = [creds[i] for i in order]
         state = {"credential": 0, "rebuild": True}
         client = {}
 
@@ -261,20 +275,10 @@ def fetch(keys: DataFrame, fetcher_factory, credentials: list, policy: RetryPoli
                 state["rebuild"] = False
             return client["fetch"](key, credential)
 
-        import logging
-
-        task_log = logging.getLogger("linkharvest.lookup")
-        done = 0
         for pdf in batches:
-            rows = []
-            for key in pdf[KEY]:
-                rows.append(run_policy(key, call, task_creds, state, policy))
-                done += 1
-                if done % log_every == 0:
-                    # progress only: counts and the credential's position, never its value
-                    task_log.info("looked up %d keys in this task; credential %d of %d in use",
-                                  done, state["credential"] + 1, len(task_creds))
-            yield pd.DataFrame(rows, columns=names)
+            out = pd.DataFrame([run_policy(key, call, task_creds, state, policy) for key in pdf[KEY]], columns=names)
+            out["rejected"] = [[order[i] for i in r] for r in out["rejected"]]
+            yield out
 
     from linkharvest.sources.scratch import ship_library
 

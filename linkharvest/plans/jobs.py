@@ -2,14 +2,15 @@
 
 Each run:
 
-1. computes its frontier (the keys to look up) as a DataFrame;
-2. looks the keys up once, through a ``Service``, and writes the decided
-   answers to a hidden staging folder, so later steps never fetch again;
-3. fails, publishing nothing, when any key failed or stayed unanswered, or when
+1. stages its frontier, the keys to look up;
+2. looks the keys up once, through a service and in parts, and writes the decided
+   answers to a hidden staging folder, so later steps never fetch again. Parts that
+   end report progress and rejected credentials, which later parts then skip;
+3. fails, publishing nothing, as soon as any key failed or stayed unanswered, or
    the rejected credentials reach the size of the credential pool;
 4. turns the answers into records and tombstones, writes them to one staged
    file and registers the table over the stored folder;
-5. publishes that file under ``creation_date=<run day>`` by a single rename;
+5. publishes that file under ``creation_date=<run day>``, its index entries and its manifest row as one unit;
 6. recovers the table's partitions and removes the staging folder it made.
 
 Known keys are read from the stored folder itself (through its key index, see
@@ -24,7 +25,10 @@ stored rows as they were.
 from __future__ import annotations
 
 import datetime as dt
-import logging
+import json
+import random
+import uuid
+from concurrent.futures import ThreadPoolExecutor, as_completed
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -32,8 +36,9 @@ from pyspark.sql import functions as F
 
 from linkharvest.operators import frontier, harvest, lookup, replies
 from linkharvest.sources import snippet_store
+from linkharvest.sources.publishing import read_text
+from linkharvest.sources.run_log import RunLog
 
-log = logging.getLogger("linkharvest.jobs")
 KEY = "video_id"
 
 
@@ -59,25 +64,41 @@ class RecordedService:
     """Answers taken from a table of recorded service answers (one row per attempt)."""
 
     replies: DataFrame
+    #: In how many parts the keys are looked up, so that the run can report in between.
+    parts: int = 4
     #: Whether as many rejections as there are credentials mean that none is left.
     shares_credentials = True
 
-    def decide(self, keys: DataFrame, policy: lookup.RetryPolicy, credentials: list, clock) -> DataFrame:
+    def plan(self, spark: SparkSession, n_keys: int, step: int) -> tuple[int, int]:
+        """(parts to look the keys up in, parts to work on at a time)."""
+        return max(1, min(self.parts, n_keys // step)), self.parts
+
+    def decide(self, keys: DataFrame, policy: lookup.RetryPolicy, credentials: list, part: int, rejected: set[int]) -> DataFrame:
         asked = self.replies.join(keys, KEY, "left_semi")
         return lookup.replay(asked, policy)
 
 
 @dataclass
 class FetcherService:
-    """Answers from a live service through ``factory() -> fetch(key, credential)``."""
+    """Answers from a live service through ``factory() -> fetch(key, credential)``.
+
+    ``partitions`` is the number of concurrent requests; by default, one per core.
+    """
 
     factory: object
     partitions: int | None = None
-    #: Each task tries all credentials by itself; keys stay unanswered once none is left.
+    #: Each part tries all credentials that are left; keys fail once none is.
     shares_credentials = False
 
-    def decide(self, keys: DataFrame, policy: lookup.RetryPolicy, credentials: list, clock) -> DataFrame:
-        return lookup.fetch(keys, self.factory, credentials, policy, self.partitions)
+    def plan(self, spark: SparkSession, n_keys: int, step: int) -> tuple[int, int]:
+        return max(1, min(MAX_PARTS, -(-n_keys // step))), self.partitions or spark.sparkContext.defaultParallelism
+
+    def decide(self, keys: DataFrame, policy: lookup.RetryPolicy, credentials: list, part: int, rejected: set[int]) -> DataFrame:
+        return lookup.fetch(keys, self.factory, credentials, policy, 1, rejected, part)
+
+
+#: More keys than this many times ``log_every`` are looked up in larger parts, as every part is a Spark job.
+MAX_PARTS = 1000
 
 
 @dataclass
@@ -91,16 +112,77 @@ class RunSettings:
     log_every: int = 100
     #: Names the published file; a new id by default.
     run_id: str | None = None
-    #: What the run logs is also added here.
-    lines: list = field(default_factory=list)
+    log: RunLog = field(default_factory=RunLog)
 
     def step(self, name: str) -> None:
         if self.on_step is not None:
             self.on_step(name)
 
-    def report(self, text: str) -> None:
-        log.info(text)
-        self.lines.append(text)
+
+def _look_up(spark: SparkSession, keys: DataFrame, service, policy: lookup.RetryPolicy, settings: RunSettings, path: str) -> dict:
+    """Looks the keys up in parts, several at a time, and writes the decided answers below ``path``.
+
+    Parts that end report how many keys are done and which credentials were
+    rejected; parts that begin after that no longer try those. The first
+    key that fails cancels what is still running, as the run cannot succeed any more.
+    """
+    log, every, total = settings.log, settings.log_every, settings.log.n_total
+    parts, at_a_time = service.plan(spark, total, every)
+    tag = f"lookup-{uuid.uuid4().hex}"
+    sums = {"keys": 0, "switches": 0, "unavailable": 0, "resets": 0}
+    rejected: set[int] = set()
+
+    def one(part: int) -> dict:
+        sc = spark.sparkContext
+        sc.addJobTag(tag)
+        try:
+            mine = keys.where(F.pmod(F.xxhash64(KEY), F.lit(parts)) == part)
+            answers = service.decide(mine, policy, settings.credentials, part, set(rejected))
+            # Keys the service has no answer for are answered with no items.
+            decided = mine.join(answers, KEY, "left").select(
+                KEY, F.coalesce("outcome", F.lit("unavailable")).alias("outcome"), "reason", "attempts", "wait_seconds",
+                F.coalesce("switches", F.lit(0)).alias("switches"), "status", "body",
+                F.coalesce("answered_at", F.lit(settings.clock())).alias("answered_at"),
+                "rejected", "n_unavailable", "n_resets")
+            seen = Observation(f"part-{part}")
+            decided.observe(
+                seen, F.count(F.lit(1)).alias("keys"), F.sum("switches").alias("switches"),
+                F.sum("n_unavailable").alias("unavailable"), F.sum("n_resets").alias("resets"),
+                F.collect_set("rejected").alias("rejected"),
+                F.count_if(F.col("outcome") == "failed").alias("failed"),
+                F.count_if(F.col("outcome") == "unanswered").alias("unanswered"),
+                F.collect_set("reason").alias("reasons"),
+            ).write.mode("errorifexists").parquet(f"{path}/part={part}")
+            return seen.get
+        finally:
+            sc.removeJobTag(tag)
+
+    reported = 0
+    if total:
+        log.add("progress", 0)
+    with ThreadPoolExecutor(at_a_time) as pool:
+        for done in as_completed([pool.submit(one, i) for i in range(parts)]):
+            try:
+                found = done.result()
+                for name in sums:
+                    sums[name] += found[name] or 0
+                for position in sorted({p for some in found["rejected"] for p in some} - rejected):
+                    rejected.add(position)
+                    log.add("credential_rejected", position)
+                while reported + every <= min(sums["keys"], total - 1):
+                    reported += every
+                    log.add("progress", reported)
+                if found["failed"] or found["unanswered"]:
+                    raise RunFailed(f"{found['failed']} keys failed ({', '.join(sorted(found['reasons']))}) and "
+                                    f"{found['unanswered']} stayed unanswered")
+                n = len(settings.credentials)
+                if service.shares_credentials and (len(rejected) or sums["switches"]) >= max(n, 1):
+                    raise RunFailed(f"all {n} credentials were rejected")
+            except BaseException:
+                pool.shutdown(wait=False, cancel_futures=True)
+                spark.sparkContext.cancelJobsWithTag(tag)
+                raise
+    return sums
 
 
 def collect(spark: SparkSession, frontier_df: DataFrame, service, policy: lookup.RetryPolicy,
@@ -109,43 +191,31 @@ def collect(spark: SparkSession, frontier_df: DataFrame, service, policy: lookup
 
     Raises ``RunFailed`` (having published nothing) when the run must fail.
     """
+    log = settings.log
+    try:
+        return _collect(spark, frontier_df, service, policy, settings)
+    except BaseException as e:
+        # the text of other errors may hold a credential, so only their kind is saved
+        log.add("failed", 0, str(e) if isinstance(e, RunFailed) else type(e).__name__)
+        raise
+
+
+def _collect(spark, frontier_df, service, policy, settings) -> DataFrame:
     attempt = snippet_store.new_run_id()
     run_id = settings.run_id or attempt
-    root = settings.store_root.rstrip("/")
+    root, log = settings.store_root.rstrip("/"), settings.log
     staging = f"{root}/_staging/{attempt}"
-    keys = frontier.lookup_keys(frontier_df)
-    answers = service.decide(keys, policy, settings.credentials, settings.clock)
-    started = settings.clock()
-    # Keys the service has no answer for are answered with no items.
-    decided = keys.join(answers, KEY, "left").select(
-        KEY,
-        F.coalesce("outcome", F.lit("unavailable")).alias("outcome"),
-        "reason", "attempts", "wait_seconds",
-        F.coalesce("switches", F.lit(0)).alias("switches"),
-        "status", "body",
-        F.coalesce("answered_at", F.lit(started)).alias("answered_at"),
-    )
-    # Run metrics are observed while the answers are staged: no extra pass.
-    metrics = Observation("lookup_metrics")
-    decided.observe(
-        metrics,
-        F.count(F.lit(1)).alias("n_keys"),
-        F.sum((F.col("outcome") == "failed").cast("long")).alias("n_failed"),
-        F.sum((F.col("outcome") == "unanswered").cast("long")).alias("n_unanswered"),
-        F.sum("switches").alias("switches"),
-    ).write.mode("errorifexists").parquet(f"{staging}/answers")
+    # The keys are staged, so that the frontier is worked out once.
+    counted = Observation("keys")
+    frontier.lookup_keys(frontier_df).observe(counted, F.count(F.lit(1)).alias("n")).write.parquet(f"{staging}/keys")
+    log.n_total = n_keys = int(counted.get["n"])
+    log.add("started", 0, f"run {run_id}")
+    sums = _look_up(spark, spark.read.schema(f"{KEY} string").parquet(f"{staging}/keys"), service, policy, settings,
+                    f"{staging}/answers")
     settings.step("looked_up")
-    staged = spark.read.parquet(f"{staging}/answers")
-    s = metrics.get
-    n_keys = int(s["n_keys"])
-    for i in range(settings.log_every, n_keys + 1, settings.log_every):
-        log.info("run %s: looked up %d of %d keys", run_id, i, n_keys)
-    settings.report(f"run {run_id}: looked up {n_keys} keys, {s['n_failed'] or 0} failed, {s['n_unanswered'] or 0} "
-                    f"unanswered, {s['switches'] or 0} credential switches")
-    if (s["n_failed"] or 0) > 0 or (s["n_unanswered"] or 0) > 0:
-        raise RunFailed(f"run {run_id}: {s['n_failed']} keys failed and {s['n_unanswered']} stayed unanswered")
-    if service.shares_credentials and settings.credentials is not None and (s["switches"] or 0) >= max(len(settings.credentials), 1):
-        raise RunFailed(f"run {run_id}: all {len(settings.credentials)} credentials were rejected")
+    log.add("service_unavailable", sums["unavailable"])
+    log.add("connection_reset", sums["resets"])
+    staged = spark.read.parquet(f"{staging}/answers").drop("part")
     settings.step("staged")
     records = replies.to_records(staged).drop("requested_id")
 
@@ -156,8 +226,9 @@ def collect(spark: SparkSession, frontier_df: DataFrame, service, policy: lookup
 
     result = snippet_store.append_batch(spark, records, root, settings.run_date, n_keys, run_id, staging, before_publish)
     settings.step("published")
+    log.add("published", result["n_rows"], f"in {result['files']}")
     snippet_store.recover_partitions(spark, settings.table)
-    settings.report(f"run {run_id}: published {result['n_rows']} rows in {result['files']}")
+    log.add("concluded", n_keys)
     # The staging folder was made by this run; once published it is no longer needed.
     snippet_store.remove_own_folder(spark, staging)
     return snippet_store.published_rows(spark, root, settings.run_date, result["files"])
@@ -200,28 +271,7 @@ class CollectionConfig:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "CollectionConfig":
         """Reads a JSON configuration file from any Hadoop file system."""
-        import json
-
-        jvm = spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        stream = fs.open(p)
-        try:
-            text = jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-        finally:
-            stream.close()
-        return cls.from_dict(json.loads(text))
-
-
-def _save_log(spark: SparkSession, path: str, lines: list[str]) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(p, True)
-    try:
-        out.write(bytearray("\n".join(lines) + "\n", "utf-8"))
-    finally:
-        out.close()
+        return cls.from_dict(json.loads(read_text(spark, path)))
 
 
 def run_collection(spark: SparkSession, config: CollectionConfig, links: DataFrame, related: DataFrame | None,
@@ -229,34 +279,24 @@ def run_collection(spark: SparkSession, config: CollectionConfig, links: DataFra
     """Runs the primary job and, when enabled and the primary job succeeded, the
     complementary job. Returns (succeeded, published rows with a ``target`` column).
 
-    The run log is saved to ``config.log_path`` whether or not a job fails. It
-    names credentials only by their position in the shuffled pool.
+    The run log is written to ``config.log_path`` while the jobs work, and is complete
+    whether or not one fails. It names credentials only by their position in the shuffled pool.
     """
-    import random
-
     pool = list(config.credentials)
     random.shuffle(pool)
-    lines = [f"run day {config.run_date}; {len(pool)} credentials; complementary "
-             f"{'on' if config.run_complementary else 'off'}"]
     out = None
-    ok = True
-    try:
-        p = collect_primary(spark, links, related, service_for("primary"), RunSettings(
-            config.primary_root, config.primary_table, config.run_date, pool, lines=lines))
-        out = p.withColumn("target", F.lit("primary"))
-        lines.append(f"primary job published {p.count()} rows")
-        if config.run_complementary:
-            c = collect_complementary(spark, tweets, config.primary_root, service_for("complementary"), RunSettings(
-                config.complementary_root, config.complementary_table, config.run_date, pool, lines=lines))
-            out = out.unionByName(c.withColumn("target", F.lit("complementary")))
-            lines.append(f"complementary job published {c.count()} rows")
-    except RunFailed as e:
-        ok = False
-        lines.append(f"{'primary' if out is None else 'complementary'} job failed: {e}")
-    except BaseException as e:
-        # its text may hold a credential, so only its kind is saved
-        lines.append(f"run broke off: {type(e).__name__}")
-        raise
-    finally:
-        _save_log(spark, config.log_path, lines)
-    return ok, out
+    with RunLog(spark, config.log_path) as log:
+        log.add("configured", len(pool), f"run day {config.run_date}; {len(pool)} credentials; complementary "
+                f"{'on' if config.run_complementary else 'off'}")
+        try:
+            p = collect_primary(spark, links, related, service_for("primary"), RunSettings(
+                config.primary_root, config.primary_table, config.run_date, pool, log=log))
+            out = p.withColumn("target", F.lit("primary"))
+            if config.run_complementary:
+                c = collect_complementary(spark, tweets, config.primary_root, service_for("complementary"), RunSettings(
+                    config.complementary_root, config.complementary_table, config.run_date, pool, log=log))
+                out = out.unionByName(c.withColumn("target", F.lit("complementary")))
+        except RunFailed:
+            log.add("job_failed", 0, "primary" if out is None else "complementary")
+            return False, out
+    return True, out

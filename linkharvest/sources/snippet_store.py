@@ -1,11 +1,11 @@
 """The stored snippet tables: date-partitioned, bzip2-compressed JSON lines.
 
 Layout: ``<root>/creation_date=yyyy-MM-dd/<run id>-<keys requested>.json.bz2``.
-Folders whose name starts with ``_`` (staging, manifest) are invisible to the
-table. A batch is written to a staging folder first and published by renaming
-its single file into the partition folder, so readers see the whole batch or
-nothing, and a stopped run leaves nothing visible. Published files are never
-overwritten, moved or deleted.
+Folders whose name starts with ``_`` (staging, key index, manifest) are invisible
+to the table. A batch is written to a staging folder first: its single data file,
+its entries of the key index and its manifest row. All three are published by
+recorded moves, so after a stop at any moment the next run finds either none of
+them or finishes the rest. Published files are never overwritten, moved or deleted.
 """
 
 from __future__ import annotations
@@ -28,6 +28,16 @@ from linkharvest.functions.records import (
     parse_stored_published,
     with_snippet,
 )
+from linkharvest.sources.publishing import (
+    add_version,
+    exists,
+    file_system,
+    finish_moves,
+    latest_version,
+    names,
+    publish_moves,
+    rename,
+)
 
 # Text formats of timestamps in stored lines; reading accepts 0 to 6 fraction digits.
 WRITE_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSS"
@@ -37,26 +47,15 @@ SUFFIX = ".json.bz2"
 MANIFEST_SCHEMA = "run_id string, creation_date string, file_name string, n_keys bigint, n_rows bigint"
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Deletes a staging folder that the calling run created itself."""
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     if fs.exists(p):
         fs.delete(p, True)
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def has_partitions(spark: SparkSession, root: str) -> bool:
-    fs, p = _fs(spark, root)
+    fs, p = file_system(spark, root)
     if not fs.exists(p):
         return False
     return any(s.getPath().getName().startswith("creation_date=") for s in fs.listStatus(p))
@@ -127,19 +126,20 @@ def new_run_id() -> str:
 
 
 def append_batch(spark: SparkSession, records: DataFrame, root: str, run_date: str, n_keys: int,
-                 run_id: str | None = None, staging: str | None = None, before_publish=None) -> dict:
+                 run_id: str | None = None, staging: str | None = None, before_publish=None, on_move=lambda name: None) -> dict:
     """Appends typed records as one new file under ``creation_date=run_date``.
 
     ``records`` has the record fields (kind, etag, id, retrieved_at, snippet,
     description). The batch is written to ``staging`` (by default
-    ``<root>/_staging/<run id>``) and its file renamed into the partition folder;
-    nothing else is touched. ``before_publish`` is called between the two. An empty
-    batch writes no data file. A manifest row is appended either way. One
-    rename publishes the whole batch, so readers see all of it or nothing. Its
-    size is bounded by the service's lookup quota, and rows are streamed.
+    ``<root>/_staging/<run id>``) and moved from there; nothing else is touched.
+    ``before_publish`` is called between the two, and ``on_move`` before each move.
+    An empty batch writes no data file, only a manifest row. Readers see the whole
+    data file or nothing. Its size is bounded by the service's lookup quota, and rows are streamed.
     """
+    root = root.rstrip("/")
+    finish_moves(spark, root)
     run_id = run_id or new_run_id()
-    staged = f"{staging or root.rstrip('/') + '/_staging/' + run_id}/batch"
+    staged = f"{staging or root + '/_staging/' + run_id}/batch"
     rows = records.select(*[F.col(f.name).cast(f.dataType) for f in RECORD_SCHEMA.fields])
     # Build the records once, in parallel, counting them on the way; only the
     # final file is written by one task.
@@ -147,37 +147,37 @@ def append_batch(spark: SparkSession, records: DataFrame, root: str, run_date: s
     rows.observe(counted, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(f"{staged}-records")
     rows = spark.read.parquet(f"{staged}-records")
     n_rows = int(counted.get["n"])
-    published = []
-    part = None
+    moves, published = [], []
     if n_rows:
         rows.coalesce(1).write.mode("errorifexists") \
             .option("compression", CODEC).option("timestampFormat", WRITE_TIMESTAMP_FORMAT) \
             .option("timeZone", "UTC").json(staged)
-        fs, sp = _fs(spark, staged)
-        part = next(s.getPath() for s in fs.listStatus(sp) if s.getPath().getName().startswith("part-"))
+        part = next(n for n in names(spark, staged) if n.startswith("part-"))
+        published = [f"{run_id}-{n_keys}{SUFFIX}"]
+        file = f"creation_date={run_date}/{published[0]}"
+        _write_entries(spark, rows, [file], f"{staged}-keys")
+        moves = [(f"{staged}/{part}", f"{root}/{file}"), (f"{staged}-keys", f"{_index(spark, root)}/{run_id}")]
+    row = [(run_id, run_date, published[0] if published else None, int(n_keys), n_rows)]
+    spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.parquet(f"{staged}-manifest")
+    moves.append((f"{staged}-manifest", f"{root}/_manifest/{run_id}"))
     if before_publish is not None:
         before_publish()
-    if part is not None:
-        part_dir = f"{root.rstrip('/')}/creation_date={run_date}"
-        fs.mkdirs(_fs(spark, part_dir)[1])
-        published = [f"{run_id}-{n_keys}{SUFFIX}"]
-        if not fs.rename(part, _fs(spark, f"{part_dir}/{published[0]}")[1]):
-            raise OSError(f"could not publish {part} in {part_dir}")
-        index_rows(spark, root, rows.select(F.lit(f"creation_date={run_date}/{published[0]}").alias("file"), "id"))
-    write_manifest(spark, root, run_id, run_date, published[0] if published else None, n_keys, n_rows)
+    publish_moves(spark, root, run_id, moves, on_move)
     return {"run_id": run_id, "creation_date": run_date, "files": published, "n_keys": n_keys, "n_rows": n_rows}
 
 
 INDEX_DIR = "_keys"
 INDEX_SCHEMA = "file string, id string"
+#: Size that files of a compacted key index should have.
+INDEX_FILE_BYTES = 128 << 20
 
 
 def data_files(spark: SparkSession, root: str) -> list[str]:
     """Data files of the store, as ``creation_date=<day>/<name>`` paths."""
-    fs, p = _fs(spark, root)
+    fs, p = file_system(spark, root)
     if not fs.exists(p):
         return []
-    pattern = _fs(spark, f"{root.rstrip('/')}/creation_date=*/*")[1]
+    pattern = file_system(spark, f"{root.rstrip('/')}/creation_date=*/*")[1]
     out = []
     for st in fs.globStatus(pattern) or []:
         name = st.getPath().getName()
@@ -186,47 +186,85 @@ def data_files(spark: SparkSession, root: str) -> list[str]:
     return out
 
 
-def index_rows(spark: SparkSession, root: str, rows: DataFrame) -> None:
-    """Appends (file, id) rows to the key index; NULL ids are not indexed."""
-    rows.where(F.col("id").isNotNull()).distinct().write.mode("append").parquet(f"{root.rstrip('/')}/{INDEX_DIR}")
+def _index(spark: SparkSession, root: str) -> str:
+    """Folder of the key index in force: the latest version, in which every batch has a folder."""
+    folder = f"{root.rstrip('/')}/{INDEX_DIR}"
+    return latest_version(spark, folder) or f"{folder}/v{0:08d}"
+
+
+def _read_index(spark: SparkSession, root: str) -> DataFrame:
+    return spark.read.schema(INDEX_SCHEMA).option("recursiveFileLookup", "true").parquet(_index(spark, root))
+
+
+def _write_entries(spark: SparkSession, ids: DataFrame, files: list[str], path: str) -> None:
+    """Writes index entries: the distinct ids, and the names of the files they are from, even of files without any."""
+    marks = spark.createDataFrame([(f, None) for f in files], INDEX_SCHEMA).coalesce(1)
+    ids.select(F.lit(None).cast("string").alias("file"), "id").where("id IS NOT NULL").distinct().unionByName(
+        marks).write.parquet(path)
 
 
 def index_files(spark: SparkSession, root: str, files: list[str]) -> None:
-    """Indexes the ids of stored data files (paths relative to the store root)."""
-    paths = [f"{root.rstrip('/')}/{f}" for f in files]
-    ids = (spark.read.schema("id string").option("mode", "PERMISSIVE").json(paths)
-           .select(F.regexp_extract(F.input_file_name(), r"(creation_date=[^/]+/[^/]+)$", 1).alias("file"), "id"))
-    index_rows(spark, root, ids)
+    """Indexes the ids of stored data files (paths relative to the store root); all of them appear at once."""
+    root, unit = root.rstrip("/"), new_run_id()
+    ids = spark.read.schema("id string").option("mode", "PERMISSIVE").json([f"{root}/{f}" for f in files])
+    _write_entries(spark, ids, files, draft := f"{root}/{INDEX_DIR}/_draft-{unit}")
+    rename(spark, draft, f"{_index(spark, root)}/{unit}")
 
 
 def known_ids(spark: SparkSession, root: str) -> DataFrame | None:
     """Non-NULL ids held by the store, read from its key index (a narrow parquet table).
 
-    Data files the index does not cover yet (files from another writer, or a run
-    stopped between publishing and indexing) are indexed first, so the result
-    always covers every published file. Only file names pass through the
-    driver, never ids.
+    Data files the index does not cover yet (files from another writer) are
+    indexed first, so the result always covers every published file. Only file
+    names pass through the driver, never ids.
     """
+    finish_moves(spark, root.rstrip("/"))
     files = data_files(spark, root)
     if not files:
         return None
-    index = f"{root.rstrip('/')}/{INDEX_DIR}"
     covered = set()
-    if exists(spark, index):
-        covered = {r["file"] for r in spark.read.schema(INDEX_SCHEMA).parquet(index).select("file").distinct().collect()}
+    if exists(spark, _index(spark, root)):
+        covered = {r["file"] for r in _read_index(spark, root).select("file").distinct().collect()}
     missing = [f for f in files if f not in covered]
     if missing:
         index_files(spark, root, missing)
-    return spark.read.schema(INDEX_SCHEMA).parquet(index).select("id")
+    return _read_index(spark, root).select("id").where(F.col("id").isNotNull())
+
+
+def index_size(spark: SparkSession, root: str) -> tuple[int, int]:
+    """Number of files of the key index in force, and their bytes."""
+    fs, p = file_system(spark, _index(spark, root))
+    if not fs.exists(p):
+        return 0, 0
+    sizes, found = [], fs.listFiles(p, True)
+    while found.hasNext():
+        status = found.next()
+        if status.getPath().getName().endswith(".parquet"):
+            sizes.append(status.getLen())
+    return len(sizes), sum(sizes)
+
 
+def compact_index(spark: SparkSession, root: str) -> DataFrame | None:
+    """Merges the key index into as few files as its size needs; returns the ids read back from it.
 
-def write_manifest(spark, root, run_id, run_date, file_name, n_keys, n_rows) -> None:
-    row = [(run_id, run_date, file_name, int(n_keys), int(n_rows))]
-    spark.createDataFrame(row, MANIFEST_SCHEMA).write.mode("append").parquet(f"{root.rstrip('/')}/_manifest")
+    The merged index holds every id once and every indexed file once, and takes
+    over by a single rename. Until then, and after a stop, the index before it stays in force. A batch
+    that another run has published meanwhile is indexed again on the next read. Data files are not touched.
+    """
+    if known_ids(spark, root) is None:
+        return None
+    n, size = index_size(spark, root)
+    wanted = 1 + size // INDEX_FILE_BYTES
+    if n > wanted:
+        merged = _read_index(spark, root).distinct().repartition(wanted, "id", "file")
+        add_version(spark, f"{root.rstrip('/')}/{INDEX_DIR}", lambda path: merged.write.parquet(f"{path}/merged"))
+    return _read_index(spark, root).select("id").where(F.col("id").isNotNull()).distinct()
 
 
 def read_manifest(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{root.rstrip('/')}/_manifest")
+    """One row per batch; what a stopped run left is finished first."""
+    finish_moves(spark, root.rstrip("/"))
+    return spark.read.schema(MANIFEST_SCHEMA).option("recursiveFileLookup", "true").parquet(f"{root.rstrip('/')}/_manifest")
 
 
 def published_rows(spark: SparkSession, root: str, run_date: str, files: list[str]) -> DataFrame:
@@ -244,7 +282,7 @@ def published_rows(spark: SparkSession, root: str, run_date: str, files: list[st
 def rows_of_runs(spark: SparkSession, root: str, run_prefix: str) -> DataFrame | None:
     """The rows, flat, of all runs whose id begins with ``run_prefix``; None when they published no file."""
     files = f"{root.rstrip('/')}/creation_date=*/{run_prefix}*{SUFFIX}"
-    fs, pattern = _fs(spark, files)
+    fs, pattern = file_system(spark, files)
     if not fs.globStatus(pattern):
         return None
     return (

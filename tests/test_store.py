@@ -4,6 +4,9 @@ import json
 import os
 import uuid
 
+import pytest
+from pyspark.sql import functions as F
+
 from linkharvest.operators import stored
 from linkharvest.sources import snippet_store
 
@@ -95,6 +98,51 @@ def test_stopped_run_publishes_nothing(spark, scratch, sf):
     assert snippet_store.read_store(spark, root) is None
 
 
+MOVES = ["recorded", "creation_date=2024-05-02", "_keys/", "_manifest/", "moved"]
+
+
+@pytest.mark.parametrize("stop_at", MOVES)
+def test_stop_at_any_move_is_finished_by_the_next_run(spark, scratch, stop_at):
+    root = os.path.join(scratch, f"store-{uuid.uuid4().hex[:8]}")
+    batch = snippet_store.load_lines(lines_df(spark))[0].drop("target", "creation_date", "file_name", "line_no")
+    snippet_store.append_batch(spark, batch.limit(1), root, "2024-05-01", 1)
+
+    def stop(name):
+        if stop_at in name:
+            raise InterruptedError(name)
+
+    with pytest.raises(InterruptedError):
+        snippet_store.append_batch(spark, batch, root, "2024-05-02", 8, on_move=stop)
+    batches = 1 if stop_at == "recorded" else 2
+    for _ in range(2):  # finishing twice changes nothing
+        assert snippet_store.read_manifest(spark, root).count() == batches
+        assert len(snippet_store.data_files(spark, root)) == batches
+        assert snippet_store.known_ids(spark, root).distinct().count() == (1 if batches == 1 else 5)
+    assert snippet_store.index_size(spark, root)[0] >= batches
+
+
+def test_compacting_the_key_index(spark, scratch):
+    root = os.path.join(scratch, f"store-{uuid.uuid4().hex[:8]}")
+    batch = snippet_store.load_lines(lines_df(spark))[0].drop("target", "creation_date", "file_name", "line_no")
+    for day in range(1, 5):
+        snippet_store.append_batch(spark, batch, root, f"2024-05-0{day}", 8)
+    no_ids = batch.limit(1).withColumn("id", F.lit(None).cast("string"))
+    snippet_store.append_batch(spark, no_ids, root, "2024-05-05", 1)
+    stored = {f: open(os.path.join(root, f), "rb").read() for f in snippet_store.data_files(spark, root)}
+    ids = {r.id for r in snippet_store.known_ids(spark, root).collect()}
+    before = snippet_store.index_size(spark, root)[0]
+    for _ in range(2):
+        assert sorted(r.id for r in snippet_store.compact_index(spark, root).collect()) == sorted(ids)
+        assert snippet_store.index_size(spark, root)[0] == 1 < before
+    # the batch without ids counts as indexed: reading the known ids adds nothing to the index
+    snippet_store.known_ids(spark, root)
+    assert snippet_store.index_size(spark, root)[0] == 1
+    snippet_store.append_batch(spark, batch.limit(1).withColumn("id", F.lit("new")), root, "2024-05-06", 1)
+    assert {r.id for r in snippet_store.compact_index(spark, root).collect()} == ids | {"new"}
+    assert snippet_store.index_size(spark, root)[0] == 1
+    assert all(open(os.path.join(root, f), "rb").read() == data for f, data in stored.items())
+
+
 def test_key_index_covers_every_file(spark, scratch):
     root = os.path.join(scratch, f"store-{uuid.uuid4().hex[:8]}")
     good, _ = snippet_store.load_lines(lines_df(spark))
