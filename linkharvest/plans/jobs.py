@@ -34,7 +34,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from linkharvest.operators import frontier, harvest, lookup, replies
+from linkharvest.operators import frontier, harvest, lookup, replies, stored
 from linkharvest.sources import snippet_store
 from linkharvest.sources.publishing import read_text
 from linkharvest.sources.run_log import RunLog
@@ -71,7 +71,7 @@ class RecordedService:
 
     def plan(self, spark: SparkSession, n_keys: int, step: int) -> tuple[int, int]:
         """(parts to look the keys up in, parts to work on at a time)."""
-        return max(1, min(self.parts, n_keys // step)), self.parts
+        return max(1, min(self.parts, n_keys // step)), 2
 
     def decide(self, keys: DataFrame, policy: lookup.RetryPolicy, credentials: list, part: int, rejected: set[int]) -> DataFrame:
         asked = self.replies.join(keys, KEY, "left_semi")
@@ -119,12 +119,14 @@ class RunSettings:
             self.on_step(name)
 
 
-def _look_up(spark: SparkSession, keys: DataFrame, service, policy: lookup.RetryPolicy, settings: RunSettings, path: str) -> dict:
+def _look_up(spark: SparkSession, keys: DataFrame, service, policy: lookup.RetryPolicy, settings: RunSettings, path: str,
+             all_or_nothing: bool = True) -> dict:
     """Looks the keys up in parts, several at a time, and writes the decided answers below ``path``.
 
     Parts that end report how many keys are done and which credentials were
     rejected; parts that begin after that no longer try those. The first
-    key that fails cancels what is still running, as the run cannot succeed any more.
+    key that fails cancels what is still running, as the run cannot succeed any more, unless
+    ``all_or_nothing`` is off.
     """
     log, every, total = settings.log, settings.log_every, settings.log.n_total
     parts, at_a_time = service.plan(spark, total, every)
@@ -172,6 +174,8 @@ def _look_up(spark: SparkSession, keys: DataFrame, service, policy: lookup.Retry
                 while reported + every <= min(sums["keys"], total - 1):
                     reported += every
                     log.add("progress", reported)
+                if not all_or_nothing:
+                    continue
                 if found["failed"] or found["unanswered"]:
                     raise RunFailed(f"{found['failed']} keys failed ({', '.join(sorted(found['reasons']))}) and "
                                     f"{found['unanswered']} stayed unanswered")
@@ -215,9 +219,9 @@ def _collect(spark, frontier_df, service, policy, settings) -> DataFrame:
     settings.step("looked_up")
     log.add("service_unavailable", sums["unavailable"])
     log.add("connection_reset", sums["resets"])
-    staged = spark.read.parquet(f"{staging}/answers").drop("part")
+    answers = spark.read.parquet(f"{staging}/answers").drop("part")
     settings.step("staged")
-    records = replies.to_records(staged).drop("requested_id")
+    records = replies.to_records(answers).drop("requested_id")
 
     def before_publish() -> None:
         settings.step("registering")
@@ -242,6 +246,46 @@ def collect_primary(spark: SparkSession, links: DataFrame, related: DataFrame |
     return collect(spark, todo, service, lookup.PRIMARY_POLICY, settings)
 
 
+def recheck_unavailable(spark: SparkSession, stores: dict[str, str], service, settings: RunSettings) -> DataFrame:
+    """Looks up again every key whose latest stored row is a tombstone, and stores the records of videos that are back.
+
+    stores: the root of each stored table by its source name (primary, complementary). Records go to the table that
+    has the tombstone, under the run day and with the run's time, so they supersede it. Tombstones are never
+    written anew, and keys that fail just keep theirs. Returns one row per key: video_id,
+    source, last_checked, outcome, n_stored and recovered (whether a record has the key itself as id).
+    """
+    attempt, log = snippet_store.new_run_id(), settings.log
+    staging = f"{settings.store_root.rstrip('/')}/_staging/{attempt}"
+    tables = {source: snippet_store.read_store(spark, root) for source, root in stores.items()}
+    found = F.when(F.col("snippet").isNotNull(), F.struct(F.lit(1).alias("x")))  # whether there is one is all that counts
+    latest = stored.current({s: df.withColumn("snippet", found) for s, df in tables.items() if df is not None})
+    counted = Observation("keys")
+    latest.where("snippet IS NULL AND id != ''").select(F.col("id").alias(KEY), "source", F.col("retrieved_at").alias(
+        "last_checked")).observe(counted, F.count(F.lit(1)).alias("n")).write.parquet(f"{staging}/keys")
+    keys = spark.read.parquet(f"{staging}/keys")
+    log.n_total = int(counted.get["n"])
+    log.add("started", 0, f"recheck {attempt}")
+    _look_up(spark, keys.select(KEY), service, lookup.PRIMARY_POLICY, settings, f"{staging}/answers", all_or_nothing=False)
+    answers = spark.read.parquet(f"{staging}/answers").drop("part")
+    now = F.date_trunc("millisecond", F.lit(settings.clock()))
+    records = replies.to_records(answers.where("outcome = 'found'")).withColumn("retrieved_at", now)
+    records.join(keys.select(F.col(KEY).alias("requested_id"), "source"), "requested_id").write.parquet(f"{staging}/records")
+    records = spark.read.parquet(f"{staging}/records")
+    for source, root in stores.items():
+        mine = records.where(F.col("source") == source)
+        if not mine.isEmpty():
+            n_keys = mine.select("requested_id").distinct().count()
+            result = snippet_store.append_batch(spark, mine, root, settings.run_date, n_keys)
+            log.add("published", result["n_rows"], f"{source}: {result['files']}")
+            settings.step(f"published {source}")
+    log.add("concluded", log.n_total)
+    per_key = records.groupBy(F.col("requested_id").alias(KEY)).agg(
+        F.count(F.lit(1)).alias("n"), F.max(F.coalesce(F.col("id") == F.col("requested_id"), F.lit(False))).alias("own"))
+    return keys.join(answers.select(KEY, "outcome"), KEY).join(per_key, KEY, "left").select(
+        KEY, "source", "last_checked", "outcome", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_stored"),
+        F.coalesce("own", F.lit(False)).alias("recovered"))
+
+
 def collect_complementary(spark: SparkSession, tweets: dict[str, DataFrame], primary_root: str, service,
                           settings: RunSettings) -> DataFrame:
     """Complementary job: tweet-link keys that neither store holds."""

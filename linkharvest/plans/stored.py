@@ -9,6 +9,7 @@ from pyspark.sql import types as T
 from linkharvest.operators import catalog, stored
 from linkharvest.plans.primary import frontier_incremental
 from linkharvest.sources import scratch, worklist
+from linkharvest.sources.publishing import add_version, latest_version
 from linkharvest.sources.tables import COMPLEMENTARY_STORE, LINE_TABLE, PRIMARY_STORE, Tables
 
 
@@ -42,12 +43,30 @@ def current_snippet_per_video(spark: SparkSession, base: str) -> DataFrame:
     return stored.current_flat(current_view(spark, base))
 
 
-def merge_batch_into_current(spark: SparkSession, base: str) -> DataFrame:
-    lines = Tables(spark, base)[LINE_TABLE]
-    good, _ = stored.snippet_store.load_lines(lines)
-    batch = good.select(F.col("target").alias("source"), "kind", "etag", "id", "retrieved_at", "snippet",
-                        "creation_date")
-    return stored.current_flat(stored.merge_batch(current_view(spark, base), batch))
+def upsert(spark: SparkSession, folder: str, batch: DataFrame, table: str | None = None) -> DataFrame:
+    """Merges a batch into the table of current rows in ``folder`` and returns the table's new rows.
+
+    The merged rows are a new version of the table, which takes over by one rename; readers of
+    the version before are not disturbed. ``table`` names it in the catalog, too.
+    """
+    last = latest_version(spark, folder)
+    rows = stored.merge_batch(spark.read.parquet(last) if last else batch.limit(0), batch)
+    path = add_version(spark, folder, rows.write.parquet)
+    if table is not None:
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} USING parquet LOCATION '{path}'")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+        spark.catalog.refreshTable(table)
+    return spark.read.parquet(path)
+
+
+def merge_batch_into_current(spark: SparkSession, base: str, folder: str | None = None) -> DataFrame:
+    """Upserts the landed lines into a table of the current rows, kept under ``folder`` and begun from the stored tables."""
+    folder = folder or scratch.work_dir(spark, "current")
+    if latest_version(spark, folder) is None:
+        add_version(spark, folder, current_view(spark, base).write.parquet)
+    good, _ = stored.snippet_store.load_lines(Tables(spark, base)[LINE_TABLE])
+    batch = good.select(F.col("target").alias("source"), "kind", "etag", "id", "retrieved_at", "snippet", "creation_date")
+    return stored.current_flat(upsert(spark, folder, batch))
 
 
 def snippet_changes(spark: SparkSession, base: str) -> DataFrame:

@@ -84,7 +84,7 @@ def read_store_flat(spark: SparkSession, root: str) -> DataFrame | None:
 
 
 def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    """Parses raw stored lines; adds ``ok`` and the typed record fields.
+    """Parses raw stored lines; adds ``is_object``, ``ok`` and the typed record fields.
 
     A line loads when it is one complete JSON object whose ``id`` is a string.
     Field names match ignoring case; bad field values become NULL and never
@@ -99,9 +99,10 @@ def parse_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     id_text = ci_get(F.col("_m"), "id")
     other_type = id_text.rlike(r"^[\[{]") | F.from_json(line, "id double", STRICT_JSON)["id"].isNotNull() | F.from_json(
         line, "id boolean", STRICT_JSON)["id"].isNotNull()
-    ok = F.coalesce(F.col("_m").isNotNull() & is_complete_json(line) & F.when(
-        F.col("_v").isNotNull(), id_type == "STRING").otherwise(id_text.isNotNull() & ~other_type), F.lit(False))
-    parsed = staged.withColumn("ok", ok).drop("_v").select(
+    is_object = F.coalesce(F.col("_m").isNotNull() & is_complete_json(line), F.lit(False))
+    has_id = F.when(F.col("_v").isNotNull(), id_type == "STRING").otherwise(id_text.isNotNull() & ~other_type)
+    parsed = staged.withColumn("is_object", is_object).withColumn(
+        "ok", F.col("is_object") & F.coalesce(has_id, F.lit(False))).drop("_v").select(
         "*",
         ci_get(F.col("_m"), "kind").alias("kind"),
         ci_get(F.col("_m"), "etag").alias("etag"),
@@ -155,8 +156,8 @@ def append_batch(spark: SparkSession, records: DataFrame, root: str, run_date: s
         part = next(n for n in names(spark, staged) if n.startswith("part-"))
         published = [f"{run_id}-{n_keys}{SUFFIX}"]
         file = f"creation_date={run_date}/{published[0]}"
-        _write_entries(spark, rows, [file], f"{staged}-keys")
-        moves = [(f"{staged}/{part}", f"{root}/{file}"), (f"{staged}-keys", f"{_index(spark, root)}/{run_id}")]
+        write_entries(spark, rows, [file], f"{staged}-keys")
+        moves = [(f"{staged}/{part}", f"{root}/{file}"), (f"{staged}-keys", f"{index_folder(spark, root)}/{run_id}")]
     row = [(run_id, run_date, published[0] if published else None, int(n_keys), n_rows)]
     spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.parquet(f"{staged}-manifest")
     moves.append((f"{staged}-manifest", f"{root}/_manifest/{run_id}"))
@@ -186,17 +187,17 @@ def data_files(spark: SparkSession, root: str) -> list[str]:
     return out
 
 
-def _index(spark: SparkSession, root: str) -> str:
+def index_folder(spark: SparkSession, root: str) -> str:
     """Folder of the key index in force: the latest version, in which every batch has a folder."""
     folder = f"{root.rstrip('/')}/{INDEX_DIR}"
     return latest_version(spark, folder) or f"{folder}/v{0:08d}"
 
 
 def _read_index(spark: SparkSession, root: str) -> DataFrame:
-    return spark.read.schema(INDEX_SCHEMA).option("recursiveFileLookup", "true").parquet(_index(spark, root))
+    return spark.read.schema(INDEX_SCHEMA).option("recursiveFileLookup", "true").parquet(index_folder(spark, root))
 
 
-def _write_entries(spark: SparkSession, ids: DataFrame, files: list[str], path: str) -> None:
+def write_entries(spark: SparkSession, ids: DataFrame, files: list[str], path: str) -> None:
     """Writes index entries: the distinct ids, and the names of the files they are from, even of files without any."""
     marks = spark.createDataFrame([(f, None) for f in files], INDEX_SCHEMA).coalesce(1)
     ids.select(F.lit(None).cast("string").alias("file"), "id").where("id IS NOT NULL").distinct().unionByName(
@@ -207,8 +208,8 @@ def index_files(spark: SparkSession, root: str, files: list[str]) -> None:
     """Indexes the ids of stored data files (paths relative to the store root); all of them appear at once."""
     root, unit = root.rstrip("/"), new_run_id()
     ids = spark.read.schema("id string").option("mode", "PERMISSIVE").json([f"{root}/{f}" for f in files])
-    _write_entries(spark, ids, files, draft := f"{root}/{INDEX_DIR}/_draft-{unit}")
-    rename(spark, draft, f"{_index(spark, root)}/{unit}")
+    write_entries(spark, ids, files, draft := f"{root}/{INDEX_DIR}/_draft-{unit}")
+    rename(spark, draft, f"{index_folder(spark, root)}/{unit}")
 
 
 def known_ids(spark: SparkSession, root: str) -> DataFrame | None:
@@ -223,7 +224,7 @@ def known_ids(spark: SparkSession, root: str) -> DataFrame | None:
     if not files:
         return None
     covered = set()
-    if exists(spark, _index(spark, root)):
+    if exists(spark, index_folder(spark, root)):
         covered = {r["file"] for r in _read_index(spark, root).select("file").distinct().collect()}
     missing = [f for f in files if f not in covered]
     if missing:
@@ -233,7 +234,7 @@ def known_ids(spark: SparkSession, root: str) -> DataFrame | None:
 
 def index_size(spark: SparkSession, root: str) -> tuple[int, int]:
     """Number of files of the key index in force, and their bytes."""
-    fs, p = file_system(spark, _index(spark, root))
+    fs, p = file_system(spark, index_folder(spark, root))
     if not fs.exists(p):
         return 0, 0
     sizes, found = [], fs.listFiles(p, True)
