@@ -45,11 +45,11 @@ def with_levels(hosts: DataFrame) -> DataFrame:
     """hosts (host, ...) with domain, the registered domain, and suffix, the public suffix under which it is registered.
 
     The longest fitting rule of public_suffixes.txt gives the suffix; the last label is one if none fits. ``*`` stands
-    for any label, and ``!`` marks a name that is no suffix although such a rule fits.
+    for any label, and ``!`` marks a name that is no suffix although such a rule fits. A port does not count.
     """
     lines = (Path(__file__).parent / "public_suffixes.txt").read_text("utf-8").splitlines()
     rules = [line for line in lines if not line.startswith("//")]
-    tail = lambda n: f"substring_index(host, '.', -{n})"
+    tail = lambda n: f"substring_index(__name, '.', -{n})"
     labels = "CASE"
     for n in range(max(rule.count(".") for rule in rules) + 1, 1, -1):
         here = [rule for rule in rules if rule.count(".") == n - 1]
@@ -57,11 +57,12 @@ def with_levels(hosts: DataFrame) -> DataFrame:
         plain = names(r for r in here if r[0] not in "*!")
         any_label = names(r[2:] for r in here if r[0] == "*")
         no_suffix = names(r[1:] for r in here if r[0] == "!")
-        labels += (f" WHEN {tail(n)} IN ({plain}) OR (size(split(host, '[.]')) >= {n} AND {tail(n - 1)} IN ({any_label})"
+        labels += (f" WHEN {tail(n)} IN ({plain}) OR (size(split(__name, '[.]')) >= {n} AND {tail(n - 1)} IN ({any_label})"
                    f" AND {tail(n)} NOT IN ({no_suffix})) THEN {n}")
-    return hosts.withColumn("__labels", F.expr(labels + " ELSE 1 END")).select(
-        *hosts.columns, F.expr("substring_index(host, '.', -__labels - 1)").alias("domain"),
-        F.expr("substring_index(host, '.', -__labels)").alias("suffix"))
+    name = F.regexp_replace("host", ":[0-9]*$", "")
+    return hosts.withColumn("__name", name).withColumn("__labels", F.expr(labels + " ELSE 1 END")).select(
+        *hosts.columns, F.expr("substring_index(__name, '.', -__labels - 1)").alias("domain"),
+        F.expr("substring_index(__name, '.', -__labels)").alias("suffix"))
 
 
 def _shrunk(counts: DataFrame, name: str, parents: DataFrame | None, parent: str | None) -> DataFrame:

@@ -77,14 +77,14 @@ def fit(labelled: DataFrame, per_language: int = 500, landmarks: int = 50, ridge
     """Learns from labelled rows (text, lang); rows without text or lang are ignored.
 
     Fits on a sample of about ``per_language`` rows of each language, chosen by
-    a hash of the text, of which ``landmarks`` become landmarks. A long text gives
+    a hash of the text, of which ``landmarks`` become landmarks. Copies of a text count once. A long text gives
     one piece, chosen by its length. Only n-gram sets of 2 KB each come to the driver.
     """
     prepare(labelled.sparkSession)
     rows = labelled.select("text", "lang").where("lang IS NOT NULL AND length(text) > 0")
     counts = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("n"))
     draw = F.pmod(F.xxhash64(F.lit(5), "text"), F.lit(1 << 30)) / F.lit(float(1 << 30))
-    sample = rows.join(F.broadcast(counts), "lang").where(draw < F.lit(float(per_language)) / F.col("n"))
+    sample = rows.join(F.broadcast(counts), "lang").where(draw < F.lit(float(per_language)) / F.col("n")).dropDuplicates(["lang", "text"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):

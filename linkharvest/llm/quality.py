@@ -115,7 +115,10 @@ def _described(docs: DataFrame, features: bool) -> DataFrame:
 
 
 def fit(docs: DataFrame, sample: int = 8_000, ridge: float = 1e-5) -> QualityModel:
-    """Learns from all documents' votes and trains the scorer on about ``sample`` of them, chosen by a hash of the text."""
+    """Learns from all documents' votes and trains the scorer on about ``sample`` of them.
+
+    These are chosen by a hash of the text, and copies of a text count once.
+    """
     prepare(docs.sparkSession)
     docs = docs.where("length(text) > 0")
     seen = sorted((r.votes, r.n) for r in _described(docs, False).groupBy("votes").agg(F.count(F.lit(1)).alias("n")).collect())
@@ -125,7 +128,7 @@ def fit(docs: DataFrame, sample: int = 8_000, ridge: float = 1e-5) -> QualityMod
     counts = np.array([n for _, n in seen], float)
     posteriors = dict(zip((votes for votes, _ in seen), estimate(patterns, counts).tolist()))
     part = F.pmod(F.xxhash64(F.lit(3), "text"), F.lit(1 << 30)) < int(min(1.0, sample / counts.sum()) * (1 << 30))
-    rows = sorted((r.votes, bytes(r.cells)) for r in _described(docs.where(part), True).collect())
+    rows = sorted((r.votes, bytes(r.cells)) for r in _described(docs.where(part).dropDuplicates(["text"]), True).collect())
     x = np.unpackbits(np.frombuffer(b"".join(c for _, c in rows), np.uint8).reshape(len(rows), -1), axis=1)
     x = x.astype(np.float32)
     x /= np.sqrt(np.maximum(x.sum(1, keepdims=True), 1))

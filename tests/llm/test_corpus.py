@@ -7,6 +7,8 @@ import textwrap
 import numpy as np
 import pytest
 
+from pyspark.sql.classic.dataframe import DataFrame
+
 import corpus_pipeline
 from linkharvest.llm import fingerprints, hosts, languages, licenses, mixing, near_duplicates, neighbours, quality, repeats
 
@@ -147,7 +149,7 @@ def test_hosts(spark):
 def test_registered_domains_under_suffixes_of_several_labels(spark):
     wanted = {"a.b.foo.co.uk": ("foo.co.uk", "co.uk"), "foo.com.au": ("foo.com.au", "com.au"), "co.uk": ("co.uk", "co.uk"),
               "x.y.example.com": ("example.com", "com"), "a.b.c.ck": ("b.c.ck", "c.ck"), "a.www.ck": ("www.ck", "ck"),
-              "localhost": ("localhost", "localhost"), "": ("", "")}
+              "localhost": ("localhost", "localhost"), "": ("", ""), "a.foo.com:8080": ("foo.com", "com")}
     rows = hosts.with_levels(spark.createDataFrame([(h,) for h in wanted], "host string")).collect()
     assert {r.host: (r.domain, r.suffix) for r in rows} == wanted
     seen = [(f"http://a.foo.co.uk/{i}", True) for i in range(40)] + [
@@ -227,6 +229,19 @@ def test_neighbours_with_all_lists_are_exact(spark):
     assert {r.query_id for r in got} == {0, 100, 200}
 
 
+def test_models_fit_on_few_rows_though_one_text_fills_the_table(spark, monkeypatch):
+    draw = random.Random(9)
+    rows = spark.createDataFrame([(" ".join(draw.choices("abcdefgh", k=9)), "aa") for _ in range(300)], "text string, lang string")
+    for seed in range(30):  # a text that the sample takes
+        rows = rows.unionByName(spark.range(1500).selectExpr(f"'copied text {seed}' AS text", "'bb' AS lang"))
+    sizes = []
+    collect = DataFrame.collect
+    monkeypatch.setattr(type(rows), "collect", lambda df: sizes.append(len(out := collect(df))) or out)
+    languages.fit(rows, per_language=500)
+    quality.fit(rows, sample=8_000)
+    assert max(sizes) <= 400
+
+
 def test_quality_finds_reliable_voters():
     draw = np.random.default_rng(5)
     good = draw.random(20_000) < 0.7
