@@ -52,7 +52,8 @@ def component_labels(spark: SparkSession, edges: DataFrame) -> DataFrame:
     know, first their larger neighbours, then their smaller ones, until only
     stars are left. Edges to a giant component's least node are spread over its
     members, not gathered at one label, and the least neighbour is found with a
-    combinable minimum, so a giant component needs no large group.
+    combinable minimum. That minimum is staged before it is joined, so that adaptive
+    execution can split the edges of a node that has a large share of them.
     """
     links = _cut(spark, edges.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                  .where("a IS NOT NULL AND b IS NOT NULL").distinct())
@@ -60,10 +61,11 @@ def component_labels(spark: SparkSession, edges: DataFrame) -> DataFrame:
     links, before = links.where("a != b"), None
     while True:
         both = links.unionByName(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.min("b").alias("m"))
+        least = _cut(spark, both.groupBy("a").agg(F.min("b").alias("m")))
         links = both.join(least, "a").where("b > a").select(
             F.col("b").alias("a"), F.least("a", "m").alias("b")).distinct()
-        least = links.groupBy("a").agg(F.min("b").alias("m"))
+        links = _cut(spark, links)
+        least = _cut(spark, links.groupBy("a").agg(F.min("b").alias("m")))
         links = _cut(spark, links.join(least, "a").select(F.explode(F.array(
             F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
             .select("e.*").where("a != b").distinct())

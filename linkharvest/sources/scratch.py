@@ -50,7 +50,7 @@ def ship_library(spark: SparkSession) -> None:
     import linkharvest
 
     sc = spark.sparkContext
-    if id(sc._jsc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(linkharvest.__file__))
     buf = io.BytesIO()
@@ -69,4 +69,4 @@ def ship_library(spark: SparkSession) -> None:
     finally:
         out.close()
     sc.addPyFile(path)
-    _SHIPPED.add(id(sc._jsc))
+    _SHIPPED.add(sc.applicationId)
