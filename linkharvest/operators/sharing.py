@@ -103,3 +103,42 @@ def shared_within(shares: DataFrame, seconds: int = 3600) -> DataFrame:
         F.min(gap).alias("gap"))
     return per_video.groupBy("user_a", "user_b").agg(
         F.count(F.lit(1)).alias("n_videos"), F.floor(F.min("gap") / 1_000_000).cast("bigint").alias("min_gap_seconds"))
+
+
+def as_posted(mentions: DataFrame, versions: DataFrame) -> DataFrame:
+    """The metadata that each mention's video had when the tweet was posted, or else the first that was fetched after it.
+
+    mentions: tweet_id, video_id, created_at; versions: see ``stored.versions``. basis tells which one it is
+    (before, after, none). Each mention picks from its video's few versions, so no mentions of a video are ever sorted.
+    """
+    shared_dir(mentions.sparkSession)
+    known = versions.select(F.col("id").alias("known"), "versions").checkpoint()
+    before = F.filter("versions", lambda v: v.retrieved_at <= F.col("created_at"))
+    rows = mentions.join(known, F.col(KEY) == F.col("known"), "left").select(
+        "tweet_id", KEY, "created_at", "versions", F.try_element_at(before, F.lit(-1)).alias("before")).select(
+        "*", F.coalesce("before", F.get("versions", F.lit(0))).alias("v"))
+    basis = F.when(F.col("v").isNull(), "none").when(F.col("before").isNull(), "after").otherwise("before")
+    latest = F.try_element_at("versions", F.lit(-1))
+    return rows.select(
+        "tweet_id", KEY, "created_at", basis.alias("basis"), "v.retrieved_at", "v.available", F.col("v.snippet.title").alias("title"),
+        F.col("v.snippet.description").alias("description"), F.col("v.snippet.channelId").alias("channel_id"),
+        F.coalesce(F.col("v.available") & ~latest["available"], F.lit(False)).alias("removed_since"))
+
+
+def audience_overlap(shares: DataFrame, current: DataFrame, least: int = 2) -> DataFrame:
+    """Pairs of channels whose videos at least ``least`` accounts shared both, with the sizes of their audiences.
+
+    Channels with fewer accounts than that cannot be in a pair and go first. These are most of the channels
+    that a very busy account shares, so such an account does not pair up all its channels.
+    """
+    shared_dir(shares.sparkSession)
+    channels = current.select("id", F.col("snippet.channelId").alias("channel")).where("channel IS NOT NULL").checkpoint()
+    audience = shares.where(nonempty(F.col(KEY)) & F.col("user_id").isNotNull()).select(KEY, "user_id").distinct().join(
+        channels, F.col(KEY) == F.col("id")).select("channel", "user_id").distinct().checkpoint()
+    sizes = audience.groupBy("channel").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least).checkpoint()
+    members = audience.join(sizes, "channel").checkpoint()
+    a, b = (members.select("user_id", F.col("channel").alias(f"channel_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab")
+    pairs = a.join(b, "user_id").where("channel_a < channel_b").groupBy("channel_a", "channel_b").agg(
+        F.count(F.lit(1)).alias("n_common"), F.max("n_a").alias("n_a"), F.max("n_b").alias("n_b"))
+    return pairs.where(F.col("n_common") >= least).withColumn(
+        "overlap", F.col("n_common") / (F.col("n_a") + F.col("n_b") - F.col("n_common")))

@@ -74,8 +74,8 @@ def tag_source(stored: dict[str, DataFrame | None]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _best(df: DataFrame) -> DataFrame:
-    """Latest row per id by the current-view order, as a combinable max over a sort key.
+def _best(df: DataFrame, *by: str) -> DataFrame:
+    """Latest row per id (and ``by``) by the current-view order, as a combinable max over a sort key.
 
     The max of (retrieved_at, has_snippet, is_primary, etag, creation_date, row)
     is partial on the map side, so a key stored many times is reduced before the
@@ -85,7 +85,17 @@ def _best(df: DataFrame) -> DataFrame:
         F.col("retrieved_at"), F.col("snippet").isNotNull().alias("a"), (F.col("source") == "primary").alias("p"),
         F.col("etag").alias("e"), F.col("creation_date").alias("d"),
         F.struct(*[F.col(c) for c in df.columns]).alias("row"))
-    return df.groupBy("id").agg(F.max(key).alias("m")).select("m.row.*")
+    return df.groupBy("id", *by).agg(F.max(key).alias("m")).select("m.row.*")
+
+
+def versions(stored: dict[str, DataFrame | None]) -> DataFrame:
+    """One row per video with all its fetches in order of time; of several at one time, the one the current view prefers.
+
+    A video has at most as many versions as there were runs that fetched it, however often it is shared.
+    """
+    rows = _best(tag_source(stored).where("id IS NOT NULL AND retrieved_at IS NOT NULL"), "retrieved_at")
+    version = F.struct("retrieved_at", F.col("snippet").isNotNull().alias("available"), "snippet")
+    return rows.groupBy("id").agg(F.array_sort(F.collect_list(version)).alias("versions"))
 
 
 def current(stored: dict[str, DataFrame | None]) -> DataFrame:

@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from linkharvest.operators import harvest, sharing
+from linkharvest.operators import harvest, sharing, stored
 from linkharvest.plans.complementary import EXTRACT_HARVEST_KEYS_SQL, TWEET_LINKS_SQL
 from linkharvest.plans.primary import EXTRACT_PRIMARY_KEYS_SQL, FRONTIER_INCREMENTAL_SQL
-from linkharvest.plans.stored import CURRENT_SNIPPET_PER_VIDEO_SQL, current_view
+from linkharvest.plans.stored import CURRENT_SNIPPET_PER_VIDEO_SQL, current_view, narrow_stores
 from linkharvest.sources.publishing import add_version
 from linkharvest.sources.scratch import work_dir
 from linkharvest.sources.tables import LINK_TABLE, PRIMARY_STORE, RELATED_TABLE, Tables
@@ -44,6 +44,19 @@ def coordinated_sharing(spark: SparkSession, base: str, seconds: int = 3600) ->
     return sharing.shared_within(harvest.harvest_keys(Tables(spark, base).tweets()), seconds)
 
 
+def mentions_as_posted(spark: SparkSession, base: str) -> DataFrame:
+    """Every mention with the metadata its video had when the tweet was posted."""
+    t = Tables(spark, base)
+    versions = stored.versions(narrow_stores(spark, base, "title", "description", "channelId"))
+    return sharing.as_posted(sharing.mentions_of_tweets(t[LINK_TABLE], t.tweets()), versions)
+
+
+def channel_audience_overlap(spark: SparkSession, base: str, least: int = 2) -> DataFrame:
+    """Pairs of channels whose videos are shared by the same accounts."""
+    shares = harvest.harvest_keys(Tables(spark, base).tweets())
+    return sharing.audience_overlap(shares, current_view(spark, base, "channelId"), least)
+
+
 _SHARES = f"""(SELECT k.tweet_id, k.video_id, l.user_id, l.created_at FROM ({EXTRACT_HARVEST_KEYS_SQL}) k
   JOIN ({TWEET_LINKS_SQL}) l USING (source_table, tweet_id, position) WHERE k.video_id <> '')"""
 
@@ -92,3 +105,37 @@ SELECT a.user_id AS user_a, b.user_id AS user_b, CAST(count(DISTINCT video_id) A
   CAST(floor(min(abs(a.t - b.t)) / 1000000) AS BIGINT) AS min_gap_seconds
 FROM s a JOIN s b USING (video_id) WHERE a.user_id < b.user_id AND abs(a.t - b.t) <= 3600000000 GROUP BY 1, 2
 """
+
+MENTIONS_AS_POSTED_SQL = f"""
+WITH v AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id, retrieved_at ORDER BY (snippet IS NOT NULL) DESC,
+      (source = 'primary') DESC, etag DESC NULLS LAST, creation_date DESC NULLS LAST, kind DESC NULLS LAST) AS rn
+    FROM (SELECT 'primary' AS source, * FROM collected_video UNION ALL
+          SELECT 'complementary', * FROM collected_complementary_video) s
+    WHERE id IS NOT NULL AND retrieved_at IS NOT NULL) WHERE rn = 1),
+m AS (SELECT tweet_id, video_id, created_at FROM ({ENRICHED_MENTIONS_SQL}) e),
+shown AS (
+  SELECT m.*, v.retrieved_at, v.snippet, v.id, row_number() OVER (PARTITION BY tweet_id, video_id ORDER BY
+      (v.retrieved_at <= m.created_at) DESC NULLS LAST, CASE WHEN v.retrieved_at <= m.created_at THEN v.retrieved_at END DESC,
+      v.retrieved_at) AS rn
+  FROM m LEFT JOIN v ON v.id = m.video_id),
+latest AS (SELECT id, arg_max(snippet IS NOT NULL, retrieved_at) AS available FROM v GROUP BY id)
+SELECT tweet_id, video_id, created_at,
+  CASE WHEN s.id IS NULL THEN 'none' WHEN retrieved_at <= created_at THEN 'before' ELSE 'after' END AS basis, retrieved_at,
+  CASE WHEN s.id IS NOT NULL THEN snippet IS NOT NULL END AS available, snippet.title AS title,
+  snippet.description AS description, snippet.channelId AS channel_id,
+  coalesce(snippet IS NOT NULL AND NOT l.available, false) AS removed_since
+FROM shown s LEFT JOIN latest l ON l.id = s.id WHERE rn = 1
+"""
+
+CHANNEL_AUDIENCE_OVERLAP_SQL = f"""
+WITH a AS (
+  SELECT DISTINCT c.snippet_channel_id AS channel, s.user_id FROM {_SHARES} s
+  JOIN ({CURRENT_SNIPPET_PER_VIDEO_SQL}) c ON c.id = s.video_id
+  WHERE s.user_id IS NOT NULL AND c.snippet_channel_id IS NOT NULL),
+n AS (SELECT channel, count(*) AS n FROM a GROUP BY 1),
+p AS (SELECT x.channel AS channel_a, y.channel AS channel_b, count(*) AS n_common
+      FROM a x JOIN a y ON x.user_id = y.user_id AND x.channel < y.channel GROUP BY 1, 2 HAVING count(*) >= 2)
+SELECT channel_a, channel_b, n_common, na.n AS n_a, nb.n AS n_b, n_common / (na.n + nb.n - n_common) AS overlap
+FROM p JOIN n na ON na.channel = channel_a JOIN n nb ON nb.channel = channel_b
+"""

@@ -30,13 +30,15 @@ def stored_field_drift(spark: SparkSession, base: str) -> DataFrame:
     return stored.field_drift(Tables(spark, base)[LINE_TABLE])
 
 
+def narrow_stores(spark: SparkSession, base: str, *fields: str) -> dict[str, DataFrame | None]:
+    """The stored tables by source, with only ``fields`` in their snippets, so that only those are read."""
+    part = F.when(F.col("snippet").isNotNull(), F.struct(*[F.col(f"snippet.{f}") for f in fields]))
+    return {name: None if df is None else df.withColumn("snippet", part) for name, df in _stores(spark, base).items()}
+
+
 def current_view(spark: SparkSession, base: str, *fields: str) -> DataFrame:
     """The latest row of each video; with ``fields``, its snippet has only those, and only those are read."""
-    stores = _stores(spark, base)
-    if fields:
-        part = F.when(F.col("snippet").isNotNull(), F.struct(*[F.col(f"snippet.{f}") for f in fields]))
-        stores = {name: None if df is None else df.withColumn("snippet", part) for name, df in stores.items()}
-    return stored.current(stores)
+    return stored.current(narrow_stores(spark, base, *fields) if fields else _stores(spark, base))
 
 
 def current_snippet_per_video(spark: SparkSession, base: str) -> DataFrame:

@@ -14,7 +14,8 @@ from tests.compare import assert_same_bag, duck, spark_rows
 
 CASES = [(plans.enriched_mentions, plans.ENRICHED_MENTIONS_SQL), (plans.frontier_by_age, plans.FRONTIER_BY_AGE_SQL),
          (plans.channel_recommendation_flow, plans.CHANNEL_RECOMMENDATION_FLOW_SQL),
-         (plans.coordinated_sharing, plans.COORDINATED_SHARING_SQL)]
+         (plans.coordinated_sharing, plans.COORDINATED_SHARING_SQL), (plans.mentions_as_posted, plans.MENTIONS_AS_POSTED_SQL),
+         (plans.channel_audience_overlap, plans.CHANNEL_AUDIENCE_OVERLAP_SQL)]
 
 
 @pytest.mark.parametrize("which", ["sf", "odd"])
