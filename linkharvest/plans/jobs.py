@@ -119,7 +119,7 @@ class RunSettings:
             self.on_step(name)
 
 
-def _look_up(spark: SparkSession, keys: DataFrame, service, policy: lookup.RetryPolicy, settings: RunSettings, path: str,
+def look_up(spark: SparkSession, keys: DataFrame, service, policy: lookup.RetryPolicy, settings: RunSettings, path: str,
              all_or_nothing: bool = True) -> dict:
     """Looks the keys up in parts, several at a time, and writes the decided answers below ``path``.
 
@@ -214,7 +214,7 @@ def _collect(spark, frontier_df, service, policy, settings) -> DataFrame:
     frontier.lookup_keys(frontier_df).observe(counted, F.count(F.lit(1)).alias("n")).write.parquet(f"{staging}/keys")
     log.n_total = n_keys = int(counted.get["n"])
     log.add("started", 0, f"run {run_id}")
-    sums = _look_up(spark, spark.read.schema(f"{KEY} string").parquet(f"{staging}/keys"), service, policy, settings,
+    sums = look_up(spark, spark.read.schema(f"{KEY} string").parquet(f"{staging}/keys"), service, policy, settings,
                     f"{staging}/answers")
     settings.step("looked_up")
     log.add("service_unavailable", sums["unavailable"])
@@ -265,7 +265,7 @@ def recheck_unavailable(spark: SparkSession, stores: dict[str, str], service, se
     keys = spark.read.parquet(f"{staging}/keys")
     log.n_total = int(counted.get["n"])
     log.add("started", 0, f"recheck {attempt}")
-    _look_up(spark, keys.select(KEY), service, lookup.PRIMARY_POLICY, settings, f"{staging}/answers", all_or_nothing=False)
+    look_up(spark, keys.select(KEY), service, lookup.PRIMARY_POLICY, settings, f"{staging}/answers", all_or_nothing=False)
     answers = spark.read.parquet(f"{staging}/answers").drop("part")
     now = F.date_trunc("millisecond", F.lit(settings.clock()))
     records = replies.to_records(answers.where("outcome = 'found'")).withColumn("retrieved_at", now)

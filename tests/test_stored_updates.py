@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from linkharvest.functions.records import RECORD_SCHEMA
 from linkharvest.operators import stored as operators
-from linkharvest.plans import ingest, jobs, stored
+from linkharvest.plans import ingest, jobs, quota, stored
 from linkharvest.sources import snippet_store
 from linkharvest.sources.publishing import names
 
@@ -59,6 +59,42 @@ def test_rechecked_videos_come_back(spark, scratch):
     assert all(set(files[s]) < set(snippet_store.data_files(spark, root)) for s, root in stores.items())
 
 
+@pytest.mark.parametrize("stop_at", [None, "looked up 2", "published 2"])
+def test_collection_over_several_days(spark, scratch, stop_at):
+    asked, root, home = (folder(scratch, name) for name in ("asked", "store", "quota"))
+    os.makedirs(asked)
+
+    def factory():
+        def fetch(key, credential):
+            open(os.path.join(asked, f"{key}-{uuid.uuid4().hex}"), "w").close()
+            items = [{"id": key}, {"id": "more"}] if key < "k5" else []
+            return (404 if key == "k7" else 200), None, json.dumps({"items": items})
+        return fetch
+
+    day = dt.datetime(2024, 5, 1)
+    keys = spark.createDataFrame([(f"k{i}", day + dt.timedelta(hours=i // 2)) for i in range(10)],
+                                 "video_id string, first_seen timestamp").repartition(4)
+
+    def stop(step):
+        if step == stop_at:
+            raise InterruptedError(step)
+
+    settings = jobs.RunSettings(root, "", "2024-05-31", ["c"], on_step=stop)
+    if stop_at:
+        with pytest.raises(InterruptedError):
+            quota.collect_within_quota(spark, keys, jobs.FetcherService(factory, 2), settings, home, 3)
+        settings.on_step = None
+    got = quota.collect_within_quota(spark, keys, jobs.FetcherService(factory, 2), settings, home, 3)
+    order = ["k8", "k9", "k6", "k7", "k4", "k5", "k2", "k3", "k0", "k1"]
+    assert {r.video_id: (r.day_no, r.outcome, r.n_stored) for r in got.collect()} == {
+        k: (1 + n // 3, *(("failed", 0) if k == "k7" else ("found", 2) if k < "k5" else ("unavailable", 1)))
+        for n, k in enumerate(order)}
+    assert sorted(x.split("-")[0] for x in os.listdir(asked)) == sorted(order)  # each key once, stopped or not
+    stored = snippet_store.read_store(spark, root).groupBy("creation_date").count().collect()
+    assert {r.creation_date: r["count"] for r in stored} == {
+        "2024-05-31": 3, "2024-06-01": 3, "2024-06-02": 6, "2024-06-03": 2}
+
+
 def landed(spark):
     lines = {("primary", "a-5"): ['{"id":"A"}', '{"id":"A"}', "{broken", "", '{"id":5}', '{"id":"B","snippet":{"title":"t"}}'],
              ("complementary", "b-1"): ["{'id':'C'}", '{"id":"C"}'], ("elsewhere", "c-2"): ['{"id":"D"}', "x"],
