@@ -18,15 +18,22 @@ _SPACE = " \t\n\x0b\f\r"
 DIMENSIONS = ("source", "lang", "topic")
 
 
+def _count_of(signs: str, text: str) -> Column:
+    """How many characters of the text are among ``signs``, all of them ASCII; deleting them one by one reads fast."""
+    left = F.col(text)
+    for sign in signs:
+        left = F.replace(left, F.lit(sign), F.lit(""))
+    return F.octet_length(text) - F.octet_length(left)
+
+
 def token_count(text: str = "text") -> Column:
     """Words of the text, estimated by its white space; 0 for null."""
-    return F.coalesce(F.length(text) - F.length(F.translate(text, _SPACE, "")) + F.when(F.length(text) > 0, 1).otherwise(0),
-                      F.lit(0)).cast("long")
+    return F.coalesce(_count_of(_SPACE, text) + F.when(F.length(text) > 0, 1).otherwise(0), F.lit(0)).cast("long")
 
 
 def form_of(text: str = "text") -> Column:
     """A coarse topic by form: table, symbols or prose, by the share of their signs in the whole text."""
-    share = lambda signs: (F.length(text) - F.length(F.translate(text, signs, ""))) / F.length(text)
+    share = lambda signs: F.try_divide(_count_of(signs, text), F.length(text))
     return F.when(share("|") > 0.02, "table").when(share("#$%&*!") > 0.05, "symbols").otherwise("prose")
 
 

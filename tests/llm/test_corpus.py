@@ -170,6 +170,13 @@ def test_mixing_meets_targets(spark):
     assert kept.count("a") == 300 and 160 < len(kept) - 300 < 240
 
 
+def test_tokens_and_forms_of_texts(spark):
+    texts = {"": (0, "prose"), None: (0, "prose"), "a b\tc\nd": (4, "prose"), "é|é|é|": (1, "table"), "$#%!*& é": (2, "symbols"),
+             "x" * 60 + "|": (1, "prose"), "  ": (3, "prose")}
+    rows = docs(spark, list(texts)).select("text", mixing.token_count().alias("n"), mixing.form_of().alias("form")).collect()
+    assert {r.text: (r.n, r.form) for r in rows} == texts
+
+
 def test_mixing_without_any_wanted_value(spark):
     rows = docs(spark, ["a b"] * 5, lang=["x"] * 5).withColumnsRenamed({"label": "_source", "version": "__tokens"})
     assert mixing.mix(rows, {"lang": {"y": 1.0}}).count() == 0
