@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkharvest.functions import urls
 from linkharvest.functions.urls import sql_invalid, sql_primary_key, sql_qualifies, sql_short, sql_short_key
 from linkharvest.operators import approx, graph, mentions, quality
 from linkharvest.plans.complementary import EXTRACT_HARVEST_KEYS_SQL, HARVEST_FRONTIER_SQL, TWEET_LINKS_SQL
@@ -88,18 +89,10 @@ def unified_tweets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def approx_distinct_keys(spark: SparkSession, base: str) -> DataFrame:
-    return approx.distinct_keys(mentions.stream_mentions(Tables(spark, base)[LINK_TABLE]).unionByName(
-        _empty_key_rows(spark, base)))
-
-
-def _empty_key_rows(spark, base):
-    """Rule P rows whose key is '' (counted as keys by the distinct-count report)."""
-    from linkharvest.functions import urls
-
+    """Counts over all links with a key; here, the empty key counts as one."""
     links = Tables(spark, base)[LINK_TABLE]
-    key = urls.primary_key("validated_url")
-    return links.where(urls.qualifies_primary("validated_url") & (key == "")).select(
-        "tweet_id", key.alias("video_id"), "created_at")
+    keys = links.where(urls.qualifies_primary("validated_url")).select("tweet_id", urls.primary_key("validated_url").alias("video_id"))
+    return approx.distinct_keys(keys.where("video_id IS NOT NULL"))
 
 
 def approx_top_mentioned(spark: SparkSession, base: str) -> DataFrame:

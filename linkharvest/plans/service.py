@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linkharvest.functions.records import json_object
 from linkharvest.operators import frontier, lookup, replies
 from linkharvest.sources.tables import REPLY_TABLE, Tables
 
@@ -48,10 +49,8 @@ def run_summary(keys: DataFrame, answers: DataFrame) -> DataFrame:
     Keys without a decided answer count as unavailable and write one tombstone.
     """
     k = keys.join(answers, frontier.KEY, "left")
-    rows = replies.flatten(answers).groupBy(F.col("requested_id").alias(frontier.KEY)).agg(
-        F.count(F.lit(1)).alias("n"))
-    k = k.join(rows, frontier.KEY, "left")
     outcome = F.coalesce(F.col("outcome"), F.lit("unavailable"))
+    rows = F.when(outcome == "found", lookup.item_count(json_object(F.col("body")))).when(outcome == "unavailable", 1).otherwise(0)
 
     def n(name):
         return F.sum((outcome == name).cast("long")).alias(f"n_{name}")
@@ -59,8 +58,7 @@ def run_summary(keys: DataFrame, answers: DataFrame) -> DataFrame:
     return k.agg(
         F.count(F.lit(1)).cast("bigint").alias("n_total"),
         n("found"), n("unavailable"), n("failed"), n("unanswered"),
-        F.sum(F.when(F.col("outcome").isNull(), F.lit(1)).otherwise(F.coalesce(F.col("n"), F.lit(0))))
-        .cast("bigint").alias("n_rows"),
+        F.sum(rows).cast("bigint").alias("n_rows"),
         F.coalesce(F.sum("switches"), F.lit(0)).cast("bigint").alias("n_switches"),
         F.coalesce(F.sum("wait_seconds"), F.lit(0)).cast("bigint").alias("wait_seconds"),
     ).select("n_total", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in
