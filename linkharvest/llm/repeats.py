@@ -1,20 +1,24 @@
 """Removing word passages that already stand in an earlier document.
 
 A window is ``window`` consecutive words of one document. A word goes if a
-window over it also starts in a document with a smaller id. Windows are compared
-through generalized suffix trees that are built in parts:
-
-1. Every window is filed under its *prefix*: of the ``ANCHOR``-word runs inside
-   it, the one with the least hash. Equal windows share that run, and one run
-   serves about twenty windows. Prefixes that stand in one text only cannot
-   repeat and are left out before any text moves.
-2. The suffixes filed under one prefix make a subtree. Prefixes are dealt to
-   tasks, and a task builds the subtrees of a bounded number of prefixes at a
-   time, level by level: a node at depth 2d is a pair of nodes at depth d. Nodes
-   at depth ``window`` with leaves in several documents are the repeats.
-3. A prefix with more than ``hot`` places would outgrow one task. Its suffixes
-   are dealt by a longer prefix instead, up to the full depth, and each such
-   node is reduced to its least document by a combinable minimum.
+window over it also starts in a document with a smaller id. Repeats are read off
+suffix trees over words, which are built in parts:
+
+1. Only suffixes at *anchors* are kept. The anchor of a window is where the
+   ``ANCHOR``-word run with the least hash begins in it, so equal windows have it
+   at the same place, and one anchor serves about twenty windows.
+2. The run at the anchor, with which the suffix begins, is its *prefix*. Suffixes
+   are dealt to tasks by prefix, and a task builds the subtrees of a bounded number
+   of prefixes at a time. Prefixes that stand in one text only cannot repeat and
+   are left out before any text moves.
+3. A subtree is the sorted suffixes and the depths to which neighbours agree; the
+   leaves between two shallower places are those below one node. The words before
+   the anchors make a second tree, read backwards. Leaves that share a node d words
+   deep and one ``window`` - d words deep in the other tree share a window, and
+   adjoining shared windows make up a maximal repeat.
+4. A prefix with more than ``hot`` suffixes would outgrow one task. It is lengthened
+   to whole windows, and each of these is reduced to its least document by a
+   combinable minimum.
 
 Documents with equal texts take part once, through the smallest id.
 """
@@ -72,7 +76,7 @@ def _anchors(window: int):
 
 
 def _suffixes(window: int):
-    """Cuts the words of repeated prefixes out of their texts, or names each suffix of a hot one by its full depth."""
+    """Cuts the words of repeated prefixes out of their texts, or names each window of a hot one by all its words."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -100,24 +104,49 @@ def _suffixes(window: int):
     return cut
 
 
-def _subtree(window: int, ids: np.ndarray, lo: np.ndarray, hi: np.ndarray, texts: pa.Array) -> pa.RecordBatch:
-    """Runs of windows (doc_id, lo, hi) whose node at full depth has a leaf in a smaller document."""
+def _nodes(keys: np.ndarray, words: np.ndarray, depths: np.ndarray) -> np.ndarray:
+    """For each row of words and each depth, the tree node that deep above the row's leaf.
+
+    Rows with different keys have no node in common. Nodes are numbered in the order of the sorted rows.
+    """
+    order = np.lexsort((*words.T[::-1], keys))
+    key, row = keys[order], words[order]
+    differ = np.c_[row[1:] != row[:-1], np.ones(max(len(row) - 1, 0), bool)]
+    agree = np.where(key[1:] == key[:-1], differ.argmax(axis=1), -1)  # words that neighbours have in common
+    nodes = np.zeros((len(keys), len(depths)), np.int64)
+    nodes[order[1:]] = np.cumsum(agree[:, None] < depths, axis=0)
+    return nodes
+
+
+def _subtree(window: int, prefix: np.ndarray, ids: np.ndarray, lo: np.ndarray, hi: np.ndarray,
+             texts: pa.Array) -> pa.RecordBatch:
+    """The repeats (doc_id, lo, hi), as runs of windows, that also stand in a smaller document under these prefixes."""
     words = Words(texts)
-    nodes = runs(words.hashes, window)
+    start, end = words.bounds[:-1], words.bounds[1:]
+    # a suffix begins at the first run of its text that equals the prefix
+    same = np.flatnonzero(runs(words.hashes, ANCHOR) == np.repeat(prefix, end - start)[:len(words) - ANCHOR + 1])
+    anchor = same[np.searchsorted(same, start)]
+    reach = window - ANCHOR
+    step = np.arange(reach)
+    after, before = anchor[:, None] + ANCHOR + step, anchor[:, None] - 1 - step
+    after = np.where(after < end[:, None], words.hashes[np.minimum(after, len(words) - 1)], 0)
+    before = np.where(before >= start[:, None], words.hashes[np.maximum(before, 0)], 0)
+    depths = np.arange(reach + 1)
+    forward, backward = _nodes(prefix, after, depths), _nodes(prefix, before, depths)
     n = hi - lo + 1
     leaf = np.repeat(np.arange(len(ids)), n)
-    step = np.arange(len(leaf)) - np.repeat(np.cumsum(n) - n, n)
-    _, node = np.unique(nodes[words.bounds[leaf] + step], return_inverse=True)
+    at = np.arange(len(leaf)) - np.repeat(np.cumsum(n) - n, n)
+    left = (anchor - start)[leaf] - at  # words of the window before its anchor
+    shared = (left * len(ids) + backward[leaf, left]) * len(ids) + forward[leaf, reach - left]
+    _, node = np.unique(shared, return_inverse=True)
     least = np.full(node.max() + 1, np.iinfo(np.int64).max)
     np.minimum.at(least, node, ids[leaf])
     again = np.flatnonzero(least[node] < ids[leaf])
-    if not len(again):
-        return pa.record_batch([pa.array([], pa.int64()), pa.array([], pa.int32()), pa.array([], pa.int32())],
-                               ["doc_id", "lo", "hi"])
-    new = np.r_[True, (np.diff(again) != 1) | (np.diff(leaf[again]) != 0)]
-    a, b = again[new], again[np.r_[np.flatnonzero(new)[1:] - 1, len(again) - 1]]
-    return pa.record_batch([pa.array(ids[leaf[a]]), pa.array((lo[leaf[a]] + step[a]).astype(np.int32)),
-                            pa.array((lo[leaf[b]] + step[b]).astype(np.int32))], ["doc_id", "lo", "hi"])
+    new = np.ones(len(again), bool)
+    new[1:] = (np.diff(again) != 1) | (np.diff(leaf[again]) != 0)
+    a, b = again[new], again[np.r_[new[1:], np.ones(min(len(again), 1), bool)]]
+    return pa.record_batch([pa.array(ids[leaf[a]]), pa.array((lo[leaf[a]] + at[a]).astype(np.int32)),
+                            pa.array((lo[leaf[b]] + at[b]).astype(np.int32))], ["doc_id", "lo", "hi"])
 
 
 def _subtrees(window: int):
@@ -127,9 +156,9 @@ def _subtrees(window: int):
         held: list[pa.RecordBatch] = []
 
         def trees(rows: pa.Table) -> pa.RecordBatch:
-            ids, lo, hi = (rows.column(c).to_numpy() for c in ("doc_id", "lo", "hi"))
+            prefix, ids, lo, hi = (rows.column(c).to_numpy() for c in ("prefix", "doc_id", "lo", "hi"))
             texts = rows.column("words").combine_chunks()
-            return _subtree(window, ids, lo, hi, texts.view(pa.string()))
+            return _subtree(window, prefix.view(np.uint64), ids, lo, hi, texts.view(pa.string()))
 
         size = 0
         for part in slices(batches, "words"):

@@ -48,6 +48,16 @@ def test_repeats_equal_brute_force(spark, texts, hot):
     assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in got} == removed(texts, 50)
 
 
+@pytest.mark.parametrize("window", [17, 50])
+def test_repeats_around_the_window_length(spark, window):
+    draw = random.Random(window)
+    word = lambda: draw.choice("abcd") if draw.random() < 0.7 else f"w{draw.randrange(400)}"
+    shared = [[word() for _ in range(window + n)] for n in (-1, 0, 1, 20)] + [["a", "b"] * window]
+    texts = [" ".join(w for _ in range(draw.randrange(5)) for w in [word(), *draw.choice(shared), word()]) for _ in range(60)]
+    got = repeats.remove_repeats(docs(spark, texts), window=window).collect()
+    assert {r.doc_id: (r.n_words, r.n_removed, r.kept_text) for r in got} == removed(texts, window)
+
+
 def test_near_duplicates_equal_brute_force(spark, texts):
     def shingles(t):
         w = (t or "").lower().split()
