@@ -230,6 +230,40 @@ def test_whole_licenses_in_any_wrapping(spark):
     assert [r.license for r in got] == wanted
 
 
+def clustered(spark, clusters, seed=8):
+    rng = np.random.default_rng(seed)
+    x = (np.repeat(rng.standard_normal((clusters, 16)), 40, axis=0) + 0.1 * rng.standard_normal((clusters * 40, 16))).astype(np.float32)
+    return x, spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<float>").repartition(4)
+
+
+def test_neighbours_are_found_at_default_settings(spark):
+    x, df = clustered(spark, 100)
+    loose = np.random.default_rng(9).standard_normal((2000, 16)).astype(np.float32)  # and vectors without clusters
+    more = [(10_000 + i, v.tolist()) for i, v in enumerate(loose)] + [(1, None), (2, [0.0] * 16), (3, [1.0] * 5), (4, [])]
+    more = spark.createDataFrame([(50_000 + i if i < 10 else i, v) for i, v in more], df.schema)
+    every, ids = np.r_[x, loose].astype(np.float64), np.r_[np.arange(len(x)), 10_000 + np.arange(len(loose))]
+    df = df.union(more)
+    got = {}
+    for r in neighbours.nearest(df, df.where("vec_id % 100 = 0"), k=10).collect():
+        got.setdefault(r.query_id, set()).add(r.vec_id)
+    assert len(got) == 60
+    hits = 0
+    for q, found in got.items():
+        far = ((every - every[ids == q]) ** 2).sum(1)
+        far[ids == q] = np.inf
+        hits += len(found & set(ids[np.argsort(far)[:10]].tolist()))
+    assert hits >= 0.95 * 600
+
+
+def test_share_of_vectors_read_falls_as_clusters_are_added(spark):
+    share = []
+    for clusters in (50, 800):
+        x, df = clustered(spark, clusters)
+        centres, probes = neighbours.plan_lists(df, x, len(x), 10, 0.95)
+        share.append(probes / len(centres))
+    assert share[1] <= share[0] / 2
+
+
 def test_neighbours_with_all_lists_are_exact(spark):
     draw = np.random.default_rng(3)
     x = draw.standard_normal((300, 20)).astype(np.float32)
