@@ -14,48 +14,40 @@ from linkharvest.operators.mentions import nonempty
 KEY = "video_id"
 
 
-def _repeats(name: str, df: DataFrame) -> DataFrame:
-    """n_rows and n_repeated of a table, whole rows compared with NULLs equal."""
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("c"))
-    return groups.agg(F.sum("c").alias("n_rows"), F.count(F.lit(1)).alias("n_distinct")).select(
-        F.lit(name).alias("source_table"), F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
-        (F.coalesce("n_rows", F.lit(0)) - F.col("n_distinct")).cast("bigint").alias("n_repeated"))
+def _source_report(name: str, df: DataFrame, links, keyed) -> DataFrame:
+    """Rows, exact repeats and links of a table in one scan; whole rows are compared with NULLs equal.
 
+    links: the links of a row, as an array; keyed(link) tells whether a link yields a usable key.
+    """
+    rows = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    values = rows.select("_copies", F.posexplode_outer(links).alias("at", "link")).withColumn(
+        "keyed", F.coalesce(keyed(F.col("link")), F.lit(False)))
+    copies, first, is_link = F.col("_copies"), F.coalesce("at", F.lit(0)) == 0, F.col("at").isNotNull()
+
+    def total(value, where):
+        return F.coalesce(F.sum(F.when(where, value)), F.lit(0)).cast("bigint")
 
-def _link_stats(name: str, values: DataFrame) -> DataFrame:
-    """values: (link, keyed) per link value."""
     return values.agg(
-        F.count(F.lit(1)).cast("bigint").alias("n_links"),
-        F.sum(F.col("link").isNull().cast("long")).alias("n_null_links"),
-        F.sum(F.col("keyed").cast("long")).alias("n_keyed"),
-    ).select(F.lit(name).alias("source_table"), "n_links",
-             F.coalesce("n_null_links", F.lit(0)).cast("bigint").alias("n_null_links"),
-             F.coalesce("n_keyed", F.lit(0)).cast("bigint").alias("n_keyed"))
+        total(copies, first).alias("n_rows"), total(copies - 1, first).alias("n_repeated"),
+        total(copies, is_link).alias("n_links"), total(copies, is_link & F.col("link").isNull()).alias("n_null_links"),
+        total(copies, is_link & F.col("keyed")).alias("n_keyed")).select(F.lit(name).alias("source_table"), "*")
 
 
 def _tweet_keyed(link) -> F.Column:
     host = urls.qualifies_primary(link) & F.coalesce(nonempty(urls.harvest_host_key(link)), F.lit(False))
     short = urls.is_short_link(link) & F.coalesce(nonempty(urls.short_link_key(link)), F.lit(False))
-    return F.coalesce(host | short, F.lit(False))
+    return host | short
 
 
 def validate_link_sources(links: DataFrame, related: DataFrame, tweets: dict[str, DataFrame]) -> DataFrame:
-    rep = [_repeats("validated_url", links), _repeats("youtube_related_video", related)]
-    rep += [_repeats(n, df) for n, df in tweets.items()]
-    v = F.col("validated_url")
-    stats = [
-        _link_stats("validated_url", links.select(v.alias("link"), F.coalesce(
-            urls.qualifies_primary(v) & nonempty(urls.primary_key(v)), F.lit(False)).alias("keyed"))),
-        _link_stats("youtube_related_video", related.select(F.col("id.videoId").alias("link")).select(
-            "link", F.coalesce(nonempty(F.col("link")), F.lit(False)).alias("keyed"))),
-    ]
+    reports = [
+        _source_report("validated_url", links, F.array("validated_url"),
+                       lambda link: urls.qualifies_primary(link) & nonempty(urls.primary_key(link))),
+        _source_report("youtube_related_video", related, F.array("id.videoId"), nonempty)]
     for name, df in tweets.items():
-        if "entities" in df.columns:
-            vals = df.select(F.explode("entities.urls").alias("e")).select(F.col("e.expanded_url").alias("link"))
-        else:
-            vals = df.select(F.explode("urls").alias("link"))
-        stats.append(_link_stats(name, vals.select("link", _tweet_keyed(F.col("link")).alias("keyed"))))
-    return reduce(DataFrame.unionByName, rep).join(reduce(DataFrame.unionByName, stats), "source_table")
+        found = F.col("entities.urls.expanded_url" if "entities" in df.columns else "urls")
+        reports.append(_source_report(name, df, found, _tweet_keyed))
+    return reduce(DataFrame.unionByName, reports)
 
 
 def rejected_link_summary(links: DataFrame) -> DataFrame:

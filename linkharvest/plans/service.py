@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from linkharvest.functions.records import json_object
 from linkharvest.operators import frontier, lookup, replies
+from linkharvest.sources.scratch import shared_dir
 from linkharvest.sources.tables import REPLY_TABLE, Tables
 
 
@@ -69,8 +70,10 @@ def run_summary(keys: DataFrame, answers: DataFrame) -> DataFrame:
 def lookup_run_summary(spark: SparkSession, base: str) -> DataFrame:
     from linkharvest.plans.primary import frontier_incremental
 
-    keys = frontier.lookup_keys(frontier_incremental(spark, base))
-    return run_summary(keys, decided(spark, base, "primary"))
+    shared_dir(spark)
+    keys = frontier.lookup_keys(frontier_incremental(spark, base)).checkpoint()  # read twice below
+    asked = Tables(spark, base)[REPLY_TABLE].join(keys, frontier.KEY, "left_semi")
+    return run_summary(keys, lookup.replay(asked, lookup.policy_for("primary")))
 
 
 _DEDUP = """(SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY video_id, attempt) AS rn_ FROM service_reply) WHERE rn_ = 1)"""
