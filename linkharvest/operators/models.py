@@ -7,7 +7,7 @@ hash of the key, so a run is repeatable and nothing is collected to the driver.
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
+from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from linkharvest.functions import urls
 from linkharvest.operators import frontier
+from linkharvest.sources.scratch import work_dir
 
 KEY = "video_id"
 KEY_FEATURES = ["n_links", "n_tweets", "n_related", "best_rank", "in_stream", "in_related", "key_len",
@@ -69,6 +70,10 @@ def predict_unavailable(links: DataFrame, related: DataFrame | None, collected:
         VectorAssembler(inputCols=KEY_FEATURES, outputCol="features"),
         LogisticRegression(maxIter=50, regParam=0.01),
     ]).fit(labeled.where(F.col("split") == "train"))
+    # The fitted model carries a training summary that holds the session, which cannot be sent to
+    # executors once metrics were observed in it. A saved model is read back without the summary.
+    model.save(path := work_dir(labeled.sparkSession, "unavailability-model"))
+    model = PipelineModel.load(path)
     todo = frontier.lookup_keys(frontier.incremental(links, related, collected)).join(feats, KEY, "left").na.fill(0.0)
     todo = todo.withColumn("label", F.lit(None).cast("double")).withColumn("split", F.lit("frontier"))
     scored = model.transform(labeled.where(F.col("split") == "test").unionByName(todo))

@@ -3,6 +3,7 @@
 import datetime as dt
 import random
 
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from linkharvest.functions.records import SNIPPET_SCHEMA
@@ -42,6 +43,20 @@ def test_unavailability_model_learns_planted_signal(spark):
     assert len(frontier) == 100 and all(0.0 <= r.p_unavailable <= 1.0 for r in frontier)
 
 
+def test_unavailability_is_predicted_in_a_session_that_observed_metrics(spark):
+    seen = Observation()
+    spark.range(3).observe(seen, F.count(F.lit(1)).alias("n")).collect()
+    assert seen.get == {"n": 3}
+    links = spark.range(60).select(
+        F.col("id").alias("tweet_id"), F.concat(F.lit("https://www.youtube.com/watch?v=k"), F.col("id") % 40).alias("validated_url"),
+        F.lit(T0).alias("created_at"), F.lit(T0).alias("collected_at"))
+    stored = spark.range(30).select(
+        F.concat(F.lit("k"), "id").alias("id"), F.lit(T0).alias("retrieved_at"),
+        F.when(F.col("id") % 2 == 0, F.struct(F.lit("t").alias("title"))).alias("snippet"))
+    out = models.predict_unavailable(links, None, stored).where("split = 'frontier'").collect()
+    assert {r.video_id for r in out} == {f"k{i}" for i in range(30, 40)}
+
+
 def test_category_model_learns_planted_signal(spark):
     rnd = random.Random(11)
     # made-up vocabularies: each category has its own words, plus shared noise
