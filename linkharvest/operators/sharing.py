@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linkharvest.functions import urls
@@ -109,20 +109,34 @@ def as_posted(mentions: DataFrame, versions: DataFrame) -> DataFrame:
     """The metadata that each mention's video had when the tweet was posted, or else the first that was fetched after it.
 
     mentions: tweet_id, video_id, created_at; versions: see ``stored.versions``. basis tells which one it is
-    (before, after, none). Each mention picks from its video's few versions, so no mentions of a video are ever sorted.
+    (before, after, none). A viral video has many mentions and is fetched often, so its mentions are never
+    compared with all its versions: each of its days is sorted by time on its own, and begins with the
+    version that was the latest before that day.
     """
     shared_dir(mentions.sparkSession)
-    known = versions.select(F.col("id").alias("known"), "versions").checkpoint()
-    before = F.filter("versions", lambda v: v.retrieved_at <= F.col("created_at"))
-    rows = mentions.join(known, F.col(KEY) == F.col("known"), "left").select(
-        "tweet_id", KEY, "created_at", "versions", F.try_element_at(before, F.lit(-1)).alias("before")).select(
-        "*", F.coalesce("before", F.get("versions", F.lit(0))).alias("v"))
-    basis = F.when(F.col("v").isNull(), "none").when(F.col("before").isNull(), "after").otherwise("before")
-    latest = F.try_element_at("versions", F.lit(-1))
-    return rows.select(
-        "tweet_id", KEY, "created_at", basis.alias("basis"), "v.retrieved_at", "v.available", F.col("v.snippet.title").alias("title"),
-        F.col("v.snippet.description").alias("description"), F.col("v.snippet.channelId").alias("channel_id"),
-        F.coalesce(F.col("v.available") & ~latest["available"], F.lit(False)).alias("removed_since"))
+    known = versions.select(
+        F.col("id").alias(KEY), "retrieved_at", F.col("snippet").isNotNull().alias("available"), F.col("snippet.title").alias("title"),
+        F.col("snippet.description").alias("description"), F.col("snippet.channelId").alias("channel_id")).checkpoint()
+    # a mention without a time comes before all versions
+    day = F.coalesce(F.floor(F.unix_micros("at") / 86_400_000_000), F.lit(-1 << 40)).alias("day")
+    mine = mentions.select("tweet_id", KEY, F.col("created_at").alias("at"), F.lit(None).cast("timestamp").alias("fetched"),
+                           F.lit(None).cast("boolean").alias("available"))
+    fetches = known.select(F.lit(None).cast("bigint").alias("tweet_id"), KEY, F.col("retrieved_at").alias("at"),
+                           F.col("retrieved_at").alias("fetched"), "available")
+    events = mine.withColumn("mention", F.lit(True)).unionByName(fetches.withColumn("mention", F.lit(False))).select("*", day)
+    video = Window.partitionBy(KEY)
+    days = events.groupBy(KEY, "day").agg(
+        F.min("fetched").alias("first"), F.max("fetched").alias("last"), F.max_by("available", "fetched").alias("available")).select(
+        KEY, "day", F.min("first").over(video).alias("first"), F.max_by("available", "last").over(video).alias("still"),
+        F.max("last").over(video.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)).alias("carried"))
+    so_far = Window.partitionBy(KEY, "day").orderBy("at", "mention").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    shown = events.select("tweet_id", KEY, "day", "at", "mention", F.max("fetched").over(so_far).alias("fetched")).where("mention").join(
+        days, [KEY, "day"]).select(
+        "tweet_id", KEY, F.col("at").alias("created_at"), F.coalesce("fetched", "carried", "first").alias("retrieved_at"), "still")
+    basis = F.when(F.col("retrieved_at").isNull(), "none").when(F.col("retrieved_at") <= F.col("created_at"), "before").otherwise("after")
+    return shown.join(known, [KEY, "retrieved_at"], "left").select(
+        "tweet_id", KEY, "created_at", basis.alias("basis"), "retrieved_at", "available", "title", "description", "channel_id",
+        F.coalesce(F.col("available") & ~F.col("still"), F.lit(False)).alias("removed_since"))
 
 
 def audience_overlap(shares: DataFrame, current: DataFrame, least: int = 2) -> DataFrame:

@@ -89,13 +89,9 @@ def _best(df: DataFrame, *by: str) -> DataFrame:
 
 
 def versions(stored: dict[str, DataFrame | None]) -> DataFrame:
-    """One row per video with all its fetches in order of time; of several at one time, the one the current view prefers.
-
-    A video has at most as many versions as there were runs that fetched it, however often it is shared.
-    """
-    rows = _best(tag_source(stored).where("id IS NOT NULL AND retrieved_at IS NOT NULL"), "retrieved_at")
-    version = F.struct("retrieved_at", F.col("snippet").isNotNull().alias("available"), "snippet")
-    return rows.groupBy("id").agg(F.array_sort(F.collect_list(version)).alias("versions"))
+    """One row per video and time it was fetched at (id, retrieved_at, snippet); of several, the one the current view prefers."""
+    return _best(tag_source(stored).where("id IS NOT NULL AND retrieved_at IS NOT NULL"), "retrieved_at").select(
+        "id", "retrieved_at", "snippet")
 
 
 def current(stored: dict[str, DataFrame | None]) -> DataFrame:

@@ -1,11 +1,14 @@
 """Enriched mentions, frontier ages, channel flows and coordinated sharing."""
 
+import bisect
 import datetime as dt
 import os
 import random
+import time
 import uuid
 
 import pytest
+from pyspark.sql import functions as F
 
 from linkharvest.operators import sharing
 from linkharvest.plans import sharing as plans
@@ -51,3 +54,22 @@ def test_shares_within_a_time_equal_brute_force(spark):
     got = sharing.shared_within(spark.createDataFrame(rows, "video_id string, user_id bigint, created_at timestamp"), 60)
     assert {(r.user_a, r.user_b): (r.n_videos, r.min_gap_seconds) for r in got.collect()} == {
         pair: (len(x), int(min(map(min, x.values())).total_seconds())) for pair, x in want.items()}
+
+
+def test_a_viral_video_that_is_fetched_often_shows_the_metadata_of_each_time(spark):
+    n, start = 30_000, dt.datetime(2024, 3, 1)
+    at = [start + dt.timedelta(seconds=997 * i % (40 * 86_400)) for i in range(n)]  # spread over forty days
+    fetched = [start + dt.timedelta(hours=30, seconds=60 * i) for i in range(n)]
+    when = lambda seconds: F.timestamp_seconds(F.lit(int(start.replace(tzinfo=dt.timezone.utc).timestamp())) + seconds)
+    mentions = spark.range(n).select(F.col("id").alias("tweet_id"), F.lit("v").alias("video_id"),
+                                     when(F.col("id") * 997 % (40 * 86_400)).alias("created_at"))
+    versions = spark.range(n).select(
+        F.lit("v").alias("id"), when(F.lit(30 * 3600) + F.col("id") * 60).alias("retrieved_at"), F.when(F.col("id") % 7 != 1, F.struct(
+            F.concat(F.lit("t"), "id").alias("title"), F.lit("d").alias("description"), F.lit("c").alias("channelId"))).alias("snippet"))
+    began = time.monotonic()
+    got = {r.tweet_id: (r.basis, r.retrieved_at, r.available, r.title) for r in sharing.as_posted(mentions, versions).collect()}
+    assert time.monotonic() - began < 60  # comparing every mention with every version takes minutes
+    for i in range(n):
+        j = bisect.bisect_right(fetched, at[i]) - 1
+        k = max(j, 0)
+        assert got[i] == ("after" if j < 0 else "before", fetched[k], k % 7 != 1, f"t{k}" if k % 7 != 1 else None)
