@@ -142,17 +142,35 @@ def as_posted(mentions: DataFrame, versions: DataFrame) -> DataFrame:
 def audience_overlap(shares: DataFrame, current: DataFrame, least: int = 2) -> DataFrame:
     """Pairs of channels whose videos at least ``least`` accounts shared both, with the sizes of their audiences.
 
-    Channels with fewer accounts than that cannot be in a pair and go first. These are most of the channels
-    that a very busy account shares, so such an account does not pair up all its channels.
+    A very busy account shares most channels, and pairing up all of these would give pairs that have nothing else in
+    common. So each channel sets its ``least - 1`` busiest accounts aside, and only the others make pairs. No pair is
+    lost: of ``least`` accounts in common, the least busy one is set aside by neither channel. The
+    accounts set aside are then counted for the pairs found.
     """
     shared_dir(shares.sparkSession)
     channels = current.select("id", F.col("snippet.channelId").alias("channel")).where("channel IS NOT NULL").checkpoint()
     audience = shares.where(nonempty(F.col(KEY)) & F.col("user_id").isNotNull()).select(KEY, "user_id").distinct().join(
         channels, F.col(KEY) == F.col("id")).select("channel", "user_id").distinct().checkpoint()
     sizes = audience.groupBy("channel").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= least).checkpoint()
-    members = audience.join(sizes, "channel").checkpoint()
-    a, b = (members.select("user_id", F.col("channel").alias(f"channel_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab")
-    pairs = a.join(b, "user_id").where("channel_a < channel_b").groupBy("channel_a", "channel_b").agg(
-        F.count(F.lit(1)).alias("n_common"), F.max("n_a").alias("n_a"), F.max("n_b").alias("n_b"))
-    return pairs.where(F.col("n_common") >= least).withColumn(
-        "overlap", F.col("n_common") / (F.col("n_a") + F.col("n_b") - F.col("n_common")))
+    members = audience.join(sizes.select("channel"), "channel").checkpoint()
+    width = members.groupBy("user_id").agg(F.count(F.lit(1)).alias("width"))
+    busiest = Window.partitionBy("channel").orderBy(F.desc("width"), "user_id")
+    aside = members.join(width, "user_id").withColumn("place", F.row_number().over(busiest)).where(
+        F.col("place") < least).select("channel", "user_id").checkpoint()
+    others = members.join(aside, ["channel", "user_id"], "left_anti").checkpoint()
+    a, b = (others.select("user_id", F.col("channel").alias(f"channel_{x}")) for x in "ab")
+    pairs = a.join(b, "user_id").where("channel_a < channel_b").groupBy("channel_a", "channel_b").agg(F.count(F.lit(1)).alias("n"))
+    about = sizes.join(aside.groupBy("channel").agg(F.collect_list("user_id").alias("aside")), "channel", "left").select(
+        "channel", "n", F.coalesce("aside", F.array().cast("array<bigint>")).alias("aside"))
+    for x in "ab":
+        pairs = pairs.join(about.select(F.col("channel").alias(f"channel_{x}"), F.col("n").alias(f"n_{x}"),
+                                        F.col("aside").alias(f"aside_{x}")), f"channel_{x}")
+    # an account that only one of the two set aside is in common when it is among the others of the second
+    asked = F.concat(*(F.transform(F.array_except(f"aside_{x}", f"aside_{y}"), lambda u: F.struct(
+        F.col(f"channel_{y}").alias("channel"), u.alias("user_id"))) for x, y in ("ab", "ba")))
+    found = pairs.select("channel_a", "channel_b", "n_a", "n_b", (F.col("n") + F.size(F.array_intersect("aside_a", "aside_b"))).alias("n"),
+                         F.explode_outer(asked).alias("asked")).select("*", "asked.*").join(
+        others.withColumn("common", F.lit(1)), ["channel", "user_id"], "left")
+    return found.groupBy("channel_a", "channel_b").agg(
+        (F.max("n") + F.count("common")).alias("n_common"), F.max("n_a").alias("n_a"), F.max("n_b").alias("n_b")).where(
+        F.col("n_common") >= least).withColumn("overlap", F.col("n_common") / (F.col("n_a") + F.col("n_b") - F.col("n_common")))

@@ -2,6 +2,7 @@
 
 import bisect
 import datetime as dt
+import itertools
 import os
 import random
 import time
@@ -73,3 +74,27 @@ def test_a_viral_video_that_is_fetched_often_shows_the_metadata_of_each_time(spa
         j = bisect.bisect_right(fetched, at[i]) - 1
         k = max(j, 0)
         assert got[i] == ("after" if j < 0 else "before", fetched[k], k % 7 != 1, f"t{k}" if k % 7 != 1 else None)
+
+
+@pytest.mark.parametrize("least", [1, 2, 3])
+def test_audiences_in_common_equal_brute_force(spark, least):
+    draw = random.Random(least)
+    audience = {c: {u for u in range(12) if draw.random() < (0.9 if u < 2 else 0.15)} for c in range(25)}
+    shares = spark.createDataFrame([(f"v{c}", u) for c, of in audience.items() for u in of], "video_id string, user_id bigint")
+    current = spark.createDataFrame([(f"v{c}", f"c{c:02d}") for c in audience], "id string, c string").select(
+        "id", F.struct(F.col("c").alias("channelId")).alias("snippet"))
+    want = {(f"c{a:02d}", f"c{b:02d}"): (len(x & y), len(x), len(y))
+            for (a, x), (b, y) in itertools.combinations(audience.items(), 2) if len(x & y) >= least}
+    got = sharing.audience_overlap(shares, current, least).collect()
+    assert {(r.channel_a, r.channel_b): (r.n_common, r.n_a, r.n_b) for r in got} == want and len(got) == len(want)
+
+
+def test_one_account_that_shares_all_channels_does_not_pair_them_up(spark):
+    n = 20_000
+    shares = spark.range(n).select(F.concat(F.lit("v"), "id").alias("video_id"), F.explode(F.array(F.lit(-1), F.col("id"))).alias("user_id"))
+    shares = shares.unionByName(spark.createDataFrame([("v1", 0), ("v2", 0)], "video_id string, user_id bigint"))
+    current = spark.range(n).select(F.concat(F.lit("v"), "id").alias("id"), F.struct(F.concat(F.lit("c"), "id").alias("channelId")).alias("snippet"))
+    began = time.monotonic()
+    got = sharing.audience_overlap(shares, current).collect()
+    assert time.monotonic() - began < 60  # the account alone gives two hundred million pairs
+    assert {(r.channel_a, r.channel_b, r.n_common) for r in got} == {("c0", "c1", 2), ("c0", "c2", 2), ("c1", "c2", 2)}
