@@ -21,6 +21,8 @@ from linkharvest.sources.publishing import exists, finish_moves, names, rename
 
 #: Days that a frontier is spread over unless the keys per day are given.
 DAYS = 4
+#: Rows that one file of a day's batch holds at most, or about so; a larger batch has several, written in parallel.
+FILE_ROWS = 50_000
 
 
 def deal(spark: SparkSession, frontier: DataFrame, folder: str, per_day: int | None = None) -> str:
@@ -73,7 +75,8 @@ def collect_within_quota(spark: SparkSession, frontier: DataFrame, service, sett
         if not exists(spark, f"{root}/_manifest/{run_id}"):
             date = dt.date.fromisoformat(settings.run_date) + dt.timedelta(days=day - 1)
             records = replies.to_records(spark.read.parquet(answers)).drop("requested_id")
-            result = snippet_store.append_batch(spark, records, root, date.isoformat(), n_keys, run_id, f"{root}/_staging/{attempt}")
+            result = snippet_store.append_batch(spark, records, root, date.isoformat(), n_keys, run_id, f"{root}/_staging/{attempt}",
+                                                file_rows=FILE_ROWS)
             settings.log.add("published", result["n_rows"], f"day {day}: {result['files']}")
             settings.step(f"published {day}")
     if plan.isEmpty():

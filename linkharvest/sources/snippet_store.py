@@ -2,9 +2,9 @@
 
 Layout: ``<root>/creation_date=yyyy-MM-dd/<run id>-<keys requested>.json.bz2``.
 Folders whose name starts with ``_`` (staging, key index, manifest) are invisible
-to the table. A batch is written to a staging folder first: its single data file,
-its entries of the key index and its manifest row. All three are published by
-recorded moves, so after a stop at any moment the next run finds either none of
+to the table. A batch is written to a staging folder first: its data file (or several of a
+large batch, ``<run id>-<part>-<keys requested by the whole batch>.json.bz2``), its entries
+of the key index and its manifest row. All of these are published by recorded moves, so after a stop at any moment the next run finds either none of
 them or finishes the rest. Published files are never overwritten, moved or deleted.
 """
 
@@ -127,7 +127,8 @@ def new_run_id() -> str:
 
 
 def append_batch(spark: SparkSession, records: DataFrame, root: str, run_date: str, n_keys: int,
-                 run_id: str | None = None, staging: str | None = None, before_publish=None, on_move=lambda name: None) -> dict:
+                 run_id: str | None = None, staging: str | None = None, before_publish=None, on_move=lambda name: None,
+                 file_rows: int | None = None) -> dict:
     """Appends typed records as one new file under ``creation_date=run_date``.
 
     ``records`` has the record fields (kind, etag, id, retrieved_at, snippet,
@@ -135,14 +136,15 @@ def append_batch(spark: SparkSession, records: DataFrame, root: str, run_date: s
     ``<root>/_staging/<run id>``) and moved from there; nothing else is touched.
     ``before_publish`` is called between the two, and ``on_move`` before each move.
     An empty batch writes no data file, only a manifest row. Readers see the whole
-    data file or nothing. Its size is bounded by the service's lookup quota, and rows are streamed.
+    data file or nothing. One task writes it, streaming its rows. With ``file_rows``, a batch of more rows than that is
+    spread over several files, written in parallel and moved one after the other; the manifest row then names them by a pattern.
     """
     root = root.rstrip("/")
     finish_moves(spark, root)
     run_id = run_id or new_run_id()
     staged = f"{staging or root + '/_staging/' + run_id}/batch"
     rows = records.select(*[F.col(f.name).cast(f.dataType) for f in RECORD_SCHEMA.fields])
-    # Build the records once, in parallel, counting them on the way; only the
+    # Build the records once, in parallel, counting them on the way; each
     # final file is written by one task.
     counted = Observation("batch_rows")
     rows.observe(counted, F.count(F.lit(1)).alias("n")).write.mode("errorifexists").parquet(f"{staged}-records")
@@ -150,15 +152,18 @@ def append_batch(spark: SparkSession, records: DataFrame, root: str, run_date: s
     n_rows = int(counted.get["n"])
     moves, published = [], []
     if n_rows:
-        rows.coalesce(1).write.mode("errorifexists") \
+        n_files = -(-n_rows // file_rows) if file_rows else 1
+        (rows.coalesce(1) if n_files == 1 else rows.repartition(n_files)).write.mode("errorifexists") \
             .option("compression", CODEC).option("timestampFormat", WRITE_TIMESTAMP_FORMAT) \
             .option("timeZone", "UTC").json(staged)
-        part = next(n for n in names(spark, staged) if n.startswith("part-"))
-        published = [f"{run_id}-{n_keys}{SUFFIX}"]
-        file = f"creation_date={run_date}/{published[0]}"
-        write_entries(spark, rows, [file], f"{staged}-keys")
-        moves = [(f"{staged}/{part}", f"{root}/{file}"), (f"{staged}-keys", f"{index_folder(spark, root)}/{run_id}")]
-    row = [(run_id, run_date, published[0] if published else None, int(n_keys), n_rows)]
+        parts = sorted(n for n in names(spark, staged) if n.startswith("part-"))
+        published = [f"{run_id}{f'-{i:05d}' if len(parts) > 1 else ''}-{n_keys}{SUFFIX}" for i in range(len(parts))]
+        files = [f"creation_date={run_date}/{n}" for n in published]
+        write_entries(spark, rows, files, f"{staged}-keys")
+        moves = [(f"{staged}/{part}", f"{root}/{file}") for part, file in zip(parts, files)]
+        moves.append((f"{staged}-keys", f"{index_folder(spark, root)}/{run_id}"))
+    file_name = f"{run_id}-*-{n_keys}{SUFFIX}" if len(published) > 1 else next(iter(published), None)
+    row = [(run_id, run_date, file_name, int(n_keys), n_rows)]
     spark.createDataFrame(row, MANIFEST_SCHEMA).coalesce(1).write.parquet(f"{staged}-manifest")
     moves.append((f"{staged}-manifest", f"{root}/_manifest/{run_id}"))
     if before_publish is not None:

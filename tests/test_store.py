@@ -74,6 +74,28 @@ def test_append_publish_and_register(spark, scratch):
     assert snippet_store.read_manifest(spark, root).count() == 3
 
 
+def test_large_batch_is_written_as_several_files(spark, scratch):
+    root = os.path.join(scratch, f"store-{uuid.uuid4().hex[:8]}")
+    batch = snippet_store.load_lines(lines_df(spark))[0].drop("target", "creation_date", "file_name", "line_no")
+    moved = []
+
+    def stop(name):
+        moved.append(name)
+        if len(moved) == 3:
+            raise InterruptedError(name)
+
+    with pytest.raises(InterruptedError):
+        snippet_store.append_batch(spark, batch, root, "2024-05-02", 8, "run", on_move=stop, file_rows=2)
+    row = snippet_store.read_manifest(spark, root).collect()  # this finishes the moves
+    assert [(r.file_name, r.n_keys, r.n_rows) for r in row] == [("run-*-8.json.bz2", 8, 5)]
+    files = [f"creation_date=2024-05-02/run-{i:05d}-8.json.bz2" for i in range(3)]
+    assert sorted(snippet_store.data_files(spark, root)) == files
+    ids = sorted(r.id for r in batch.select("id").collect())
+    assert sorted(r.id for r in snippet_store.read_store(spark, root).collect()) == ids
+    assert {r.id for r in snippet_store.known_ids(spark, root).collect()} == set(ids)
+    assert len(os.listdir(snippet_store.index_folder(spark, root))) == 1  # no file had to be indexed anew
+
+
 def test_stopped_run_publishes_nothing(spark, scratch, sf):
     from linkharvest.plans import jobs
     from linkharvest.sources.tables import Tables
